@@ -49,3 +49,12 @@ def referenced(child: DataFrame, child_keys: Sequence[str], doomed: DataFrame,
     """Child rows that reference a doomed parent (they are doomed in turn)."""
     cond = [child[c] == doomed[d] for c, d in zip(child_keys, doomed_keys)]
     return child.join(doomed, cond, "left_semi")
+
+
+def append_new(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not yet in ``target`` (one per key).
+
+    Appending the result and running again on the grown target yields
+    nothing, so the load is idempotent.
+    """
+    return batch.dropDuplicates(list(key)).join(target.select(*key), list(key), "left_anti")
