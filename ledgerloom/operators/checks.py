@@ -80,10 +80,11 @@ def clashes(df: DataFrame, id_col: str, value_col: str, key: Column,
     A NULL key is one key of its own (joined null-safely).
     """
     keyed = df.select(id_col, value_col, key.alias(key_name))
-    sizes = (keyed.groupBy(key_name).agg(F.count(F.lit(1)).alias("clash_size"))
+    sizes = (keyed.groupBy(F.col(key_name).alias("_size_key"))
+                  .agg(F.count(F.lit(1)).alias("clash_size"))
                   .where(F.col("clash_size") > 1))
-    joined = keyed.join(sizes, keyed[key_name].eqNullSafe(sizes[key_name]), "inner")
-    return joined.select(keyed[id_col], keyed[key_name], keyed[value_col], "clash_size")
+    joined = keyed.join(sizes, F.col(key_name).eqNullSafe(F.col("_size_key")), "inner")
+    return joined.select(id_col, key_name, value_col, "clash_size")
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_col: str,
