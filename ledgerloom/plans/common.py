@@ -76,15 +76,24 @@ def stock_detail_rows(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- orders
 
-def distinct_lines(t: Tables, *columns: str) -> DataFrame:
+def distinct_lines(t: Tables, *columns: str, orders: DataFrame | None = None,
+                   products: DataFrame | None = None) -> DataFrame:
     """Order lines with exact repeats counted once.
 
     Repeated rows agree on every column whenever they share (order_id,
     line_no), so de-duplicating on that key (after pruning to the columns a
-    job needs) equals ``distinct()`` on whole rows.
+    job needs) equals ``distinct()`` on whole rows. Restricting to a set of
+    ``orders`` or ``products`` commutes with de-duplication (copies share
+    both), so those semi joins run first and only the surviving lines are
+    shuffled for de-duplication.
     """
     cols = list(dict.fromkeys(["order_id", "line_no", *columns]))
-    return t.order_lines.select(*cols).dropDuplicates(["order_id", "line_no"])
+    lines = t.order_lines.select(*cols)
+    if orders is not None:
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
+    if products is not None:
+        lines = lines.join(products.select("product_id"), "product_id", "left_semi")
+    return lines.dropDuplicates(["order_id", "line_no"])
 
 
 def staff_ids(t: Tables, senior_only: bool = False) -> DataFrame:
@@ -97,18 +106,23 @@ def staff_ids(t: Tables, senior_only: bool = False) -> DataFrame:
 def purchase_lines(t: Tables, start: dt.date | None = None,
                    end: dt.date | None = None, senior_only: bool = False) -> DataFrame:
     """Distinct lines with a quantity and a known product, on orders sold by
-    staff; columns order_id, line_no, buyer_id, product_id, day, quantity."""
-    lines = (distinct_lines(t, "product_id", "quantity")
-             .where(F.col("quantity").isNotNull())
-             .join(t.products.select("product_id"), "product_id", "left_semi"))
+    staff; columns order_id, line_no, buyer_id, product_id, day, quantity.
+
+    Lines are joined to their (filtered) orders before de-duplication, so a
+    date range cuts the lines that are shuffled; copies of a line share its
+    order, so the result is the same.
+    """
     orders = t.order_headers.select("order_id", "employee_id", "ordered_at")
     if start is not None:
         orders = orders.where(in_day_range("ordered_at", start, end))
     orders = orders.join(staff_ids(t, senior_only), "employee_id", "left_semi")
-    return (lines.join(orders, "order_id")
-                 .select("order_id", "line_no",
-                         F.col("employee_id").alias("buyer_id"), "product_id",
-                         F.to_date("ordered_at").alias("day"), "quantity"))
+    lines = (t.order_lines.select("order_id", "line_no", "product_id", "quantity")
+             .where(F.col("quantity").isNotNull())
+             .join(t.products.select("product_id"), "product_id", "left_semi")
+             .join(orders, "order_id")
+             .dropDuplicates(["order_id", "line_no"]))
+    return lines.select("order_id", "line_no", F.col("employee_id").alias("buyer_id"), "product_id",
+                        F.to_date("ordered_at").alias("day"), "quantity")
 
 
 def purchases(t: Tables) -> DataFrame:

@@ -26,8 +26,7 @@ def order_year_load(spark: SparkSession, tables_dir: str, year: int = 2016,
         to_scale0("total").alias("order_total"))
     orders = sink.write("orders", orders)
     products = t.products.select("product_id", F.lit(True).alias("_known"))
-    lines = (distinct_lines(t, *LINE_COLUMNS)
-             .join(orders.select("order_id"), "order_id", "left_semi")
+    lines = (distinct_lines(t, *LINE_COLUMNS, orders=orders)
              .join(products, "product_id", "left"))
     sink.write("line_rejects", lines.where(F.col("_known").isNull()).select(
         *LINE_COLUMNS, F.lit("unknown product").alias("reason")))
@@ -130,7 +129,8 @@ def revenue_by_price_rows(t: Tables, code: str | None = None) -> DataFrame:
     products = t.products.select("product_id", "code", "name")
     if code is not None:
         products = products.where(text_key("code") == text_key(F.lit(code)))
-    lines = (distinct_lines(t, "product_id", "quantity", "unit_price", "line_total")
+    lines = (distinct_lines(t, "product_id", "quantity", "unit_price", "line_total",
+                            products=products if code is not None else None)
              .where(F.col("unit_price").isNotNull()))
     return (lines.join(products, "product_id")
             .groupBy("code", "name", "unit_price")

@@ -71,7 +71,8 @@ def period_sales_load(spark: SparkSession, tables_dir: str, start: dt.date = SAL
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "period_sales_load", output_dir)
     orders = t.order_headers.where(in_day_range("ordered_at", start, end)).select("order_id")
-    ordered = distinct_lines(t, "product_id").join(orders, "order_id", "left_semi").select("product_id")
+    ordered = (t.order_lines.select("order_id", "product_id")
+               .join(orders, "order_id", "left_semi").select("product_id"))
     articles = (t.products.join(ordered, "product_id", "left_semi")
                 .select("product_id", "name", F.round("list_price", 0).cast("decimal(18,0)").alias("price"),
                         "on_hand"))

@@ -189,8 +189,7 @@ def stock_cover_days(spark: SparkSession, tables_dir: str, now: dt.datetime = NO
     since = now - dt.timedelta(days=days)
     orders = (t.order_headers.select("order_id", "ordered_at")
               .where((F.col("ordered_at") >= F.lit(since)) & (F.col("ordered_at") < F.lit(now))))
-    demand = (distinct_lines(t, "product_id", "quantity")
-              .join(orders, "order_id", "left_semi")
+    demand = (distinct_lines(t, "product_id", "quantity", orders=orders)
               .groupBy("product_id")
               .agg((F.sum("quantity") / F.lit(float(days))).alias("daily_demand")))
     joined = stock.join(demand, "product_id", "left")
@@ -226,8 +225,7 @@ def best_seller_stock_load(spark: SparkSession, tables_dir: str,
     sink = TableSink(spark, "best_seller_stock_load", output_dir)
     candidates = (t.products.where(like_ci("category", category_pattern))
                   .select("product_id", "code", "name", "list_price"))
-    counts = (distinct_lines(t, "product_id")
-              .join(candidates.select("product_id"), "product_id", "left_semi")
+    counts = (distinct_lines(t, "product_id", products=candidates)
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("line_count")))
     chosen = (candidates.join(counts, "product_id", "left")
               .withColumn("line_count", F.coalesce("line_count", F.lit(0)).cast("bigint"))
