@@ -260,3 +260,27 @@ SELECT CAST(1 AS BIGINT) AS account_id, c.order_id, CAST(c.ordered_at AS DATE) A
        'Order ' || c.number AS purpose, CAST(round(t.total, 0) AS DECIMAL(18,0)) AS amount
 FROM chosen c LEFT JOIN totals t USING (order_id)
 """
+
+
+def payment_arrival_delay(spark: SparkSession, tables_dir: str, late_days: int = 1) -> DataFrame:
+    """Per month of payment: payments, those that arrived ``late_days`` or
+    more calendar days after they were made, and the longest delay in days
+    (the lateness a streaming job on payments has to absorb)."""
+    t = Tables(spark, tables_dir)
+    delay = F.datediff(F.to_date("received_at"), F.to_date("paid_at"))
+    return (distinct_payments(t).select(F.trunc(F.to_date("paid_at"), "month").alias("month"),
+                                        delay.alias("_delay"))
+            .groupBy("month")
+            .agg(F.count(F.lit(1)).alias("payment_count"),
+                 F.count_if(F.col("_delay") >= late_days).alias("late_count"),
+                 F.max("_delay").alias("max_delay_days")))
+
+
+PAYMENT_ARRIVAL_DELAY_SQL = """
+SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, count(*) AS payment_count,
+       count(*) FILTER (WHERE datediff('day', CAST(paid_at AS DATE), CAST(received_at AS DATE)) >= 1)
+         AS late_count,
+       CAST(max(datediff('day', CAST(paid_at AS DATE), CAST(received_at AS DATE))) AS INTEGER)
+         AS max_delay_days
+FROM (SELECT DISTINCT * FROM payments) GROUP BY 1
+"""

@@ -26,12 +26,17 @@ SALES_START = dt.date(2017, 8, 1)
 SALES_END = dt.date(2017, 9, 30)
 
 
-def in_day_range(ts_col: str, start: dt.date, end: dt.date) -> F.Column:
+def in_day_range(ts_col: str, start: dt.date | None, end: dt.date | None) -> F.Column:
     """``date(ts) BETWEEN start AND end`` written as a half-open timestamp
-    range, so the bounds reach the Parquet scan as pushed filters."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))
+    range, so the bounds reach the Parquet scan as pushed filters. A
+    missing bound leaves that side open."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(ts_col) >= F.lit(dt.datetime.combine(start, dt.time())))
+    if end is not None:
+        hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+        cond = cond & (F.col(ts_col) < F.lit(hi))
+    return cond
 
 
 def in_year(ts_col: str, year: int) -> F.Column:
@@ -113,7 +118,7 @@ def purchase_lines(t: Tables, start: dt.date | None = None,
     order, so the result is the same.
     """
     orders = t.order_headers.select("order_id", "employee_id", "ordered_at")
-    if start is not None:
+    if start is not None or end is not None:
         orders = orders.where(in_day_range("ordered_at", start, end))
     orders = orders.join(staff_ids(t, senior_only), "employee_id", "left_semi")
     lines = (t.order_lines.select("order_id", "line_no", "product_id", "quantity")
@@ -125,10 +130,10 @@ def purchase_lines(t: Tables, start: dt.date | None = None,
                         F.to_date("ordered_at").alias("day"), "quantity")
 
 
-def purchases(t: Tables) -> DataFrame:
+def purchases(t: Tables, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Produce purchases per (buyer, product, day): crates is the summed line
-    quantity and quantity is 8 per crate."""
-    return (purchase_lines(t)
+    quantity and quantity is 8 per crate. ``start``/``end`` limit the days."""
+    return (purchase_lines(t, start, end)
             .groupBy("buyer_id", "product_id", "day")
             .agg(F.sum("quantity").cast("bigint").alias("crates"))
             .select("buyer_id", "product_id", "day",

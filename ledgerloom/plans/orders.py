@@ -212,3 +212,29 @@ FROM order_headers o JOIN persons p ON p.person_id = o.customer_id
 LEFT JOIN per_order USING (order_id)
 GROUP BY 1, 2
 """
+
+
+def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often order lines are sold at a price other than the catalogue
+    price, per product with a price: line count, drifted lines and the range
+    of unit prices seen."""
+    t = Tables(spark, tables_dir)
+    products = t.products.where(F.col("list_price").isNotNull()).select("product_id", "code", "list_price")
+    lines = (distinct_lines(t, "product_id", "unit_price", products=products)
+             .where(F.col("unit_price").isNotNull()))
+    return (lines.join(products, "product_id")
+            .groupBy("product_id", "code", "list_price")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.count_if(F.col("unit_price") != F.col("list_price")).alias("drifted_lines"),
+                 F.min("unit_price").alias("min_unit_price"),
+                 F.max("unit_price").alias("max_unit_price")))
+
+
+PRODUCT_PRICE_DRIFT_SQL = "WITH " + DISTINCT_LINES_CTE + """
+SELECT p.product_id, p.code, p.list_price, count(*) AS line_count,
+       count(*) FILTER (WHERE l.unit_price <> p.list_price) AS drifted_lines,
+       min(l.unit_price) AS min_unit_price, max(l.unit_price) AS max_unit_price
+FROM lines l JOIN products p USING (product_id)
+WHERE l.unit_price IS NOT NULL AND p.list_price IS NOT NULL
+GROUP BY 1, 2, 3
+"""

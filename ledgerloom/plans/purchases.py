@@ -21,11 +21,16 @@ LOADED_BEFORE = dt.date(2017, 1, 1)
 
 
 def new_purchases(t: Tables, loaded: DataFrame | None = None) -> DataFrame:
-    """Purchase keys not yet in ``loaded`` (default: keys before 2017)."""
-    all_keys = purchases(t)
+    """Purchase keys not yet in ``loaded``.
+
+    Without a stored target, the loaded purchases are by definition the keys
+    dated before 2017; since the day is part of the key, the anti join
+    against them reduces to keeping the later days, which Spark then pushes
+    into the order scan as a date range.
+    """
     if loaded is None:
-        loaded = all_keys.where(F.col("day") < F.lit(LOADED_BEFORE))
-    return append_new(loaded, all_keys, PURCHASE_KEY)
+        return purchases(t, start=LOADED_BEFORE)
+    return append_new(loaded, purchases(t), PURCHASE_KEY)
 
 
 def purchase_incremental_load(spark: SparkSession, tables_dir: str,
@@ -34,7 +39,7 @@ def purchase_incremental_load(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "purchase_incremental_load", output_dir)
     loaded = sink.write("purchases_loaded",
-                        purchases(t).where(F.col("day") < F.lit(LOADED_BEFORE)))
+                        purchases(t, end=LOADED_BEFORE - dt.timedelta(days=1)))
     return sink.write("purchases_appended", new_purchases(t, loaded))
 
 
@@ -100,9 +105,7 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str,
     range, among those with total quantity over ``min_qty``; revenue is also
     rendered as currency text."""
     t = Tables(spark, tables_dir)
-    in_range = (purchase_lines(t, start, end)
-                .groupBy(*PURCHASE_KEY).agg(F.sum("quantity").alias("crates"))
-                .select("product_id", (F.col("crates") * 8).cast("bigint").alias("quantity")))
+    in_range = purchases(t, start, end).select("product_id", "quantity")
     products = t.products.select("product_id", "name", "list_price")
     grouped = (in_range.join(products, "product_id")
                .groupBy("name")

@@ -298,3 +298,27 @@ accepted AS (
 SELECT a.product_id, a.code, w.warehouse_id, CAST(0 AS DECIMAL(18,2)) AS quantity
 FROM accepted a, warehouses w
 """
+
+
+def stock_value_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current stock valued at list price per warehouse and product category.
+
+    Products without a price add quantity but no value; a category-less
+    product is its own (NULL) category.
+    """
+    t = Tables(spark, tables_dir)
+    products = t.products.select("product_id", "category", "list_price")
+    warehouses = F.broadcast(t.warehouses.select("warehouse_id", F.col("code").alias("warehouse_code")))
+    return (current_stock(t).join(products, "product_id").join(warehouses, "warehouse_id")
+            .groupBy("warehouse_id", "warehouse_code", "category")
+            .agg(F.count(F.lit(1)).alias("product_count"),
+                 F.sum("quantity").alias("quantity"),
+                 F.sum(F.col("quantity") * F.col("list_price")).cast("decimal(38,2)").alias("stock_value")))
+
+
+STOCK_VALUE_BY_WAREHOUSE_SQL = "WITH " + CURRENT_STOCK_CTE + """
+SELECT s.warehouse_id, w.code AS warehouse_code, p.category, count(*) AS product_count,
+       sum(s.quantity) AS quantity, CAST(sum(s.quantity * p.list_price) AS DECIMAL(38,2)) AS stock_value
+FROM current_stock s JOIN products p USING (product_id) JOIN warehouses w USING (warehouse_id)
+GROUP BY 1, 2, 3
+"""

@@ -59,6 +59,7 @@ def test_checks_on_small_table(spark):
 
 
 def test_clashes_group_nulls_and_case(spark):
+    # made-up addresses
     df = spark.createDataFrame([(1, "A@x "), (2, "a@x"), (3, None), (4, None), (5, "b@x")],
                                "id int, e string")
     got = {r["id"]: r["clash_size"] for r in
