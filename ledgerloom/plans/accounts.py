@@ -34,13 +34,11 @@ def account_ledger_build(spark: SparkSession, tables_dir: str,
     owners = t.persons.select("person_id", F.lit(True).alias("_owner"))
     accounts = t.accounts.join(owners, "person_id", "left")
     account_ok = F.col("person_id").isNull() | F.col("_owner").isNotNull()
-    sink.write("account_quarantine",
-               accounts.where(~account_ok).select(*t.accounts.columns,
-                                                  F.lit("unknown owner").alias("reason")))
-    valid_accounts = sink.write(
-        "accounts", accounts.where(account_ok).select(
-            "account_id", "person_id", "kind", "number", "opened",
-            to_scale0("balance").alias("balance")))
+    account_quarantine = accounts.where(~account_ok).select(
+        *t.accounts.columns, F.lit("unknown owner").alias("reason"))
+    valid_accounts = accounts.where(account_ok).select(
+        "account_id", "person_id", "kind", "number", "opened",
+        to_scale0("balance").alias("balance"))
     known = valid_accounts.select("account_id", F.lit(True).alias("_known"))
     payments = distinct_payments(t).join(known, "account_id", "left")
     account_fine = F.col("account_id").isNull() | F.col("_known").isNotNull()
@@ -48,13 +46,15 @@ def account_ledger_build(spark: SparkSession, tables_dir: str,
                     | (F.char_length(F.rtrim("purpose")) <= PURPOSE_WIDTH))
     reason = (F.when(~account_fine, "unknown account")
                .when(~purpose_fine, "purpose too long"))
-    sink.write("payment_quarantine",
-               payments.where(reason.isNotNull()).select(*PAYMENT_COLUMNS, reason.alias("reason")))
+    payment_quarantine = payments.where(reason.isNotNull()).select(
+        *PAYMENT_COLUMNS, reason.alias("reason"))
     ledger = payments.where(account_fine & purpose_fine).select(
         "payment_id", "account_id", F.to_date("paid_at").alias("day"), "payee",
         "payee_account", "payee_city", "payee_address", "purpose",
         to_scale0("amount").alias("amount"))
-    return sink.write("payments", ledger)
+    written = sink.write_all({"account_quarantine": account_quarantine, "accounts": valid_accounts,
+                              "payment_quarantine": payment_quarantine, "payments": ledger})
+    return written["payments"]
 
 
 ACCOUNT_LEDGER_BUILD_SQL = """
@@ -181,10 +181,11 @@ def client_cascade_delete(spark: SparkSession, tables_dir: str, city: str | None
     doomed_people = clients(t).where(text_key("city") == text_key(city_value)).select("person_id")
     doomed_accounts = referenced(t.accounts, ["person_id"], doomed_people, ["person_id"]).select("account_id")
     sink = TableSink(spark, "client_cascade_delete", output_dir)
-    sink.write("persons", survivors(t.persons, ["person_id"], doomed_people, ["person_id"]))
-    sink.write("payments", survivors(t.payments, ["account_id"], doomed_accounts, ["account_id"]))
-    kept = sink.write("accounts", survivors(t.accounts, ["person_id"], doomed_people, ["person_id"]))
-    return kept.select("account_id", "person_id")
+    written = sink.write_all({
+        "persons": survivors(t.persons, ["person_id"], doomed_people, ["person_id"]),
+        "payments": survivors(t.payments, ["account_id"], doomed_accounts, ["account_id"]),
+        "accounts": survivors(t.accounts, ["person_id"], doomed_people, ["person_id"])})
+    return written["accounts"].select("account_id", "person_id")
 
 
 CLIENT_CASCADE_DELETE_SQL = """

@@ -39,10 +39,10 @@ def product_catalog_load(spark: SparkSession, tables_dir: str,
     duplicates = (accepted.join(keepers.select("product_id"), "product_id", "left_anti")
                   .withColumn("_reason", F.lit("duplicate code")))
     rejected = checked.where(F.col("_reason").isNotNull()).unionByName(duplicates)
-    sink.write("product_quarantine", rejected.drop("_code_key").withColumnRenamed("_reason", "reason"))
     table = kept.select("product_id", "code", "name", "category",
                         to_scale0("list_price").alias("price"), "description")
-    return sink.write("products", table)
+    quarantine = rejected.drop("_code_key").withColumnRenamed("_reason", "reason")
+    return sink.write_all({"product_quarantine": quarantine, "products": table})["products"]
 
 
 PRODUCT_CATALOG_LOAD_SQL = """

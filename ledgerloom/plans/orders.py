@@ -24,20 +24,20 @@ def order_year_load(spark: SparkSession, tables_dir: str, year: int = 2016,
     orders = t.order_headers.where(in_year("ordered_at", year)).select(
         "order_id", "number", F.to_date("ordered_at").alias("day"),
         to_scale0("total").alias("order_total"))
-    orders = sink.write("orders", orders)
     products = t.products.select("product_id", F.lit(True).alias("_known"))
     lines = (distinct_lines(t, *LINE_COLUMNS, orders=orders)
              .join(products, "product_id", "left"))
-    sink.write("line_rejects", lines.where(F.col("_known").isNull()).select(
-        *LINE_COLUMNS, F.lit("unknown product").alias("reason")))
+    rejects = lines.where(F.col("_known").isNull()).select(
+        *LINE_COLUMNS, F.lit("unknown product").alias("reason"))
     kept = lines.where(F.col("_known")).select(
         "order_id", "line_no", "product_id", "quantity",
         to_scale0("unit_price").alias("unit_price"), to_scale0("discount").alias("discount"),
         to_scale0("line_total").alias("line_total"))
-    kept = sink.write("lines", kept)
-    sold = (t.products.join(kept.select("product_id").distinct(), "product_id", "left_semi")
+    sold = (t.products.join(kept.select("product_id"), "product_id", "left_semi")
             .select("product_id", "code", "name", "category", to_scale0("list_price").alias("price")))
-    sink.write("products", sold)
+    written = sink.write_all({"orders": orders, "line_rejects": rejects, "lines": kept,
+                              "products": sold})
+    kept, orders = written["lines"], written["orders"]
     return (kept.join(orders, "order_id")
             .select("order_id", "number", "day", "order_total", "line_no", "product_id",
                     "quantity", "unit_price", "discount", "line_total"))
@@ -71,11 +71,11 @@ def order_ingest_validated(spark: SparkSession, tables_dir: str,
              .when(F.col("_product").isNull(), "unknown product")
              .when(F.col("quantity").isNull(), "missing quantity")
              .when(F.col("unit_price").isNull(), "missing unit price"))
-    sink.write("line_quarantine", lines.where(rule.isNotNull()).select(*LINE_COLUMNS, rule.alias("rule")))
+    quarantine = lines.where(rule.isNotNull()).select(*LINE_COLUMNS, rule.alias("rule"))
     clean = lines.where(rule.isNull()).select(
         "order_id", "line_no", "product_id", "quantity", "unit_price",
         F.coalesce("discount", F.lit(0).cast("decimal(5,2)")).alias("discount"), "line_total")
-    return sink.write("lines", clean)
+    return sink.write_all({"line_quarantine": quarantine, "lines": clean})["lines"]
 
 
 ORDER_INGEST_VALIDATED_SQL = "WITH " + DISTINCT_LINES_CTE + """

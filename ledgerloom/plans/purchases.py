@@ -40,6 +40,7 @@ def purchase_incremental_load(spark: SparkSession, tables_dir: str,
     sink = TableSink(spark, "purchase_incremental_load", output_dir)
     loaded = sink.write("purchases_loaded",
                         purchases(t, end=LOADED_BEFORE - dt.timedelta(days=1)))
+    # the appended rows are checked against the stored target, not re-derived
     return sink.write("purchases_appended", new_purchases(t, loaded))
 
 
@@ -185,11 +186,10 @@ def buyer_default_insert(spark: SparkSession, tables_dir: str,
     for c in reversed(BUYER_REQUIRED):
         missing = F.when(F.col(c).isNull(), F.lit(c)).otherwise(missing) if missing is not None \
             else F.when(F.col(c).isNull(), F.lit(c))
-    sink.write("buyer_quarantine", src.where(missing.isNotNull())
-               .select("*", missing.alias("null_column")))
+    quarantine = src.where(missing.isNotNull()).select("*", missing.alias("null_column"))
     accepted = src.where(missing.isNull()).withColumns(
         {"born": F.lit(DEFAULT_BORN), "active": F.lit(True)})
-    return sink.write("buyers", accepted)
+    return sink.write_all({"buyer_quarantine": quarantine, "buyers": accepted})["buyers"]
 
 
 BUYER_DEFAULT_INSERT_SQL = """

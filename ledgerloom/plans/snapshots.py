@@ -20,11 +20,9 @@ def table_snapshot_full(spark: SparkSession, tables_dir: str,
     included, types unchanged) and report the row count of each copy."""
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "table_snapshot_full", output_dir)
-    counts = []
-    for name in tables:
-        copy = sink.write(name, t.get(name))
-        counts.append(copy.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+    copies = sink.write_all({name: t.get(name) for name in tables})
+    counts = [copies[name].agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     return reduce(DataFrame.unionByName, counts)
 
 

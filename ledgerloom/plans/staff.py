@@ -76,8 +76,7 @@ def period_sales_load(spark: SparkSession, tables_dir: str, start: dt.date = SAL
     articles = (t.products.join(ordered, "product_id", "left_semi")
                 .select("product_id", "name", F.round("list_price", 0).cast("decimal(18,0)").alias("price"),
                         "on_hand"))
-    sink.write("articles", articles)
-    return sink.write("sales", senior_sales(t, start, end))
+    return sink.write_all({"articles": articles, "sales": senior_sales(t, start, end)})["sales"]
 
 
 PERIOD_SALES_LOAD_SQL = "WITH " + SENIOR_SALES_CTE + " SELECT * FROM sales"
@@ -269,9 +268,9 @@ def staff_address_relaxed_load(spark: SparkSession, tables_dir: str,
     sink = TableSink(spark, "staff_address_relaxed_load", output_dir)
     people = staff(t).select("person_id", "first_name", "last_name", "address")
     fits = F.col("address").isNull() | (F.char_length(F.rtrim("address")) <= width)
-    sink.write("staff_quarantine", people.where(~fits).withColumn("reason", F.lit("address too long")))
+    quarantine = people.where(~fits).withColumn("reason", F.lit("address too long"))
     accepted = people.where(fits).withColumn("address_missing", F.col("address").isNull())
-    return sink.write("staff", accepted)
+    return sink.write_all({"staff_quarantine": quarantine, "staff": accepted})["staff"]
 
 
 STAFF_ADDRESS_RELAXED_LOAD_SQL = """

@@ -35,10 +35,9 @@ def current_stock_build(spark: SparkSession, tables_dir: str,
         *t.stock_levels.columns,
         F.when(F.col("_wh").isNull(), "unknown warehouse")
          .otherwise("unknown product").alias("reason"))
-    sink.write("stock_quarantine", quarantine)
     stock = current_stock(t).select(
         F.col("warehouse_id").cast(T.ShortType()), "product_id", "quantity", "counted_at")
-    return sink.write("stock", stock)
+    return sink.write_all({"stock_quarantine": quarantine, "stock": stock})["stock"]
 
 
 CURRENT_STOCK_BUILD_SQL = "WITH " + CURRENT_STOCK_CTE + " SELECT * FROM current_stock"
@@ -115,16 +114,16 @@ def sampled_warehouse_stock_load(spark: SparkSession, tables_dir: str, n: int =
     zero-quantity stock row for every known product already counted there."""
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "sampled_warehouse_stock_load", output_dir)
+    # the order is total (hash, then id), so both outputs see the same choice
     chosen = (t.warehouses.orderBy(hash_rank(seed, "warehouse_id"), "warehouse_id")
                           .limit(n))
-    chosen = sink.write("warehouses", chosen)
     pairs = (t.stock_levels.select("warehouse_id", "product_id")
              .join(F.broadcast(chosen.select("warehouse_id")), "warehouse_id", "left_semi")
              .join(t.products.select("product_id"), "product_id", "left_semi")
              .distinct()
              .select(F.col("warehouse_id").cast(T.ShortType()), "product_id",
                      F.lit(0).alias("quantity")))
-    return sink.write("stock", pairs)
+    return sink.write_all({"warehouses": chosen, "stock": pairs})["stock"]
 
 
 SAMPLED_WAREHOUSE_STOCK_LOAD_SQL = """
@@ -149,12 +148,12 @@ def stock_snapshot_diff(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "stock_snapshot_diff", output_dir)
     key = ["warehouse_id", "product_id"]
-    base = sink.write("base", current_stock(t, as_of=base_as_of).select(*key, "quantity"))
+    base = current_stock(t, as_of=base_as_of).select(*key, "quantity")
     current = current_stock(t).select(*key, "quantity")
     diff = diff_states(base, current, key, "quantity").select(
         *key, "op", F.col("base_value").alias("base_quantity"),
         F.col("value").alias("quantity"))
-    return sink.write("diff", diff)
+    return sink.write_all({"base": base, "diff": diff})["diff"]
 
 
 STOCK_SNAPSHOT_DIFF_SQL = """
@@ -232,10 +231,12 @@ def best_seller_stock_load(spark: SparkSession, tables_dir: str,
               .orderBy(F.desc("line_count"), "product_id").limit(n)
               .withColumns({"warehouse_id": F.lit(warehouse_id).cast(T.ShortType()),
                             "quantity": F.lit(quantity).cast("int")}))
-    chosen = sink.write("chosen", chosen)
-    sink.write("products", chosen.select("product_id", "code", "name", "list_price"))
-    sink.write("stock", chosen.select("warehouse_id", "product_id", "quantity"))
-    return chosen
+    # the order is total (count, then id), so every output sees the same choice
+    written = sink.write_all({
+        "chosen": chosen,
+        "products": chosen.select("product_id", "code", "name", "list_price"),
+        "stock": chosen.select("warehouse_id", "product_id", "quantity")})
+    return written["chosen"]
 
 
 BEST_SELLER_STOCK_LOAD_SQL = "WITH " + DISTINCT_LINES_CTE + """,

@@ -24,15 +24,16 @@ def trip_booking_build(spark: SparkSession, tables_dir: str,
     """
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "trip_booking_build", output_dir)
-    sink.write("trips", t.trips.withColumn("price", to_scale0("price")))
     flagged = (t.bookings
                .join(t.persons.select("person_id", F.lit(True).alias("_p")), "person_id", "left")
                .join(t.trips.select("trip_id", F.lit(True).alias("_t")), "trip_id", "left"))
-    sink.write("booking_quarantine", flagged.where(F.col("_p").isNull() | F.col("_t").isNull())
-               .select(*t.bookings.columns, F.when(F.col("_p").isNull(), "unknown person")
-                       .otherwise("unknown trip").alias("reason")))
-    return sink.write("bookings", valid_bookings(t).select(
-        "person_id", "trip_id", "booked_at", "adults", "children"))
+    quarantine = (flagged.where(F.col("_p").isNull() | F.col("_t").isNull())
+                  .select(*t.bookings.columns, F.when(F.col("_p").isNull(), "unknown person")
+                          .otherwise("unknown trip").alias("reason")))
+    bookings = valid_bookings(t).select("person_id", "trip_id", "booked_at", "adults", "children")
+    written = sink.write_all({"trips": t.trips.withColumn("price", to_scale0("price")),
+                              "booking_quarantine": quarantine, "bookings": bookings})
+    return written["bookings"]
 
 
 TRIP_BOOKING_BUILD_SQL = "WITH " + VALID_BOOKINGS_CTE + " SELECT * FROM valid_bookings"
@@ -136,18 +137,19 @@ def trip_price_merge(spark: SparkSession, tables_dir: str,
     reason = (F.when(F.col("_t").isNull(), "unknown trip")
                .when(F.col("new_price").isNull(), "missing price")
                .when(F.col("new_price") <= 0, "price not positive"))
-    sink.write("request_quarantine", checked.where(reason.isNotNull())
-               .select(*t.price_updates.columns, reason.alias("reason")))
+    quarantine = checked.where(reason.isNotNull()).select(*t.price_updates.columns,
+                                                          reason.alias("reason"))
     winners = latest_requests(t)
     merged = t.trips.join(winners, "trip_id", "left").select(
         "trip_id", F.col("price").alias("old_price"),
         F.coalesce("new_price", "price").alias("new_price"), "update_id",
         F.col("requested_at").alias("changed_at"))
-    merged = sink.write("price_merge", merged)
-    sink.write("trips", t.trips.join(merged.select("trip_id", "new_price"), "trip_id")
-               .withColumn("price", F.col("new_price")).drop("new_price"))
-    sink.write("trip_price_history", price_history_rows(t).drop("requested_at"))
-    return merged
+    new_trips = (t.trips.join(winners.select("trip_id", "new_price"), "trip_id", "left")
+                 .withColumn("price", F.coalesce("new_price", "price")).drop("new_price"))
+    written = sink.write_all({"request_quarantine": quarantine, "price_merge": merged,
+                              "trips": new_trips,
+                              "trip_price_history": price_history_rows(t).drop("requested_at")})
+    return written["price_merge"]
 
 
 TRIP_PRICE_MERGE_SQL = """
@@ -197,12 +199,13 @@ def busy_trip_discount(spark: SparkSession, tables_dir: str, min_bookings: int =
         F.when(F.col("touched"), round_to_scale(F.col("price") * F.lit(factor).cast("decimal(3,2)"), 2))
          .otherwise(F.col("price")).alias("new_price"),
         F.coalesce("touched", F.lit(False)).alias("touched"))
-    rows = sink.write("price_changes", rows)
-    sink.write("trips", t.trips.join(rows.select("trip_id", "new_price"), "trip_id")
-               .withColumn("price", F.col("new_price")).drop("new_price"))
-    sink.write("trip_price_history", rows.where("touched").select(
-        "trip_id", F.lit(now.date()).alias("changed"), "old_price", "new_price"))
-    return rows
+    new_trips = (t.trips.join(rows.select("trip_id", "new_price"), "trip_id")
+                 .withColumn("price", F.col("new_price")).drop("new_price"))
+    history = rows.where("touched").select(
+        "trip_id", F.lit(now.date()).alias("changed"), "old_price", "new_price")
+    written = sink.write_all({"price_changes": rows, "trips": new_trips,
+                              "trip_price_history": history})
+    return written["price_changes"]
 
 
 BUSY_TRIP_DISCOUNT_SQL = "WITH " + VALID_BOOKINGS_CTE + """,

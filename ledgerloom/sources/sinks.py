@@ -9,6 +9,7 @@ lineage from the job that produced it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,5 +40,19 @@ class TableSink:
         self.written[name] = path
         return self.spark.read.parquet(path)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several independent tables of this run at once.
+
+        Each write is its own Spark job, submitted from its own thread, so
+        the scheduler overlaps them instead of running them back to back.
+        Returns the tables read back, by name.
+        """
+        if len(tables) == 1:
+            (name, df), = tables.items()
+            return {name: self.write(name, df)}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.written[name])
