@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerloom.functions import date_text, like_ci, round_to_scale, to_scale0
 from ledgerloom.operators.dedup import pick_per_key
+from ledgerloom.operators.sequence import previous_value
 from ledgerloom.plans.common import (
     NOW, PRICE_HISTORY_CTE, VALID_BOOKINGS_CTE, valid_bookings, valid_price_requests)
 from ledgerloom.sources import Tables, TableSink
@@ -97,14 +97,17 @@ def price_history_rows(t: Tables) -> DataFrame:
     """Valid price requests applied one after another per trip, each with the
     price just before it (the trip's stored price for the first).
 
-    The window is partitioned by trip, so each trip's requests are ordered
-    in one task; request counts per trip are small next to bookings.
+    The previous request per trip comes from ``previous_value``, which cuts
+    a trip with very many requests into slices instead of ordering all of
+    them in one task.
     """
-    w = Window.partitionBy("trip_id").orderBy("requested_at", "update_id")
-    requests = valid_price_requests(t).join(t.trips.select("trip_id", "price"), "trip_id")
-    return requests.select(
+    requests = (valid_price_requests(t).join(t.trips.select("trip_id", "price"), "trip_id")
+                .select("update_id", "trip_id", "requested_at", "new_price", "price"))
+    with_prev = previous_value(requests, "trip_id", ["requested_at", "update_id"],
+                               "new_price", "_prev")
+    return with_prev.select(
         "update_id", "trip_id", "requested_at", F.to_date("requested_at").alias("changed"),
-        F.coalesce(F.lag("new_price").over(w), F.col("price")).alias("old_price"), "new_price")
+        F.coalesce("_prev", "price").alias("old_price"), "new_price")
 
 
 def trip_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,3 +138,19 @@ def test_upsert_order_and_batching_do_not_matter(spark):
     key = lambda df: sorted(map(tuple, df.collect()), key=str)
     assert key(whole) == key(parts) == key(again)
     assert {r["code_key"]: r["product_id"] for r in whole.collect()} == {"a1": 2, "b": 3}
+
+
+def test_previous_value_splits_a_hot_key(spark):
+    from ledgerloom.operators.sequence import previous_value
+    rng = random.Random(5)
+    # key 1 holds most rows, so it spans several range partitions
+    rows = [(1 if i % 10 else rng.randint(2, 6), rng.randint(0, 10_000), i, rng.randint(0, 99))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, t int, id int, v int")
+    got = {r["id"]: r["prev"] for r in
+           previous_value(df, "k", ["t", "id"], "v", "prev", partitions=6).collect()}
+    want, last = {}, {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        want[i] = last.get(k)
+        last[k] = v
+    assert got == want

@@ -1,15 +1,23 @@
 """Jobs whose result SQL cannot state exactly, checked against brute force
 computed by DuckDB or Python over the same rows."""
 
-import datetime as dt
 import math
 
+import pytest
+
 from conftest import sql_rows
 from ledgerloom.plans import analytics, purchases, transfers
 from test_operators import _brute_components
+from ledgerloom.sources import Tables
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def sample(request, sf_dir, duck, odd_dir, duck_odd):
+    return (sf_dir, duck) if request.param == "sf0.01" else (odd_dir, duck_odd)
 
 
-def test_approx_distinct_payees_within_bounds(spark, sf_dir, duck):
+def test_approx_distinct_payees_within_bounds(spark, sample):
+    sf_dir, duck = sample
     exact = dict(duck.execute(
         "SELECT account_id, count(DISTINCT payee_account) FROM payments "
         "WHERE account_id IS NOT NULL GROUP BY 1").fetchall())
@@ -20,7 +28,8 @@ def test_approx_distinct_payees_within_bounds(spark, sf_dir, duck):
     assert min(got.values()) >= 1
 
 
-def test_payment_quantiles_rank_bounds(spark, sf_dir, duck):
+def test_payment_quantiles_rank_bounds(spark, sample):
+    sf_dir, duck = sample
     amounts = {}
     for month, amount in duck.execute(
             "SELECT CAST(date_trunc('month', paid_at) AS DATE), CAST(amount AS DOUBLE) "
@@ -37,7 +46,8 @@ def test_payment_quantiles_rank_bounds(spark, sf_dir, duck):
             assert min(abs(rk - q * n) for rk in ranks) <= 0.01 * n + 1
 
 
-def test_transfer_networks_match_union_find(spark, sf_dir, duck):
+def test_transfer_networks_match_union_find(spark, sample):
+    sf_dir, duck = sample
     edges = duck.execute("""
         SELECT DISTINCT sender_id, receiver_id FROM transfers
         WHERE sender_id IN (SELECT person_id FROM persons)
@@ -71,8 +81,7 @@ def test_person_duplicates_match_union_find(spark, odd_dir, duck_odd):
 
 
 def test_purchase_batch_is_bounded_subset(spark, sf_dir):
-    candidates = {tuple(r) for r in purchases.new_purchases(
-        __import__("ledgerloom.sources", fromlist=["Tables"]).Tables(spark, sf_dir)).collect()}
+    candidates = {tuple(r) for r in purchases.new_purchases(Tables(spark, sf_dir)).collect()}
     batch = [tuple(r) for r in purchases.purchase_batch_limited(spark, sf_dir).collect()]
     assert len(batch) == min(100, len(candidates)) and len(set(batch)) == len(batch)
     assert set(batch) <= candidates
@@ -81,7 +90,6 @@ def test_purchase_batch_is_bounded_subset(spark, sf_dir):
 def test_purchase_rerun_appends_nothing(spark, sf_dir):
     from ledgerloom.operators.changes import append_new
     from ledgerloom.plans.common import purchases as all_purchases
-    from ledgerloom.sources import Tables
     t = Tables(spark, sf_dir)
     appended = purchases.purchase_incremental_load(spark, sf_dir)
     loaded = all_purchases(t).where("day < DATE'2017-01-01'").unionByName(appended)
