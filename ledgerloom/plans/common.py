@@ -202,7 +202,7 @@ def valid_price_requests(t: Tables) -> DataFrame:
             .join(t.trips.select("trip_id"), "trip_id", "left_semi"))
 
 
-# ------------------------------------------------ reference SQL fragments
+# ------------------------------------------------ equivalent SQL fragments
 # DuckDB CTEs stating the same derived tables, for the tests that compare a
 # job with plain SQL over the raw tables.
 

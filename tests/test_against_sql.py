@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement must return the same rows as that
+"""Each job with an equivalent SQL statement must return the same rows as that
 SQL run by DuckDB over the same raw tables, on the regular sample and on the
 small sample with NULLs, repeated rows and repeated keys."""
 
