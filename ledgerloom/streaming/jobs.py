@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,12 +50,12 @@ def payment_daily_stream_totals(spark: SparkSession, tables_dir: str,
     upsert log; each payment_id counts once.
     """
     run = StreamRun(spark, "payment_daily_stream_totals", output_dir)
-    log = UpsertLog(run.table("daily_totals"), ["account_id", "day"])
     stream = stream_table(spark, tables_dir, "payments", max_files_per_trigger)
     totals = (stream.dropDuplicates(["payment_id"])
               .groupBy("account_id", F.to_date("paid_at").alias("day"))
               .agg(F.count(F.lit(1)).alias("payment_count"),
                    F.sum("amount").cast("decimal(38,2)").alias("amount_total")))
+    log = UpsertLog(run.table("daily_totals"), ["account_id", "day"], totals.schema)
     run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
                   run.checkpoint(), available_now)
     return log.read(spark).select("account_id", "day", "payment_count", "amount_total")
@@ -83,7 +84,7 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
     def existing_ids(path: str, since: dt.date | None) -> DataFrame | None:
         try:
             table = spark.read.parquet(path)
-        except Exception:  # nothing written yet
+        except AnalysisException:  # nothing written yet
             return None
         if since is not None:
             table = table.where(F.col("received_month") >= F.lit(since.replace(day=1)))
@@ -129,13 +130,13 @@ def trip_booking_totals_stream(spark: SparkSession, tables_dir: str,
     """Running booking totals per trip: rows, adults, children and the
     latest booking time; every booking event counts."""
     run = StreamRun(spark, "trip_booking_totals_stream", output_dir)
-    log = UpsertLog(run.table("trip_totals"), ["trip_id"])
     stream = stream_table(spark, tables_dir, "bookings", max_files_per_trigger)
     totals = (stream.groupBy("trip_id")
               .agg(F.count(F.lit(1)).alias("booking_rows"),
                    F.sum("adults").cast("bigint").alias("adults"),
                    F.sum("children").cast("bigint").alias("children"),
                    F.max("booked_at").alias("last_booked_at")))
+    log = UpsertLog(run.table("trip_totals"), ["trip_id"], totals.schema)
     run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
                   run.checkpoint(), available_now)
     return log.read(spark).select("trip_id", "booking_rows", "adults", "children", "last_booked_at")
@@ -153,7 +154,6 @@ def stock_count_stream(spark: SparkSession, tables_dir: str,
     fixed tables.
     """
     run = StreamRun(spark, "stock_count_stream", output_dir)
-    log = UpsertLog(run.table("stock"), ["warehouse_id", "product_id"])
     t = Tables(spark, tables_dir)
     stream = (stream_table(spark, tables_dir, "stock_levels", max_files_per_trigger)
               .join(F.broadcast(t.warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
@@ -161,6 +161,7 @@ def stock_count_stream(spark: SparkSession, tables_dir: str,
     latest = (stream.groupBy("warehouse_id", "product_id")
               .agg(F.max(F.struct("counted_at", "quantity")).alias("_c"))
               .select("warehouse_id", "product_id", "_c.quantity", "_c.counted_at"))
+    log = UpsertLog(run.table("stock"), ["warehouse_id", "product_id"], latest.schema)
     run_available(latest.writeStream.outputMode("update").foreachBatch(log.write_batch),
                   run.checkpoint(), available_now)
     return log.read(spark).select(F.col("warehouse_id").cast(T.ShortType()), "product_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,23 +39,76 @@ class UpsertLog:
     """A keyed table maintained as an append-only log of changed rows.
 
     Each micro-batch of an ``update``-mode aggregation appends its changed
-    rows tagged with the batch id; the current table is the row of the
-    highest batch id per key. A replayed batch appends the same rows with
-    the same batch id again, which changes nothing when read, and Spark's
-    file commit protocol never exposes a half-written batch.
+    rows into a partition named by its batch id; the current table is the
+    row of the highest batch id per key. A replayed batch appends the same
+    rows with the same batch id again, which changes nothing when read, and
+    Spark's file commit protocol never exposes a half-written batch.
+
+    ``compact`` writes the current state as a new base snapshot; reads then
+    start from the newest base and scan only the log partitions written
+    after it, so reading cost stays bounded as the log grows. Nothing is
+    ever deleted.
     """
 
-    def __init__(self, path: str, key: Sequence[str]):
-        self.path = path
+    def __init__(self, path: str, key: Sequence[str], schema=None):
+        self.log_path = os.path.join(path, "log")
+        self.base_path = os.path.join(path, "base")
         self.key = list(key)
+        self.schema = schema
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(self.path)
+        (batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+              .write.mode("append").partitionBy(EPOCH).parquet(self.log_path))
+
+    def _read_or_none(self, spark: SparkSession, path: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:  # nothing written there yet
+            return None
+
+    def _rows_since_base(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        base = self._read_or_none(spark, self.base_path)
+        since = -1
+        parts = []
+        if base is not None:
+            since = base.agg(F.max("upto")).first()[0]
+            parts.append(base.where(F.col("upto") == since).drop("upto")
+                         .withColumn(EPOCH, F.lit(since).cast("bigint")))
+        log = self._read_or_none(spark, self.log_path)
+        if log is not None:
+            recent = log.where(F.col(EPOCH) > since)
+            if upto is not None:
+                recent = recent.where(F.col(EPOCH) <= upto)
+            parts.append(recent.withColumn(EPOCH, F.col(EPOCH).cast("bigint")))
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return rows
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.key and c != EPOCH]
+        return pick_per_key(rows, self.key, [F.col(EPOCH)], values)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.key and c != EPOCH]
-        return pick_per_key(log, self.key, [F.col(EPOCH)], values)
+        rows = self._rows_since_base(spark)
+        if rows is None:
+            if self.schema is None:
+                raise ValueError(f"nothing has been written to {self.log_path}")
+            return spark.createDataFrame([], self.schema)
+        return self._latest(rows)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current state as a new base; returns the batch id it covers."""
+        log = self._read_or_none(spark, self.log_path)
+        if log is None:
+            return None
+        upto = log.agg(F.max(EPOCH)).first()[0]
+        state = self._latest(self._rows_since_base(spark, upto)).drop(EPOCH)
+        (state.withColumn("upto", F.lit(upto).cast("bigint"))
+              .write.mode("append").partitionBy("upto").parquet(self.base_path))
+        return upto
 
 
 def run_available(query_builder, checkpoint: str, available_now: bool = True,

@@ -108,3 +108,26 @@ def test_hourly_totals_only_close_hours(spark, arriving):
         SELECT account_id, date_trunc('hour', paid_at), count(*) FROM (SELECT DISTINCT * FROM payments)
         GROUP BY 1, 2""").fetchall()}
     assert all(r["payment_count"] <= exact[(r["account_id"], r["hour_start"])] for r in rows)
+
+
+def test_upsert_log_compaction_keeps_the_table(spark, arriving):
+    """Compacting between runs gives the same table, and reads after
+    compaction only need the base and the newer log partitions."""
+    from ledgerloom.streaming.sinks import UpsertLog
+    root, con = arriving
+    landing = tempfile.mkdtemp(prefix="ledgerloom-landing-")
+    for name in TABLE_NAMES:
+        if name != "bookings":
+            os.symlink(os.path.join(root, f"{name}.parquet"), os.path.join(landing, f"{name}.parquet"))
+    os.makedirs(os.path.join(landing, "bookings.parquet"))
+    out = tempfile.mkdtemp(prefix="ledgerloom-stream-out-")
+    folder = os.path.join(root, "bookings.parquet")
+    for part in range(4):
+        shutil.copy(os.path.join(folder, f"part-{part}.parquet"), os.path.join(landing, "bookings.parquet"))
+        df = jobs.trip_booking_totals_stream(spark, landing, output_dir=out, max_files_per_trigger=1)
+        if part == 1:
+            log = UpsertLog(os.path.join(out, "trip_booking_totals_stream", "trip_totals"), ["trip_id"])
+            assert log.compact(spark) is not None
+    assert_same_rows(df, con, """
+        SELECT trip_id, count(*) AS booking_rows, sum(adults) AS adults, sum(children) AS children,
+               max(booked_at) AS last_booked_at FROM bookings GROUP BY 1""")
