@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import full_name, hash_rank, like_ci, text_key, to_scale0
 from ledgerloom.operators.changes import referenced, survivors, update_where
+from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.plans.common import first_accounts
 from ledgerloom.sources import Tables, TableSink
 
@@ -285,3 +286,44 @@ SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, count(*) AS payment_
          AS max_delay_days
 FROM (SELECT DISTINCT * FROM payments) GROUP BY 1
 """
+
+
+def account_payee_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paying account: total paid, number of payees, the payee account
+    that received the most (ties by smaller payee account text) and its
+    share of the total, to flag accounts that pay mostly one party.
+
+    Amounts are summed per (account, payee) first, with map-side partial
+    sums; the top payee is then a per-key pick over those sums, so no
+    account's payments are gathered in one task.
+    """
+    t = Tables(spark, tables_dir)
+    per_payee = (distinct_payments(t).where(F.col("account_id").isNotNull())
+                 .groupBy("account_id", "payee_account").agg(F.sum("amount").alias("paid")))
+    totals = per_payee.groupBy("account_id").agg(F.sum("paid").alias("total_paid"),
+                                                 F.count(F.lit(1)).alias("payee_count"))
+    top = pick_per_key(per_payee, ["account_id"], [-F.col("paid"), F.col("payee_account")],
+                       ["payee_account", "paid"], largest=False)
+    return totals.join(top, "account_id").select(
+        "account_id", "total_paid", "payee_count",
+        F.col("payee_account").alias("top_payee_account"), F.col("paid").alias("top_payee_paid"),
+        F.when(F.col("total_paid") != 0,
+               F.round(F.col("paid").cast("double") / F.col("total_paid").cast("double"), 4))
+         .alias("top_payee_share"))
+
+
+ACCOUNT_PAYEE_CONCENTRATION_SQL = """
+WITH per_payee AS (
+  SELECT account_id, payee_account, sum(amount) AS paid
+  FROM (SELECT DISTINCT * FROM payments) WHERE account_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT *, sum(paid) OVER (PARTITION BY account_id) AS total_paid,
+         count(*) OVER (PARTITION BY account_id) AS payee_count,
+         row_number() OVER (PARTITION BY account_id ORDER BY paid DESC, payee_account) AS rn
+  FROM per_payee)
+SELECT account_id, total_paid, payee_count, payee_account AS top_payee_account,
+       paid AS top_payee_paid,
+       CASE WHEN total_paid <> 0 THEN round(CAST(paid AS DOUBLE) / CAST(total_paid AS DOUBLE), 4) END
+         AS top_payee_share
+FROM ranked WHERE rn = 1
+"""

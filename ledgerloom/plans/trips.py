@@ -233,3 +233,29 @@ def unbooked_trip_prune(spark: SparkSession, tables_dir: str,
 UNBOOKED_TRIP_PRUNE_SQL = """
 SELECT trip_id, code FROM trips WHERE trip_id IN (SELECT trip_id FROM bookings)
 """
+
+
+def trip_booking_lead_time(spark: SparkSession, tables_dir: str, short_days: int = 14) -> DataFrame:
+    """How far ahead trips are booked: per trip with valid bookings, the
+    count, shortest, longest and average days from booking to departure,
+    and how many were booked less than ``short_days`` ahead."""
+    t = Tables(spark, tables_dir)
+    lead = F.datediff(F.col("departs"), F.to_date("booked_at"))
+    rows = (valid_bookings(t).join(t.trips.select("trip_id", "departs"), "trip_id")
+            .select("trip_id", lead.alias("_lead")))
+    return (rows.groupBy("trip_id")
+            .agg(F.count(F.lit(1)).alias("booking_count"),
+                 F.min("_lead").alias("min_lead_days"), F.max("_lead").alias("max_lead_days"),
+                 F.round(F.avg("_lead"), 2).alias("avg_lead_days"),
+                 F.count_if(F.col("_lead") < short_days).alias("short_notice")))
+
+
+TRIP_BOOKING_LEAD_TIME_SQL = "WITH " + VALID_BOOKINGS_CTE + """,
+leads AS (
+  SELECT b.trip_id, datediff('day', CAST(b.booked_at AS DATE), t.departs) AS lead
+  FROM valid_bookings b JOIN trips t USING (trip_id))
+SELECT trip_id, count(*) AS booking_count, CAST(min(lead) AS INTEGER) AS min_lead_days,
+       CAST(max(lead) AS INTEGER) AS max_lead_days, round(avg(lead), 2) AS avg_lead_days,
+       count(*) FILTER (WHERE lead < 14) AS short_notice
+FROM leads GROUP BY trip_id
+"""
