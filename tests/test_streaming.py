@@ -13,16 +13,17 @@ from ledgerloom.plans.common import CURRENT_STOCK_CTE, VALID_TRANSFERS_CTE
 from ledgerloom.streaming import jobs
 
 
-@pytest.fixture(scope="module")
-def arriving(sf_dir):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def arriving(request, sf_dir, odd_dir):
     """A copy of the sample where each streamed table is a folder of four
     files in arrival order, plus DuckDB views over the same rows."""
+    source_dir = sf_dir if request.param == "sf0.01" else odd_dir
     root = tempfile.mkdtemp(prefix="ledgerloom-arrivals-")
     con = duckdb.connect()
     order = {"payments": "received_at", "transfers": "received_at",
              "bookings": "booked_at", "stock_levels": "counted_at"}
     for name in TABLE_NAMES:
-        src = os.path.join(sf_dir, f"{name}.parquet")
+        src = os.path.join(source_dir, f"{name}.parquet")
         if name not in order:
             con.execute(f"COPY (SELECT * FROM '{src}') TO '{root}/{name}.parquet' (FORMAT parquet)")
             continue
