@@ -38,10 +38,12 @@ def purchase_incremental_load(spark: SparkSession, tables_dir: str,
     """Append purchases whose (buyer, product, day) key is not yet loaded."""
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "purchase_incremental_load", output_dir)
-    loaded = sink.write("purchases_loaded",
-                        purchases(t, end=LOADED_BEFORE - dt.timedelta(days=1)))
-    # the appended rows are checked against the stored target, not re-derived
-    return sink.write("purchases_appended", new_purchases(t, loaded))
+    loaded = purchases(t, end=LOADED_BEFORE - dt.timedelta(days=1))
+    # the target is deterministic, so both writes can start at once; the new
+    # keys are still found by an anti join against that target
+    written = sink.write_all({"purchases_loaded": loaded,
+                              "purchases_appended": new_purchases(t, loaded)})
+    return written["purchases_appended"]
 
 
 PURCHASE_INCREMENTAL_LOAD_SQL = "WITH " + PURCHASE_LINES_CTE + """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text_key
-from ledgerloom.operators.checks import clashes, key_violations, null_counts, orphans, over_length
+from ledgerloom.operators.checks import clashes, key_violations, null_counts, over_length
 from ledgerloom.sources import Tables
 
 # Columns the business declares required although the raw tables allow NULL.
@@ -122,10 +122,27 @@ SELECT person_id, email_key, email, clash_size FROM (
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Child rows whose foreign key names no parent, per relation and missing key."""
+    """Child rows whose foreign key names no parent, per relation and missing key.
+
+    The child keys of all relations that point at the same parent are
+    counted together and checked with one anti join, so each parent table
+    is scanned once however many relations reference it.
+    """
     t = Tables(spark, tables_dir)
-    return _union([orphans(t.get(child), col, t.get(parent), pcol, f"{child}.{col}")
-                   for child, col, parent, pcol in FOREIGN_KEYS])
+    by_parent: dict[tuple[str, str], list[DataFrame]] = {}
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        keys = (t.get(child).where(F.col(col).isNotNull())
+                .select(F.lit(f"{child}.{col}").alias("relation"),
+                        F.col(col).cast("bigint").alias("missing_key")))
+        by_parent.setdefault((parent, pcol), []).append(keys)
+    found = []
+    for (parent, pcol), keys in by_parent.items():
+        counted = (_union(keys).groupBy("relation", "missing_key")
+                   .agg(F.count(F.lit(1)).alias("child_rows")))
+        parents = t.get(parent).select(F.col(pcol).cast("bigint").alias("missing_key"))
+        found.append(counted.join(parents, "missing_key", "left_anti")
+                     .select("relation", "missing_key", "child_rows"))
+    return _union(found)
 
 
 ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
