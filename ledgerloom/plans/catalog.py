@@ -163,7 +163,10 @@ def variety_dimension_extract(spark: SparkSession, tables_dir: str,
                   .agg(F.min("description").alias("description")))
     present = F.lit(False)
     for name in existing:
-        present = present | F.coalesce(F.ilike(F.lit(name), F.col("name")), F.lit(False))
+        # the pattern comes from the data: only % and _ are special, so the
+        # escape character is one that text never holds
+        matched = F.ilike(F.lit(name), F.col("name"), F.lit("\u0000"))
+        present = present | F.coalesce(matched, F.lit(False))
     new_rows = candidates.where(~present)
     return TableSink(spark, "variety_dimension_extract", output_dir).write("varieties_appended", new_rows)
 

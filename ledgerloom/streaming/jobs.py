@@ -22,18 +22,29 @@ PAYMENT_COLUMNS = ["payment_id", "account_id", "paid_at", "received_at", "payee"
 
 def payment_stream_ingest(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None,
+                          redelivery_bound: str | None = None,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> DataFrame:
     """Ingest arriving payments into a payment table, one row per payment_id.
 
     Redeliveries are exact copies, so the first copy seen is kept; the ids
     seen so far live in the (RocksDB) state store, partitioned by id across
-    the cluster. The Parquet file sink records committed batches in its own
-    log, so a restart neither loses nor repeats payments.
+    the cluster. Without a ``redelivery_bound`` every id is remembered, which
+    is exact whatever the delay. When the source guarantees copies arrive
+    within a bound (e.g. ``"7 days"`` of arrival time), ids are forgotten
+    after it via a watermark on ``received_at``, keeping state bounded.
+    The Parquet file sink records committed batches in its own log, so a
+    restart neither loses nor repeats payments.
     """
     run = StreamRun(spark, "payment_stream_ingest", output_dir)
     stream = stream_table(spark, tables_dir, "payments", max_files_per_trigger)
-    deduped = stream.dropDuplicates(["payment_id"]).select(*PAYMENT_COLUMNS)
+    if redelivery_bound is None:
+        deduped = stream.dropDuplicates(["payment_id"])
+    else:
+        deduped = (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+                   .withWatermark("_arrival", redelivery_bound)
+                   .dropDuplicatesWithinWatermark(["payment_id"]))
+    deduped = deduped.select(*PAYMENT_COLUMNS)
     run_available(deduped.writeStream.format("parquet").outputMode("append")
                   .option("path", run.table("payments")), run.checkpoint(), available_now)
     return spark.read.parquet(run.table("payments"))

@@ -162,3 +162,12 @@ def test_default_never_replaces_explicit_null(spark):
         person(3, "Ida", "Bek", kind="buyer", email=None)]})
     rows = purchases.buyer_default_insert(spark, folder).collect()
     assert [(r["person_id"], r["born"], r["active"]) for r in rows] == [(1, dt.date(2018, 7, 5), True)]
+
+
+def test_variety_patterns_from_data(spark):
+    from ledgerloom.plans import catalog
+    folder = write_tables(spark, {"products": [
+        dict(product_id=i, code=f"C{i}", name="x", variety=v, listed_at=T0)
+        for i, v in enumerate(["Stand%", "Early", "back\\slash", "st_ndard", None])]})
+    names = {r["name"] for r in catalog.variety_dimension_extract(spark, folder).collect()}
+    assert names == {"Early", "back\\slash"}

@@ -132,3 +132,9 @@ def test_upsert_log_compaction_keeps_the_table(spark, arriving):
     assert_same_rows(df, con, """
         SELECT trip_id, count(*) AS booking_rows, sum(adults) AS adults, sum(children) AS children,
                max(booked_at) AS last_booked_at FROM bookings GROUP BY 1""")
+
+
+def test_payment_ingest_with_redelivery_bound(spark, arriving):
+    root, con = arriving
+    df = _twice(jobs.payment_stream_ingest, spark, root, "payments", redelivery_bound="7 days")
+    assert_same_rows(df, con, "SELECT DISTINCT * FROM payments")
