@@ -250,6 +250,10 @@ ORDER BY line_count DESC, p.product_id LIMIT 10
 """
 
 
+class RejectedBatch(ValueError):
+    """A batch failed a check; nothing was written."""
+
+
 def product_fanout_insert(spark: SparkSession, tables_dir: str,
                           new_products: list[tuple[str, str, str]] | None = None,
                           output_dir: str | None = None) -> DataFrame:
@@ -257,13 +261,18 @@ def product_fanout_insert(spark: SparkSession, tables_dir: str,
 
     New ids continue after the largest existing product_id, in code order. A
     new code that clashes with an existing one (ignoring case and trailing
-    spaces) is rejected together with its stock rows. The warehouse list is
-    fixed and small, so the fan-out is a broadcast of it.
+    spaces) is rejected together with its stock rows. Two new products with
+    the same code fail the whole batch. Every output is built and checked
+    before anything is written. The warehouse list is fixed and small, and
+    the batch is the caller's, so the fan-out is an explode of the batch over
+    the warehouse rows.
     """
     if new_products is None:
         new_products = [("NEW-0001", "Quince jam", "12.50"), ("NEW-0002", "Fig spread", "7.00")]
+    keys = [code.rstrip(" ").lower() for code, _, _ in new_products]
+    if len(set(keys)) != len(keys):
+        raise RejectedBatch("the batch holds the same product code twice")
     t = Tables(spark, tables_dir)
-    sink = TableSink(spark, "product_fanout_insert", output_dir)
     batch = spark.createDataFrame(new_products, "code string, name string, price string")
     batch = batch.withColumn("list_price", F.col("price").cast("decimal(18,2)")).drop("price")
     top = t.products.agg(F.coalesce(F.max("product_id"), F.lit(0)).alias("m"))
@@ -271,20 +280,21 @@ def product_fanout_insert(spark: SparkSession, tables_dir: str,
     numbered = batch.withColumn(
         "product_id", top.scalar() + F.row_number().over(Window.orderBy("code")))
     existing = t.products.select(text_key("code").alias("_k")).distinct()
-    accepted = numbered.join(existing, text_key(numbered["code"]) == existing["_k"], "left_anti")
-    accepted = sink.write("products", accepted.select("product_id", "code", "name", "list_price"))
-    # accepted rows are at most the caller's batch; each warehouse row fans
-    # out over them as a literal array
-    new_rows = [F.struct(F.lit(r["product_id"]).cast("bigint").alias("product_id"),
-                         F.lit(r["code"]).alias("code"))
-                for r in accepted.select("product_id", "code").collect()]
-    if not new_rows:
-        empty = "product_id bigint, code string, warehouse_id smallint, quantity decimal(18,2)"
-        return sink.write("stock", spark.createDataFrame([], empty))
-    stock = (t.warehouses.select("warehouse_id", F.explode(F.array(*new_rows)).alias("p"))
-             .select("p.product_id", "p.code", "warehouse_id",
-                     F.lit(0).cast("decimal(18,2)").alias("quantity")))
-    return sink.write("stock", stock)
+    accepted = (numbered.join(existing, text_key(numbered["code"]) == existing["_k"], "left_anti")
+                .select("product_id", "code", "name", "list_price"))
+    accepted_rows = accepted.collect()  # at most the caller's batch
+    products = spark.createDataFrame(accepted_rows, accepted.schema)
+    stock_schema = "product_id bigint, code string, warehouse_id smallint, quantity decimal(18,2)"
+    if accepted_rows:
+        new_rows = [F.struct(F.lit(r["product_id"]).cast("bigint").alias("product_id"),
+                             F.lit(r["code"]).alias("code")) for r in accepted_rows]
+        stock = (t.warehouses.select("warehouse_id", F.explode(F.array(*new_rows)).alias("p"))
+                 .select("p.product_id", "p.code", "warehouse_id",
+                         F.lit(0).cast("decimal(18,2)").alias("quantity")))
+    else:
+        stock = spark.createDataFrame([], stock_schema)
+    sink = TableSink(spark, "product_fanout_insert", output_dir)
+    return sink.write_all({"products": products, "stock": stock})["stock"]
 
 
 PRODUCT_FANOUT_INSERT_SQL = """

@@ -171,3 +171,12 @@ def test_variety_patterns_from_data(spark):
         for i, v in enumerate(["Stand%", "Early", "back\\slash", "st_ndard", None])]})
     names = {r["name"] for r in catalog.variety_dimension_extract(spark, folder).collect()}
     assert names == {"Early", "back\\slash"}
+
+
+def test_fanout_rejects_clashes_and_bad_batches(spark, sf_dir):
+    from ledgerloom.plans import stock
+    rows = stock.product_fanout_insert(
+        spark, sf_dir, [("p00-000001 ", "Clash", "1.00"), ("NEW-9", "Plum jam", "2.00")]).collect()
+    assert {r["code"] for r in rows} == {"NEW-9"} and len(rows) == 60
+    with pytest.raises(stock.RejectedBatch):
+        stock.product_fanout_insert(spark, sf_dir, [("NEW-1", "a", "1"), ("new-1 ", "b", "2")])
