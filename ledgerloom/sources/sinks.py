@@ -38,7 +38,10 @@ class TableSink:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.written[name] = path
-        return self.spark.read.parquet(path)
+        if partition_by:
+            return self.spark.read.parquet(path)
+        # the schema is known: reading with it skips footer inference
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several independent tables of this run at once.
