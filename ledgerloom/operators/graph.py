@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from ledgerloom.session import ensure_checkpoint_dir
 
 
+def _label_total(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """Return (node, component) where component is the smallest node id
@@ -28,6 +32,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     nodes = (e.select(F.col("a").alias("node"))
               .unionByName(e.select(F.col("b").alias("node"))).distinct())
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    # labels only ever decrease, so a round changed something exactly when
+    # the label total dropped: one aggregate, no join with the last round
+    total = _label_total(labels)
 
     for _ in range(max_rounds):
         # smallest label among neighbours
@@ -39,12 +46,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("pl"))
         jumped = (hooked.join(parent, hooked["label"] == parent["p"], "left")
                         .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        new_labels = jumped.checkpoint(eager=True)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-                             .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+        labels = jumped.checkpoint(eager=True)
+        new_total = _label_total(labels)
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("node"), F.col("label").alias("component"))
