@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import digit_mask, text_key, to_scale0
+from ledgerloom.operators.checks import clashes
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans.common import DISTINCT_LINES_CTE, distinct_lines, in_year
@@ -238,3 +239,49 @@ FROM lines l JOIN products p USING (product_id)
 WHERE l.unit_price IS NOT NULL AND p.list_price IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def order_total_reconciliation(spark: SparkSession, tables_dir: str,
+                               tolerance: str = "0.01") -> DataFrame:
+    """Recorded order totals against the sum of their distinct lines, per
+    order source and calendar month: order count, both totals, and the
+    orders that disagree by more than ``tolerance`` or miss either side.
+
+    Lines are summed per order first, so the final grouping sees one row
+    per order.
+    """
+    t = Tables(spark, tables_dir)
+    rows = (t.order_headers.select("order_id", "source", "ordered_at", "total")
+            .join(order_line_totals(t), "order_id", "left"))
+    gap = F.col("total") - F.col("line_revenue")
+    disagrees = gap.isNull() | (F.abs(gap) > F.lit(tolerance).cast("decimal(18,2)"))
+    return (rows.groupBy("source", F.trunc(F.to_date("ordered_at"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.sum("total").cast("decimal(38,2)").alias("recorded_total"),
+                 F.sum("line_revenue").cast("decimal(38,2)").alias("line_total"),
+                 F.count_if(disagrees).alias("mismatched_orders")))
+
+
+ORDER_TOTAL_RECONCILIATION_SQL = "WITH " + DISTINCT_LINES_CTE + """,
+per_order AS (SELECT order_id, sum(line_total) AS s FROM lines GROUP BY order_id)
+SELECT o.source, CAST(date_trunc('month', o.ordered_at) AS DATE) AS month, count(*) AS order_count,
+       CAST(sum(o.total) AS DECIMAL(38,2)) AS recorded_total, CAST(sum(p.s) AS DECIMAL(38,2)) AS line_total,
+       count(*) FILTER (WHERE o.total - p.s IS NULL OR abs(o.total - p.s) > 0.01) AS mismatched_orders
+FROM order_headers o LEFT JOIN per_order p USING (order_id)
+GROUP BY 1, 2
+"""
+
+
+def order_number_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose number is also another order's number (case and
+    trailing spaces ignored)."""
+    t = Tables(spark, tables_dir)
+    return clashes(t.order_headers, "order_id", "number", text_key("number"), "number_key")
+
+
+ORDER_NUMBER_CLASHES_SQL = """
+SELECT order_id, number_key, number, clash_size FROM (
+  SELECT order_id, lower(rtrim(number)) AS number_key, number,
+         count(*) OVER (PARTITION BY lower(rtrim(number))) AS clash_size
+  FROM order_headers) WHERE clash_size > 1
+"""

@@ -333,3 +333,22 @@ SELECT s.warehouse_id, w.code AS warehouse_code, p.category, count(*) AS product
 FROM current_stock s JOIN products p USING (product_id) JOIN warehouses w USING (warehouse_id)
 GROUP BY 1, 2, 3
 """
+
+
+def stale_stock_counts(spark: SparkSession, tables_dir: str, now: dt.datetime = NOW,
+                       max_age_days: int = 365) -> DataFrame:
+    """Current stock rows whose latest count is more than ``max_age_days``
+    old at ``now``, oldest first per warehouse: candidates for a recount."""
+    t = Tables(spark, tables_dir)
+    age = F.datediff(F.lit(now.date()), F.to_date("counted_at"))
+    return (current_stock(t).withColumn("age_days", age)
+            .where(F.col("age_days") > max_age_days)
+            .select("warehouse_id", "product_id", "quantity", "counted_at", "age_days"))
+
+
+STALE_STOCK_COUNTS_SQL = "WITH " + CURRENT_STOCK_CTE + """
+SELECT warehouse_id, product_id, quantity, counted_at,
+       CAST(datediff('day', CAST(counted_at AS DATE), DATE '2018-07-05') AS INTEGER) AS age_days
+FROM current_stock
+WHERE datediff('day', CAST(counted_at AS DATE), DATE '2018-07-05') > 365
+"""
