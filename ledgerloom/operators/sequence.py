@@ -36,7 +36,7 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str,
     local = sliced.withColumns({out: F.lag(value).over(within),
                                 "_first": F.row_number().over(within) == 1})
     # one row per slice: its last value, then the previous slice's last value per key
-    last = pick_per_key(sliced, ["_slice", key], [F.col(o) for o in order], [value])
+    last = pick_per_key(sliced, ["_slice", key], list(order), [value])
     carried = last.select("_slice", key, F.lag(value).over(
         Window.partitionBy(key).orderBy("_slice")).alias("_carried"))
     joined = local.join(carried, ["_slice", key], "left")

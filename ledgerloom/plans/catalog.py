@@ -69,7 +69,7 @@ def upsert_latest(master: DataFrame | None, batch: DataFrame) -> DataFrame:
     if master is not None:
         records = master.select(*MASTER_COLUMNS).unionByName(records)
     values = [c for c in MASTER_COLUMNS if c != "code_key"]
-    return pick_per_key(records, ["code_key"], [F.col("listed_at"), F.col("product_id")],
+    return pick_per_key(records, ["code_key"], ["listed_at", "product_id"],
                         values).select(*MASTER_COLUMNS)
 
 

@@ -58,8 +58,7 @@ def current_stock(t: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     known = (counts
              .join(F.broadcast(t.warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
              .join(t.products.select("product_id"), "product_id", "left_semi"))
-    return pick_per_key(known, ["warehouse_id", "product_id"],
-                        [F.col("counted_at"), F.col("quantity")],
+    return pick_per_key(known, ["warehouse_id", "product_id"], ["counted_at", "quantity"],
                         ["quantity", "counted_at"])
 
 
@@ -158,9 +157,8 @@ def first_copies(t: Tables) -> DataFrame:
     """One row per transfer_id: the copy that arrived first (earliest
     received_at; remaining ties broken by the row's content)."""
     values = [c for c in TRANSFER_COLUMNS if c not in ("transfer_id", "received_at")]
-    picked = pick_per_key(t.transfers, ["transfer_id"],
-                          [F.col("received_at")] + [F.col(c) for c in values],
-                          ["received_at"] + values, largest=False)
+    picked = pick_per_key(t.transfers, ["transfer_id"], ["received_at", *values],
+                          ["received_at", *values], largest=False)
     return picked.select(*TRANSFER_COLUMNS)
 
 
@@ -176,8 +174,7 @@ def valid_transfers(t: Tables) -> DataFrame:
 def first_accounts(t: Tables) -> DataFrame:
     """Per owner, the number of the account with the smallest account_id."""
     return pick_per_key(t.accounts.where(F.col("person_id").isNotNull()),
-                        ["person_id"], [F.col("account_id")], ["number"],
-                        largest=False)
+                        ["person_id"], ["account_id"], ["number"], largest=False)
 
 
 # ---------------------------------------------------------------- trips

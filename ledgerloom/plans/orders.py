@@ -96,8 +96,7 @@ def active_client_name_split(spark: SparkSession, tables_dir: str, year: int = 2
     rest (trimmed) as surname, and an e-mail from the dotted name."""
     t = Tables(spark, tables_dir)
     orders = t.order_headers.where(in_year("ordered_at", year))
-    first = pick_per_key(orders, ["customer_id"],
-                         [F.col("ordered_at"), F.col("order_id")],
+    first = pick_per_key(orders, ["customer_id"], ["ordered_at", "order_id"],
                          ["ship_name", "ship_city"], largest=False)
     s = F.trim("ship_name")
     pos = F.instr(s, " ")

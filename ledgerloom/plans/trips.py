@@ -123,8 +123,7 @@ SELECT update_id, trip_id, changed, old_price, new_price FROM price_history
 
 def latest_requests(t: Tables) -> DataFrame:
     """Per trip, the winning valid request: latest requested_at, then larger update_id."""
-    return pick_per_key(valid_price_requests(t), ["trip_id"],
-                        [F.col("requested_at"), F.col("update_id")],
+    return pick_per_key(valid_price_requests(t), ["trip_id"], ["requested_at", "update_id"],
                         ["update_id", "requested_at", "new_price"])
 
 

@@ -102,9 +102,8 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
         return table.select("transfer_id")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        firsts = pick_per_key(batch, ["transfer_id"],
-                              [F.col("received_at")] + [F.col(c) for c in values],
-                              ["received_at"] + values, largest=False)
+        firsts = pick_per_key(batch, ["transfer_id"], ["received_at", *values],
+                              ["received_at", *values], largest=False)
         firsts = firsts.withColumn("received_month", F.trunc(F.to_date("received_at"), "month")).persist()
         try:
             since = None
