@@ -53,12 +53,14 @@ def payment_stream_ingest(spark: SparkSession, tables_dir: str,
 def payment_daily_stream_totals(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
-                                available_now: bool = True) -> DataFrame:
+                                available_now: bool = True,
+                                compact_after: int | None = None) -> DataFrame:
     """Per-account daily payment counts and totals, by the day of payment.
 
     Late payments update their own day whatever their delay, so the totals
     are kept in state per (account, day) and every change is appended to an
-    upsert log; each payment_id counts once.
+    upsert log; each payment_id counts once. With ``compact_after`` the log
+    is compacted at the end of a run once that many batches have piled up.
     """
     run = StreamRun(spark, "payment_daily_stream_totals", output_dir)
     stream = stream_table(spark, tables_dir, "payments", max_files_per_trigger)
@@ -69,6 +71,7 @@ def payment_daily_stream_totals(spark: SparkSession, tables_dir: str,
     log = UpsertLog(run.table("daily_totals"), ["account_id", "day"], totals.schema)
     run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
                   run.checkpoint(), available_now)
+    log.compact_if_needed(spark, compact_after)
     return log.read(spark).select("account_id", "day", "payment_count", "amount_total")
 
 
@@ -136,7 +139,8 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
 def trip_booking_totals_stream(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None,
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> DataFrame:
+                               available_now: bool = True,
+                               compact_after: int | None = None) -> DataFrame:
     """Running booking totals per trip: rows, adults, children and the
     latest booking time; every booking event counts."""
     run = StreamRun(spark, "trip_booking_totals_stream", output_dir)
@@ -149,13 +153,15 @@ def trip_booking_totals_stream(spark: SparkSession, tables_dir: str,
     log = UpsertLog(run.table("trip_totals"), ["trip_id"], totals.schema)
     run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
                   run.checkpoint(), available_now)
+    log.compact_if_needed(spark, compact_after)
     return log.read(spark).select("trip_id", "booking_rows", "adults", "children", "last_booked_at")
 
 
 def stock_count_stream(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> DataFrame:
+                       available_now: bool = True,
+                       compact_after: int | None = None) -> DataFrame:
     """Keep current stock up to date from stock counts arriving in any order.
 
     The state per (warehouse, product) is the largest (counted_at, quantity)
@@ -174,6 +180,7 @@ def stock_count_stream(spark: SparkSession, tables_dir: str,
     log = UpsertLog(run.table("stock"), ["warehouse_id", "product_id"], latest.schema)
     run_available(latest.writeStream.outputMode("update").foreachBatch(log.write_batch),
                   run.checkpoint(), available_now)
+    log.compact_if_needed(spark, compact_after)
     return log.read(spark).select(F.col("warehouse_id").cast(T.ShortType()), "product_id",
                                   "quantity", "counted_at")
 

@@ -99,6 +99,21 @@ class UpsertLog:
             return spark.createDataFrame([], self.schema)
         return self._latest(rows)
 
+    def batches_since_base(self, spark: SparkSession) -> int:
+        """Number of batch partitions a read has to scan past the newest base."""
+        base = self._read_or_none(spark, self.base_path)
+        since = base.agg(F.max("upto")).first()[0] if base is not None else -1
+        log = self._read_or_none(spark, self.log_path)
+        if log is None:
+            return 0
+        return log.where(F.col(EPOCH) > since).select(EPOCH).distinct().count()
+
+    def compact_if_needed(self, spark: SparkSession, after: int | None) -> int | None:
+        """Compact when at least ``after`` batches were written since the last base."""
+        if after is not None and self.batches_since_base(spark) >= after:
+            return self.compact(spark)
+        return None
+
     def compact(self, spark: SparkSession) -> int | None:
         """Write the current state as a new base; returns the batch id it covers."""
         log = self._read_or_none(spark, self.log_path)

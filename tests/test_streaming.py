@@ -85,7 +85,7 @@ def test_transfer_ingest_keeps_first_copy(spark, arriving):
 
 def test_booking_totals(spark, arriving):
     root, con = arriving
-    df = _twice(jobs.trip_booking_totals_stream, spark, root, "bookings")
+    df = _twice(jobs.trip_booking_totals_stream, spark, root, "bookings", compact_after=2)
     assert_same_rows(df, con, """
         SELECT trip_id, count(*) AS booking_rows, sum(adults) AS adults, sum(children) AS children,
                max(booked_at) AS last_booked_at FROM bookings GROUP BY 1""")
