@@ -12,7 +12,7 @@ from ledgerloom.functions import (
     currency_text, date_text, full_name, is_female_title, like_ci, sex_code)
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans.common import (
-    NOW, SALES_END, SALES_START, SENIOR_SALES_CTE, distinct_lines, in_day_range,
+    NOW, SALES_END, SALES_START, SENIOR_SALES_CTE, in_day_range,
     senior_sales)
 from ledgerloom.sources import Tables, TableSink
 

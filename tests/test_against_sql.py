@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from conftest import assert_same_rows, rows_of
 from ledgerloom.plans import (
     accounts, analytics, catalog, orders, purchases, quality, snapshots, staff, stock,
     transfers, trips)

@@ -5,7 +5,6 @@ import math
 
 import pytest
 
-from conftest import sql_rows
 from ledgerloom.plans import analytics, purchases, transfers
 from test_operators import _brute_components
 from ledgerloom.sources import Tables
