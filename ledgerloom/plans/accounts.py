@@ -77,17 +77,28 @@ def clients(t: Tables) -> DataFrame:
 
 def client_account_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every client with contact details, each account and each payment,
-    NULL-padded where a client has no account or an account no payment."""
+    NULL-padded where a client has no account or an account no payment.
+
+    Payments are concentrated on a few accounts. In ``accounts LEFT JOIN
+    payments`` they would sit on the side adaptive execution cannot split,
+    so the rows with payments come from an inner join (whose skewed side can
+    be split) and the accounts and clients without any from an anti join.
+    """
     t = Tables(spark, tables_dir)
     people = clients(t).select("person_id", full_name("first_name", "last_name").alias("full_name"),
                                "city", "phone")
-    accounts = t.accounts.select("person_id", "account_id", "number", "balance")
+    owned = people.join(t.accounts.select("person_id", "account_id", "number", "balance"),
+                        "person_id", "left")
     payments = distinct_payments(t).select("account_id", "payment_id",
                                            F.to_date("paid_at").alias("day"), "payee", "amount")
-    return (people.join(accounts, "person_id", "left")
-                  .join(payments, "account_id", "left")
-                  .select("person_id", "full_name", "city", "phone", "account_id", "number",
-                          "balance", "payment_id", "day", "payee", "amount"))
+    columns = ["person_id", "full_name", "city", "phone", "account_id", "number",
+               "balance", "payment_id", "day", "payee", "amount"]
+    with_payments = payments.join(owned, "account_id").select(*columns)
+    paid_accounts = payments.select("account_id").distinct()
+    without = (owned.join(paid_accounts, "account_id", "left_anti")
+               .select(*columns[:7], *[F.lit(None).cast(payments.schema[c].dataType).alias(c)
+                                       for c in columns[7:]]))
+    return with_payments.unionByName(without)
 
 
 CLIENT_ACCOUNT_DETAIL_SQL = """
