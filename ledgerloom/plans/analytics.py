@@ -79,13 +79,16 @@ LEFT JOIN s USING (person_id) LEFT JOIN r USING (person_id) LEFT JOIN b USING (p
 
 
 def approx_distinct_payees(spark: SparkSession, tables_dir: str,
-                           relative_error: float = 0.02) -> DataFrame:
+                           relative_error: float = 0.04) -> DataFrame:
     """Estimated number of distinct payee accounts per paying account.
 
     HyperLogLog++ sketches are merged on the map side, so the shuffle
     carries one small sketch per account and partition whatever the number
     of payments; an account holding a large share of all payments costs no
-    more than any other.
+    more than any other. A relative error of 0.04 keeps 1024 registers
+    (under 1 KB) per account in each partial aggregate while staying well
+    inside a 10% error for 99% of accounts; small counts are exact-ish by
+    linear counting.
     """
     t = Tables(spark, tables_dir)
     return (t.payments.where(F.col("account_id").isNotNull())
