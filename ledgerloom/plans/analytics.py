@@ -98,10 +98,11 @@ def approx_distinct_payees(spark: SparkSession, tables_dir: str,
 
 
 def payment_amount_quantiles(spark: SparkSession, tables_dir: str,
-                             accuracy: int = 10000) -> DataFrame:
+                             accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of payment amounts per
     calendar month (a Greenwald-Khanna summary per month, merged across
-    partitions; rank error is at most n / accuracy)."""
+    partitions; rank error is at most n / accuracy, a tenth of the 1% the
+    report allows, with summaries a tenth the size of the default)."""
     t = Tables(spark, tables_dir)
     monthly = (distinct_payments(t)
                .groupBy(F.trunc(F.to_date("paid_at"), "month").alias("month"))
