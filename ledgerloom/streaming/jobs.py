@@ -95,26 +95,24 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
     persons = Tables(spark, tables_dir).persons.select("person_id")
     values = [c for c in TRANSFER_COLUMNS if c not in ("transfer_id", "received_at")]
 
-    def existing_ids(path: str, since: dt.date | None) -> DataFrame | None:
+    def written(path: str) -> DataFrame | None:
         try:
-            table = spark.read.parquet(path)
+            return spark.read.parquet(path)
         except AnalysisException:  # nothing written yet
             return None
-        if since is not None:
-            table = table.where(F.col("received_month") >= F.lit(since.replace(day=1)))
-        return table.select("transfer_id")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         firsts = pick_per_key(batch, ["transfer_id"], ["received_at", *values],
                               ["received_at", *values], largest=False)
         firsts = firsts.withColumn("received_month", F.trunc(F.to_date("received_at"), "month")).persist()
         try:
+            tables = {path: written(path) for path in (ledger_path, quarantine_path)}
             since = None
-            if redelivery_days is not None:
+            if redelivery_days is not None and any(v is not None for v in tables.values()):
                 first_day = firsts.agg(F.min(F.to_date("received_at"))).first()[0]
                 if first_day is None:
                     return
-                since = first_day - dt.timedelta(days=redelivery_days)
+                since = (first_day - dt.timedelta(days=redelivery_days)).replace(day=1)
             flagged = (firsts
                        .join(persons.select(F.col("person_id").alias("sender_id"), F.lit(True).alias("_s")),
                              "sender_id", "left")
@@ -123,9 +121,11 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
             known = F.col("_s").isNotNull() & F.col("_r").isNotNull()
             for path, rows in ((ledger_path, flagged.where(known)),
                                (quarantine_path, flagged.where(~known))):
-                seen = existing_ids(path, since)
+                seen = tables[path]
                 if seen is not None:
-                    rows = rows.join(seen, "transfer_id", "left_anti")
+                    if since is not None:
+                        seen = seen.where(F.col("received_month") >= F.lit(since))
+                    rows = rows.join(seen.select("transfer_id"), "transfer_id", "left_anti")
                 (rows.select(*TRANSFER_COLUMNS, "received_month").write.mode("append")
                  .partitionBy("received_month").parquet(path))
         finally:

@@ -70,3 +70,18 @@ def test_price_history_chains(spark, odd_dir):
             assert after["old_price"] == before["new_price"]
         assert merged[trip_id]["new_price"] == chain[-1]["new_price"]
         assert merged[trip_id]["update_id"] == chain[-1]["update_id"]
+
+
+def test_base_plus_diff_is_current(spark, odd_dir):
+    from ledgerloom.operators.snapshot import apply_diff
+    from ledgerloom.plans import stock
+    from ledgerloom.plans.common import current_stock
+    from ledgerloom.sources import Tables
+    out = tempfile.mkdtemp(prefix="ledgerloom-laws-")
+    diff = stock.stock_snapshot_diff(spark, odd_dir, output_dir=out)
+    base = spark.read.parquet(_written(out, "stock_snapshot_diff", "base"))
+    key = ["warehouse_id", "product_id"]
+    rebuilt = apply_diff(base, diff.withColumnRenamed("quantity", "value"), key, "quantity")
+    current = current_stock(Tables(spark, odd_dir)).select(*key, "quantity")
+    assert diff.count() > 0
+    assert rebuilt.exceptAll(current).count() == 0 and current.exceptAll(rebuilt).count() == 0
