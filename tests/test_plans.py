@@ -63,3 +63,9 @@ def test_date_ranges_reach_the_scan(spark, sf_dir):
     plan = _plan(purchases.top_products_by_revenue(spark, sf_dir))
     pushed = " ".join(re.findall(r"PushedFilters: \[([^\]]*)\]", plan))
     assert "GreaterThanOrEqual(ordered_at" in pushed and "LessThan(ordered_at" in pushed
+
+
+def test_prefix_lookup_reaches_the_scan(spark, sf_dir):
+    from ledgerloom.plans import catalog
+    plan = _plan(catalog.product_name_lookup(spark, sf_dir, prefix="Red"))
+    assert "StringStartsWith(name_key,red)" in plan
