@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time.
+
+    ``F.lit(datetime)`` would make a zoned timestamp through the Python
+    process's local zone; going through text keeps the wall-clock value
+    whatever the session or machine time zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_text(c, pattern: str = "dd.MM.yyyy") -> Column:
     """Render a date as text, by default day.month.year."""
     return F.date_format(_col(c), pattern)

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import ntz_literal
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.sources.tables import Tables
 
@@ -32,10 +33,10 @@ def in_day_range(ts_col: str, start: dt.date | None, end: dt.date | None) -> F.C
     missing bound leaves that side open."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(ts_col) >= F.lit(dt.datetime.combine(start, dt.time())))
+        cond = cond & (F.col(ts_col) >= ntz_literal(dt.datetime.combine(start, dt.time())))
     if end is not None:
         hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        cond = cond & (F.col(ts_col) < F.lit(hi))
+        cond = cond & (F.col(ts_col) < ntz_literal(hi))
     return cond
 
 
@@ -54,7 +55,7 @@ def current_stock(t: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     """
     counts = t.stock_levels
     if as_of is not None:
-        counts = counts.where(F.col("counted_at") <= F.lit(as_of))
+        counts = counts.where(F.col("counted_at") <= ntz_literal(as_of))
     known = (counts
              .join(F.broadcast(t.warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
              .join(t.products.select("product_id"), "product_id", "left_semi"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ledgerloom.functions import hash_rank, like_ci, text_key
+from ledgerloom.functions import hash_rank, like_ci, ntz_literal, text_key
 from ledgerloom.operators.changes import update_where
 from ledgerloom.operators.snapshot import diff_states
 from ledgerloom.plans.common import (
@@ -187,7 +187,7 @@ def stock_cover_days(spark: SparkSession, tables_dir: str, now: dt.datetime = NO
              .agg(F.sum("quantity").alias("stock")))
     since = now - dt.timedelta(days=days)
     orders = (t.order_headers.select("order_id", "ordered_at")
-              .where((F.col("ordered_at") >= F.lit(since)) & (F.col("ordered_at") < F.lit(now))))
+              .where((F.col("ordered_at") >= ntz_literal(since)) & (F.col("ordered_at") < ntz_literal(now))))
     demand = (distinct_lines(t, "product_id", "quantity", orders=orders)
               .groupBy("product_id")
               .agg((F.sum("quantity") / F.lit(float(days))).alias("daily_demand")))

@@ -67,3 +67,16 @@ def test_hash_rank_matches_md5_text(spark):
     import hashlib
     df = spark.createDataFrame([(12,)], "k bigint")
     assert df.select(hash_rank(7, "k")).first()[0] == hashlib.md5(b"7:12").hexdigest()
+
+
+def test_ntz_literal_keeps_wall_clock_in_any_zone(spark):
+    from ledgerloom.functions import ntz_literal
+    when = dt.datetime(2018, 7, 5, 12, 0)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(ntz_literal(when).alias("t")).first()
+        field = spark.range(1).select(ntz_literal(when).alias("t")).schema["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["t"] == when and field.dataType.simpleString() == "timestamp_ntz"
