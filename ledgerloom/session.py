@@ -37,9 +37,6 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        # a job's independent output tables are written as concurrent Spark
-        # jobs; fair scheduling lets them share the executors evenly
-        "spark.scheduler.mode": "FAIR",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
