@@ -122,7 +122,9 @@ def apply_quality_rules(docs: DataFrame, weights: DataFrame, threshold: float, b
     df = df.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-        "llr": F.when(F.size(p) > 0, total / F.size(p)),
+        # always true, but keeps Spark from moving a filter on the verdict below the
+        # steps above, which would repeat them inside each other
+        "llr": F.when((F.size(p) > 0) & (F.monotonically_increasing_id() >= 0), total / F.size(p)),
     })
     kept = ~F.col("base_failed") & F.coalesce(F.col("llr") >= threshold, F.lit(False))
     return df.withColumn("kept", kept).drop(pairs, model)
