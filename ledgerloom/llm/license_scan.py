@@ -122,7 +122,7 @@ def scan_text(text: str | None) -> tuple:
     base, labels, score, freedom, grant = [], set(), 0.0, [], -GRANT_REACH - 1
     base_labels = set()
     for end, phrase in _automaton().iter(line):
-        at = line.count(" ", 0, end - len(phrase))  # words before the phrase
+        at = line.count(" ", 0, end - len(phrase)) - 1  # words before the phrase
         if phrase in GRANTS:
             grant = at + 2
         elif phrase == TAG:

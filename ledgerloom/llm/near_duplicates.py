@@ -39,7 +39,7 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 RARITY_BUCKETS = 1 << 16
-MORE_PIVOTS = 8  # times as many in each further round
+MORE_PIVOTS = 64  # times as many in each further round
 #: How far below the threshold the signatures' agreement may lie before a pair is
 #: ruled out unread: four standard errors of the estimate.
 MARGIN = 0.15
