@@ -1,7 +1,8 @@
 """Pick one row per key by an ordering, without a window sort.
 
 ``max(struct(order..., values...))`` is an ordinary aggregate: Spark computes
-it partially on the map side before the shuffle, so a key that holds a third
+it partially on the map side before the shuffle (after sorting each input
+partition by key), so a key that holds a third
 of all rows is reduced to one row per input partition before it is
 exchanged. A ``row_number()`` window would instead ship and sort every row of
 the hot key in a single task.
@@ -33,9 +34,3 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     agg = F.max(packed) if largest else F.min(packed)
     return (df.groupBy(*keys).agg(agg.alias("_pick"))
               .select(*keys, *[F.col(f"_pick.{v}").alias(v) for v in values]))
-
-
-def nulls_last_desc(c: Column) -> list[Column]:
-    """Order fields that, under ``largest=False``, rank larger values first
-    and NULL last: a NULL flag, then the negated value."""
-    return [c.isNull().cast("int"), -c]

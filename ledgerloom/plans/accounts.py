@@ -212,6 +212,37 @@ WHERE person_id IS NULL OR person_id NOT IN (SELECT person_id FROM doomed)
 """
 
 
+def client_delete_by_id(spark: SparkSession, tables_dir: str, person_id: int | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Delete one client with all their accounts and those accounts' payments.
+
+    By default the first client that owns an account. An id that is no
+    client's deletes nothing.
+    """
+    t = Tables(spark, tables_dir)
+    if person_id is None:
+        owners = t.accounts.select("person_id").where(F.col("person_id").isNotNull()).distinct()
+        person_id = (clients(t).join(owners, "person_id", "left_semi")
+                     .agg(F.min("person_id")).first()[0])
+    doomed = clients(t).where(F.col("person_id") == F.lit(person_id)).select("person_id")
+    accounts = referenced(t.accounts, ["person_id"], doomed, ["person_id"]).select("account_id")
+    written = TableSink(spark, "client_delete_by_id", output_dir).write_all({
+        "persons": survivors(t.persons, ["person_id"], doomed, ["person_id"]),
+        "accounts": survivors(t.accounts, ["person_id"], doomed, ["person_id"]),
+        "payments": survivors(distinct_payments(t), ["account_id"], accounts, ["account_id"])})
+    return written["payments"].select("payment_id", "account_id")
+
+
+CLIENT_DELETE_BY_ID_SQL = """
+WITH doomed AS (
+  SELECT min(p.person_id) AS person_id FROM persons p JOIN accounts a USING (person_id)
+  WHERE p.kind = 'client')
+SELECT DISTINCT payment_id, account_id FROM payments
+WHERE account_id IS NULL OR account_id NOT IN (
+  SELECT account_id FROM accounts WHERE person_id = (SELECT person_id FROM doomed))
+"""
+
+
 def sampled_client_load(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 7,
                         output_dir: str | None = None) -> DataFrame:
     """Load ``n`` pseudo-randomly chosen clients (seeded MD5 order) with
@@ -252,10 +283,11 @@ def order_payment_load(spark: SparkSession, tables_dir: str, account_id: int = 1
               .join(F.broadcast(chosen.select("order_id")), "order_id", "left_semi")
               .dropDuplicates(["order_id", "line_no"])
               .groupBy("order_id").agg(F.sum("line_total").alias("_total")))
+    order_text = F.col("order_id").cast("string")  # longer ids stay whole
     rows = chosen.join(totals, "order_id", "left").select(
         F.lit(account_id).cast("bigint").alias("account_id"), "order_id",
         F.to_date("ordered_at").alias("day"), F.col("ship_name").alias("payee"),
-        F.lpad(F.col("order_id").cast("string"), 16, "0").alias("payee_account"),
+        F.lpad(order_text, F.greatest(F.lit(16), F.length(order_text)), "0").alias("payee_account"),
         F.col("ship_city").alias("payee_city"), F.col("ship_address").alias("payee_address"),
         F.concat(F.lit("Order "), F.col("number")).alias("purpose"),
         to_scale0("_total").alias("amount"))

@@ -50,17 +50,18 @@ def current_stock(t: Tables, as_of: dt.datetime | None = None) -> DataFrame:
     """Current count per (warehouse, product) with known parents.
 
     The latest ``counted_at`` wins; on a tie the larger quantity, NULL lowest.
-    Unknown warehouses or products are dropped before the aggregation; the
-    warehouse list is fixed at 60 rows, so it is broadcast.
+    Counts are reduced to one row per pair before the parents are checked, so
+    a product with very many counts never meets a join whole. The warehouse
+    list is fixed at 60 rows, so it is broadcast.
     """
     counts = t.stock_levels
     if as_of is not None:
         counts = counts.where(F.col("counted_at") <= ntz_literal(as_of))
-    known = (counts
-             .join(F.broadcast(t.warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
-             .join(t.products.select("product_id"), "product_id", "left_semi"))
-    return pick_per_key(known, ["warehouse_id", "product_id"], ["counted_at", "quantity"],
-                        ["quantity", "counted_at"])
+    latest = pick_per_key(counts, ["warehouse_id", "product_id"], ["counted_at", "quantity"],
+                          ["quantity", "counted_at"])
+    return (latest
+            .join(F.broadcast(t.warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
+            .join(t.products.select("product_id"), "product_id", "left_semi"))
 
 
 def stock_detail_rows(t: Tables) -> DataFrame:
@@ -180,24 +181,20 @@ def first_accounts(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- trips
 
-def valid_bookings(t: Tables, dedupe: bool = True) -> DataFrame:
+def valid_bookings(t: Tables) -> DataFrame:
     """Bookings of existing persons and trips, one per (person, trip): the
     earliest booked_at, then more adults, then more children (NULL lowest)."""
-    b = (t.bookings
-         .join(t.persons.select("person_id"), "person_id", "left_semi")
-         .join(t.trips.select("trip_id"), "trip_id", "left_semi"))
-    if not dedupe:
-        return b
     order = [F.col("booked_at"), -F.col("adults"),
              F.col("children").isNull().cast("int"), -F.col("children")]
-    return pick_per_key(b, ["person_id", "trip_id"], order,
-                        ["booked_at", "adults", "children"], largest=False)
+    firsts = pick_per_key(t.bookings, ["person_id", "trip_id"], order,
+                          ["booked_at", "adults", "children"], largest=False)
+    return (firsts.join(t.persons.select("person_id"), "person_id", "left_semi")
+                  .join(t.trips.select("trip_id"), "trip_id", "left_semi"))
 
 
 def valid_price_requests(t: Tables) -> DataFrame:
-    return (t.price_updates
-            .where(F.col("new_price").isNotNull() & (F.col("new_price") > 0))
-            .join(t.trips.select("trip_id"), "trip_id", "left_semi"))
+    """Requests with a usable price; callers join them to the trips, which drops unknown ones."""
+    return t.price_updates.where(F.col("new_price").isNotNull() & (F.col("new_price") > 0))
 
 
 # ------------------------------------------------ equivalent SQL fragments

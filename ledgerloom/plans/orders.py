@@ -34,7 +34,7 @@ def order_year_load(spark: SparkSession, tables_dir: str, year: int = 2016,
         "order_id", "line_no", "product_id", "quantity",
         to_scale0("unit_price").alias("unit_price"), to_scale0("discount").alias("discount"),
         to_scale0("line_total").alias("line_total"))
-    sold = (t.products.join(kept.select("product_id"), "product_id", "left_semi")
+    sold = (t.products.join(kept.select("product_id").distinct(), "product_id", "left_semi")
             .select("product_id", "code", "name", "category", to_scale0("list_price").alias("price")))
     written = sink.write_all({"orders": orders, "line_rejects": rejects, "lines": kept,
                               "products": sold})
@@ -284,3 +284,29 @@ SELECT order_id, number_key, number, clash_size FROM (
          count(*) OVER (PARTITION BY lower(rtrim(number))) AS clash_size
   FROM order_headers) WHERE clash_size > 1
 """
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each
+    later month, and their share of the cohort."""
+    month = F.trunc(F.to_date("ordered_at"), "month")
+    active = Tables(spark, tables_dir).order_headers.select("customer_id", month.alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = (active.join(first, "customer_id").groupBy("cohort", since.alias("months_since"))
+                    .agg(F.count(F.lit(1)).alias("customers")))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        "cohort", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month FROM order_headers),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort, date_diff('month', cohort, month) AS months_since, count(*) AS customers,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM active JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY 1, 2
+"""

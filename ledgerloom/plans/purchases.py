@@ -7,7 +7,9 @@ the crates are the summed line quantity and the quantity is 8 per crate.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,17 +35,29 @@ def new_purchases(t: Tables, loaded: DataFrame | None = None) -> DataFrame:
     return append_new(loaded, purchases(t), PURCHASE_KEY)
 
 
+def _append_purchases(new: DataFrame, job: str, output_dir: str | None,
+                      limit: int | None = None) -> DataFrame:
+    """Append those of ``new`` that the stored target does not hold; return them.
+
+    The target is the folder ``purchases`` in ``output_dir``: every run given
+    the same folder reads what is there and adds to it.
+    """
+    spark = new.sparkSession
+    sink = TableSink(spark, job, output_dir)
+    target = os.path.join(output_dir or sink.root, "purchases")
+    try:
+        new = append_new(spark.read.parquet(target), new, PURCHASE_KEY)
+    except AnalysisException:  # nothing loaded yet
+        pass
+    batch = sink.write("purchases_appended", new if limit is None else new.limit(limit))
+    batch.write.mode("append").parquet(target)
+    return batch
+
+
 def purchase_incremental_load(spark: SparkSession, tables_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Append purchases whose (buyer, product, day) key is not yet loaded."""
-    t = Tables(spark, tables_dir)
-    sink = TableSink(spark, "purchase_incremental_load", output_dir)
-    loaded = purchases(t, end=LOADED_BEFORE - dt.timedelta(days=1))
-    # the target is deterministic, so both writes can start at once; the new
-    # keys are still found by an anti join against that target
-    written = sink.write_all({"purchases_loaded": loaded,
-                              "purchases_appended": new_purchases(t, loaded)})
-    return written["purchases_appended"]
+    return _append_purchases(new_purchases(Tables(spark, tables_dir)), "purchase_incremental_load", output_dir)
 
 
 PURCHASE_INCREMENTAL_LOAD_SQL = "WITH " + PURCHASE_LINES_CTE + """
@@ -55,9 +69,8 @@ def purchase_batch_limited(spark: SparkSession, tables_dir: str, limit: int = 10
                            output_dir: str | None = None) -> DataFrame:
     """Append at most ``limit`` not-yet-loaded purchase keys as one bounded
     batch; which keys is left to the engine."""
-    t = Tables(spark, tables_dir)
-    batch = new_purchases(t).limit(limit)
-    return TableSink(spark, "purchase_batch_limited", output_dir).write("purchases_appended", batch)
+    return _append_purchases(new_purchases(Tables(spark, tables_dir)), "purchase_batch_limited",
+                             output_dir, limit)
 
 
 def repeated_purchase_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import (
     currency_text, date_text, full_name, is_female_title, like_ci, sex_code)
+from ledgerloom.operators.changes import referenced, survivors
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans.common import (
     NOW, SALES_END, SALES_START, SENIOR_SALES_CTE, in_day_range,
@@ -72,7 +73,7 @@ def period_sales_load(spark: SparkSession, tables_dir: str, start: dt.date = SAL
     sink = TableSink(spark, "period_sales_load", output_dir)
     orders = t.order_headers.where(in_day_range("ordered_at", start, end)).select("order_id")
     ordered = (t.order_lines.select("order_id", "product_id")
-               .join(orders, "order_id", "left_semi").select("product_id"))
+               .join(orders, "order_id", "left_semi").select("product_id").distinct())
     articles = (t.products.join(ordered, "product_id", "left_semi")
                 .select("product_id", "name", F.round("list_price", 0).cast("decimal(18,0)").alias("price"),
                         "on_hand"))
@@ -278,3 +279,29 @@ SELECT person_id, first_name, last_name, address, address IS NULL AS address_mis
 FROM persons
 WHERE kind = 'employee' AND (address IS NULL OR length(rtrim(address)) <= 100)
 """
+
+
+def staff_delete_by_address(spark: SparkSession, tables_dir: str, address: str = "USA",
+                            output_dir: str | None = None) -> DataFrame:
+    """Delete the staff whose joined address contains a text, with the orders
+    they sold and those orders' lines. Staff without an address stay."""
+    t = Tables(spark, tables_dir)
+    doomed = (staff(t).where(F.contains(F.lower(joined_address()), F.lower(F.lit(address))))
+              .select("person_id"))
+    orders = referenced(t.order_headers, ["employee_id"], doomed, ["person_id"]).select("order_id")
+    lines = t.order_lines.dropDuplicates(["order_id", "line_no"])
+    written = TableSink(spark, "staff_delete_by_address", output_dir).write_all({
+        "persons": survivors(t.persons, ["person_id"], doomed, ["person_id"]),
+        "orders": survivors(t.order_headers, ["employee_id"], doomed, ["person_id"]),
+        "lines": survivors(lines, ["order_id"], orders, ["order_id"])})
+    return written["lines"].select("order_id", "line_no", "product_id", "quantity")
+
+
+STAFF_DELETE_BY_ADDRESS_SQL = """
+WITH doomed AS (
+  SELECT person_id FROM persons WHERE kind = 'employee'
+    AND contains(lower(country || ', ' || city || ', ' || address), 'usa')),
+sold AS (SELECT order_id FROM order_headers WHERE employee_id IN (SELECT person_id FROM doomed))
+SELECT DISTINCT order_id, line_no, product_id, quantity FROM order_lines
+WHERE order_id NOT IN (SELECT order_id FROM sold)
+"""

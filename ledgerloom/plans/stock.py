@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerloom.functions import hash_rank, like_ci, ntz_literal, text_key
-from ledgerloom.operators.changes import update_where
+from ledgerloom.operators.changes import delete_where, survivors, update_where
 from ledgerloom.operators.snapshot import diff_states
 from ledgerloom.plans.common import (
     CURRENT_STOCK_CTE, DISTINCT_LINES_CTE, NOW, STOCK_DETAIL_CTE,
@@ -352,3 +352,29 @@ SELECT warehouse_id, product_id, quantity, counted_at,
 FROM current_stock
 WHERE datediff('day', CAST(counted_at AS DATE), DATE '2018-07-05') > 365
 """
+
+
+def product_delete_by_code(spark: SparkSession, tables_dir: str, code: str | None = None,
+                           output_dir: str | None = None) -> DataFrame:
+    """Delete the products with a given code together with their stock everywhere.
+
+    Case and trailing spaces of codes do not matter. By default the code of the
+    product with the smallest id.
+    """
+    t = Tables(spark, tables_dir)
+    if code is None:
+        first = t.products.orderBy("product_id").select("code").first()
+        code = first["code"] if first else ""
+    hit = text_key("code") == text_key(F.lit(code))
+    doomed = t.products.where(hit).select("product_id")
+    written = TableSink(spark, "product_delete_by_code", output_dir).write_all({
+        "products": delete_where(t.products, hit),
+        "stock": survivors(current_stock(t), ["product_id"], doomed, ["product_id"])})
+    return written["stock"].select("warehouse_id", "product_id", "quantity")
+
+
+PRODUCT_DELETE_BY_CODE_SQL = "WITH " + CURRENT_STOCK_CTE + """
+SELECT warehouse_id, product_id, quantity FROM current_stock
+WHERE product_id NOT IN (SELECT product_id FROM products WHERE lower(rtrim(code)) = (
+  SELECT lower(rtrim(code)) FROM products ORDER BY product_id LIMIT 1))
+"""

@@ -224,7 +224,7 @@ def unbooked_trip_prune(spark: SparkSession, tables_dir: str,
                         output_dir: str | None = None) -> DataFrame:
     """Delete trips that have no booking row at all."""
     t = Tables(spark, tables_dir)
-    kept = t.trips.join(t.bookings.select("trip_id"), "trip_id", "left_semi")
+    kept = t.trips.join(t.bookings.select("trip_id").distinct(), "trip_id", "left_semi")
     written = TableSink(spark, "unbooked_trip_prune", output_dir).write("trips", kept)
     return written.select("trip_id", "code")
 

@@ -54,7 +54,7 @@ def payment_daily_stream_totals(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True,
-                                compact_after: int | None = None) -> DataFrame:
+                                compact_after: int | None = 20) -> DataFrame:
     """Per-account daily payment counts and totals, by the day of payment.
 
     Late payments update their own day whatever their delay, so the totals
@@ -133,14 +133,17 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
 
     stream = stream_table(spark, tables_dir, "transfers", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(handle), run.checkpoint(), available_now)
-    return spark.read.parquet(ledger_path).select(*TRANSFER_COLUMNS)
+    ledger = written(ledger_path)
+    if ledger is None:  # no transfer has two known parties yet
+        return spark.createDataFrame([], stream.select(*TRANSFER_COLUMNS).schema)
+    return ledger.select(*TRANSFER_COLUMNS)
 
 
 def trip_booking_totals_stream(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None,
                                max_files_per_trigger: int | None = None,
                                available_now: bool = True,
-                               compact_after: int | None = None) -> DataFrame:
+                               compact_after: int | None = 20) -> DataFrame:
     """Running booking totals per trip: rows, adults, children and the
     latest booking time; every booking event counts."""
     run = StreamRun(spark, "trip_booking_totals_stream", output_dir)
@@ -161,7 +164,7 @@ def stock_count_stream(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True,
-                       compact_after: int | None = None) -> DataFrame:
+                       compact_after: int | None = 20) -> DataFrame:
     """Keep current stock up to date from stock counts arriving in any order.
 
     The state per (warehouse, product) is the largest (counted_at, quantity)

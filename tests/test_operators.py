@@ -113,6 +113,14 @@ def test_connected_components_match_union_find(spark):
     assert got == _brute_components(edges)
 
 
+def test_components_of_a_long_shuffled_chain(spark):
+    ids = list(range(1500))
+    random.Random(5).shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = connected_components(df).collect()
+    assert len(got) == 1500 and {r["component"] for r in got} == {0}
+
+
 def test_diff_round_trip(spark):
     base = spark.createDataFrame([(1, 10), (2, None), (3, 30), (4, 40)], "k int, v int")
     cur = spark.createDataFrame([(1, 10), (2, None), (3, 31), (5, 50)], "k int, v int")

@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledgerloom.plans import accounts, orders, purchases, quality, transfers, trips
+from ledgerloom.sources import Tables
 from ledgerloom.sources.tables import RAW_SCHEMAS
 
 T0 = dt.datetime(2016, 5, 1, 10, 0)
@@ -111,34 +112,54 @@ def trips_dir(spark):
                     adults=adults, children=children)
     return write_tables(spark, {
         "persons": [person(i, f"P{i}", "Test") for i in range(1, 8)],
-        "trips": [trip(3, "340"), trip(4, "750"), trip(5, "1100"), trip(6, "99.99")],
-        "bookings": [booking(1, 3, 10, 20), booking(2, 3, 10, 20), booking(3, 3, 7, 15),
-                     booking(1, 4, 40, 20), booking(2, 4, 30, 15), booking(3, 4, 28, 20),
-                     booking(4, 4, 20, 10),
-                     booking(4, 4, 99, 99, minutes=5),   # later repeat of a pair: ignored
-                     booking(1, 5, 11, 30), booking(2, 5, 11, 30), booking(3, 5, 11, 35),
-                     booking(9, 5, 1, 1)],                # unknown person: ignored
+        "trips": [trip(1, "210.50"), trip(2, "64"), trip(8, "1999.99")],
+        "bookings": [booking(1, 1, 2, 1), booking(2, 1, 1, 0), booking(3, 1, 3, 2), booking(4, 1, 2, None),
+                     booking(5, 1, 1, 4),
+                     booking(5, 1, 50, 50, minutes=9),    # later repeat of a pair: ignored
+                     booking(1, 2, 2, 2), booking(6, 2, 4, 0), booking(7, 2, 1, 1),
+                     booking(44, 2, 8, 8)],               # unknown person: ignored
     })
 
 
 def test_busy_trip_discount(spark, trips_dir):
     rows = {r["trip_id"]: (r["old_price"], r["new_price"], r["touched"])
             for r in trips.busy_trip_discount(spark, trips_dir).collect()}
-    assert rows[4] == (D("750.00"), D("675.00"), True)
-    assert rows[3] == (D("340.00"), D("340.00"), False)
-    assert rows[6] == (D("99.99"), D("99.99"), False)
+    assert rows == {1: (D("210.50"), D("189.45"), True), 2: (D("64.00"), D("64.00"), False),
+                    8: (D("1999.99"), D("1999.99"), False)}
 
 
 def test_trip_summary_and_revenue(spark, trips_dir):
     summary = {r["trip_id"]: r for r in trips.trip_summary(spark, trips_dir).collect()}
-    assert (summary[4]["booking_count"], summary[4]["adults"], summary[4]["children"],
-            summary[4]["travellers"]) == (4, 118, 65, 183)
-    assert summary[6]["booking_count"] == 0 and summary[6]["adults"] is None
-    assert summary[4]["departs"] == "01.06.2017"
-    revenue = {r["name"]: r for r in trips.trip_revenue(spark, trips_dir, "t%4").collect()}
-    assert revenue["Trip 4"]["adult_revenue"] == D("88500.00")
-    assert revenue["Trip 4"]["child_revenue"] == D("24375.00")
-    assert revenue["Trip 4"]["total_revenue"] == D("112875.00")
+    assert (summary[1]["booking_count"], summary[1]["adults"], summary[1]["children"],
+            summary[1]["travellers"]) == (5, 9, 7, 14)  # a booking without a number of children adds no travellers
+    assert summary[8]["booking_count"] == 0 and summary[8]["adults"] is None
+    assert summary[1]["departs"] == "01.06.2017"
+    revenue = {r["name"]: r for r in trips.trip_revenue(spark, trips_dir, "t%2").collect()}
+    assert revenue["Trip 2"]["adult_revenue"] == D("448.00")
+    assert revenue["Trip 2"]["child_revenue"] == D("96.00")
+    assert revenue["Trip 2"]["total_revenue"] == D("544.00")
+
+
+def test_repeated_loads_append_only_what_is_new(spark, sf_dir, tmp_path):
+    folder = str(tmp_path)
+    first = purchases.purchase_batch_limited(spark, sf_dir, 5, folder).collect()
+    second = purchases.purchase_batch_limited(spark, sf_dir, 5, folder).collect()
+    assert len(first) == len(second) == 5
+    keys = {(r["buyer_id"], r["product_id"], r["day"]) for r in first + second}
+    assert len(keys) == 10
+    rest = purchases.purchase_incremental_load(spark, sf_dir, folder).count()
+    assert rest == purchases.new_purchases(Tables(spark, sf_dir)).count() - 10 > 0
+    assert purchases.purchase_incremental_load(spark, sf_dir, folder).count() == 0
+
+
+def test_long_order_ids_keep_their_digits(spark):
+    ids = [1234567890123456780, 1234567890123456781]
+    folder = write_tables(spark, {
+        "order_headers": [dict(order_id=i, number=f"SO-{i}", customer_id=1, ordered_at=T0, source="shop",
+                               ship_name="Ida Bek", ship_city="C") for i in ids],
+        "order_lines": [dict(order_id=i, line_no=1, product_id=1, line_total=D("3")) for i in ids]})
+    rows = accounts.order_payment_load(spark, folder).collect()
+    assert {r["payee_account"] for r in rows} == {str(i) for i in ids}
 
 
 def test_client_name_split(spark):
