@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
@@ -25,7 +26,9 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                     r"|\s+(?!\S)|\s+")
 #: Separators that libraries class differently, and letters with special lower case.
-UNSURE = regex.compile("[\x1c-\x1f\x85İΣ]")
+UNSURE = re.compile("[\x1c-\x1f\x85İΣ]")
+#: These, and characters on whose class Python's own patterns may differ.
+RARE = re.compile("[\x1c-\x1f\x85²³¹¼-¾İΣ\u0600-\U0010ffff]")
 MAX_PIECES = 1_000_000  # remembered per worker; beyond, it starts anew
 ROWS_AT_ONCE = 256
 
@@ -53,6 +56,15 @@ class _Pieces(dict):
         return ids
 
 
+def _own_pattern(pattern: str) -> str:
+    """The pattern in the terms of Python's own, faster engine; right for texts
+    without ``RARE`` characters."""
+    for theirs, ours in ((r"[^\s\p{L}\p{N}]", r"(?:[^\s\w]|_)"), (r"[\p{L}]", r"[^\W\d_]"), (r"[\p{N}]", r"\d"),
+                         (r"\p{L}", r"[^\W\d_]"), (r"\p{N}", r"\d")):
+        pattern = pattern.replace(theirs, ours)
+    return pattern
+
+
 class TextEncoder:
     """Encodes whole texts with a tokenizer file, without special tokens.
 
@@ -67,15 +79,19 @@ class TextEncoder:
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
         pattern = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), BYTE_LEVEL_SPLIT)
         self.split = regex.compile(pattern).findall
+        own = _own_pattern(pattern)
+        self.split_plain = self.split if r"\p" in own else re.compile(own).findall
         self.lowers = spec.get("normalizer") is not None
         self.pieces = _Pieces(self.tokenizer.model)
 
     def encode(self, text: str) -> bytes:
-        if UNSURE.search(text):
+        rare = RARE.search(text)
+        if rare and UNSURE.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self.lowers:
             text = unicodedata.normalize("NFC", text).lower()
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        split = self.split if rare else self.split_plain
+        return b"".join(map(self.pieces.__getitem__, split(text)))
 
 
 @lru_cache(maxsize=2)
