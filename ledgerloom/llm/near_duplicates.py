@@ -12,21 +12,23 @@ is 0.8 or more.
    sample, so every shingle is looked at once; empty bins borrow from others.
 3. Signatures are cut into bands. Texts that share a band meet the most central
    text of that bucket, not each other: a bucket of n texts gives n pairs. Those
-   unlike it stay behind and meet ever more texts in each later round, until none
-   is left, so no bucket is cut short.
+   unlike it stay behind and meet ever more texts in each later round, until all
+   that is left of the bucket is of one class, so no bucket is cut short.
 4. Pairs whose signatures agree well enough are verified on the whole texts.
-   Verified pairs form the classes.
+   Verified pairs form the classes. Two bits per place of the signature go along
+   for that, four numbers a text, so rows stay narrow when they are exchanged.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +41,12 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 RARITY_BUCKETS = 1 << 16
+SHORT = 4000  # characters of texts whose shingles are kept for the next comparisons
 MORE_PIVOTS = 64  # times as many in each further round
 #: How far below the threshold the signatures' agreement may lie before a pair is
 #: ruled out unread: four standard errors of the estimate.
-MARGIN = 0.15
+MARGIN = 0.17
+SKETCH = ["s0", "s1", "s2", "s3"]  # two bits per place, 32 places in each number
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -84,22 +88,27 @@ def weigh(found: tuple[np.ndarray, np.ndarray], rarity: np.ndarray) -> np.ndarra
     return found[1] * rarity[found[0] & np.uint64(RARITY_BUCKETS - 1)]
 
 
+_recent_shingles = lru_cache(maxsize=4096)(shingles)  # a pivot meets many texts in a row
+
+
 def similarity(a: str, b: str, rarity: np.ndarray) -> float:
     """Weighted Jaccard similarity of two texts; 0 if either has no words."""
-    x, y = shingles(a), shingles(b)
+    x, y = (_recent_shingles(t) if len(t) < SHORT else shingles(t) for t in (a, b))
     u, v = weigh(x, rarity), weigh(y, rarity)
-    _, i, j = np.intersect1d(x[0], y[0], assume_unique=True, return_indices=True)
-    common = np.minimum(u[i], v[j]).sum()
+    if not len(u) or not len(v):
+        return 0.0
+    at = np.minimum(np.searchsorted(y[0], x[0]), len(v) - 1)
+    common = np.minimum(u, v[at])[y[0][at] == x[0]].sum()
     total = u.sum() + v.sum() - common
     return float(common / total) if total else 0.0
 
 
-def signatures(texts: list[str | None], rarity: np.ndarray) -> list[tuple[list[int], bytes]]:
-    """One hash per band of every text's signature, and 16 bits of each place;
-    nothing for a text without words."""
+def signatures(texts: list[str | None], rarity: np.ndarray) -> list[tuple[list[int], list[int]]]:
+    """One hash per band of every text's signature, and its sketch; nothing for
+    a text without words."""
     found = [shingles(t) for t in texts]
     full = [i for i, f in enumerate(found) if len(f[0])]
-    keys: list[tuple[list[int], bytes]] = [([], b"") for _ in texts]
+    keys: list[tuple[list[int], list[int]]] = [([], []) for _ in texts]
     if not full:
         return keys
     s = np.concatenate([found[i][0] for i in full])
@@ -132,8 +141,12 @@ def signatures(texts: list[str | None], rarity: np.ndarray) -> list[tuple[list[i
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
     for k in range(ROWS):
         bands = _mix(bands * _ODD[3] + rows[:, :, k])
-    for i, row, places in zip(full, bands.view(np.int64).tolist(), lent.astype(np.uint16)):
-        keys[i] = (row, places.tobytes())
+    bits = np.zeros((len(full), 32 * len(SKETCH)), dtype=np.uint64)
+    bits[:, :PLACES] = lent & np.uint64(3)
+    shifts = np.arange(0, 64, 2, dtype=np.uint64)
+    sketches = np.bitwise_or.reduce(bits.reshape(len(full), len(SKETCH), 32) << shifts, axis=2)
+    for i, row, sketch in zip(full, bands.view(np.int64).tolist(), sketches.view(np.int64).tolist()):
+        keys[i] = (row, sketch)
     return keys
 
 
@@ -159,11 +172,15 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
     return 1 + np.log(n / (counts[:-1] + 1)) / np.log(n)
 
 
-@F.pandas_udf(T.DoubleType())
-def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Share of places in which two signatures agree: an estimate of the similarity."""
-    a, b = (np.frombuffer(b"".join(s), dtype=np.uint16).reshape(-1, PLACES) for s in (left, right))
-    return pd.Series((a == b).mean(axis=1))
+def _agreement() -> Column:
+    """Estimated similarity of the texts sketched in ``SKETCH`` and in ``theirs``."""
+    differ = F.lit(0)
+    for name in SKETCH:
+        x = F.col(name).bitwiseXOR(F.col(f"theirs.{name}"))
+        either = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
+        differ = differ + F.bit_count(either)
+    # places that differ in truth look alike in one of four cases
+    return 1 - differ / PLACES / 0.75
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
@@ -194,11 +211,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, key: str = "
     body = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
     rarity = shingle_rarity(body, "text")
 
-    @F.pandas_udf(struct_type(bands="longs", places="binary"))
+    @F.pandas_udf(struct_type(bands="longs", sketch="longs"))
     def sign(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([k for i in range(0, len(texts), 128)
                              for k in signatures(texts.iloc[i:i + 128].tolist(), rarity)],
-                            columns=["bands", "places"])
+                            columns=["bands", "sketch"])
 
     signed = body.select("id", F.unhex(F.md5("text")).alias("digest"), sign("text").alias("s"))
     signed = signed.select("id", "digest", "s.*").checkpoint()
@@ -207,34 +224,40 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, key: str = "
     members = first.join(equal, "digest").select("id", "rep").checkpoint()
     # only one text per class is looked at further
     single = signed.join(equal, (F.col("id") == F.col("rep")) & (signed["digest"] == equal["digest"]), "left_semi")
-    rows = single.dropDuplicates(["id"]).select("id", "places", F.explode("bands").alias("bucket"))
+    single = single.where(F.size("bands") > 0).dropDuplicates(["id", "digest"]).checkpoint()
+    rows = single.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = rows.join(shared, "bucket").checkpoint()
     weight = rows.groupBy("id").agg(F.sum("n").alias("degree"))
-    left = rows.drop("n").join(weight, "id").checkpoint()
-    links, pivots = [], 1
+    sketches = single.select("id", *[F.col("sketch")[i].alias(name) for i, name in enumerate(SKETCH)])
+    left = rows.drop("n").join(weight.join(sketches, "id"), "id").checkpoint()
+    left = left.withColumn("class", F.col("id"))
+    edges, classes, pivots = None, None, 1
     while not left.isEmpty():
         # the most central text of each part of a bucket is its pivot
         part = F.pmod(F.xxhash64("id"), F.lit(pivots))
         chosen = (left.groupBy("bucket", part.alias("part"))
-                      .agg(F.min(F.struct(-F.col("degree"), F.col("id"), F.col("places"))).alias("m"))
-                      .select("bucket", F.col("m.id").alias("pivot"), F.col("m.places").alias("theirs")))
-        pairs = (left.join(chosen, "bucket").where("id != pivot")
-                     .where(_agreement("places", "theirs") >= threshold - MARGIN)
-                     .select("bucket", "id", "pivot").checkpoint())
-        found = _verified(pairs.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(),
-                          body, rarity, threshold).checkpoint()
-        links.append(found)
-        done = pairs.join(found, (F.col("id") == F.col("a")) & (F.col("pivot") == F.col("b")), "left_semi")
-        done = done.select("bucket", "id").unionByName(chosen.select("bucket", F.col("pivot").alias("id")))
-        left = left.join(done.distinct(), ["bucket", "id"], "left_anti").checkpoint()
+                      .agg(F.min(F.struct(-F.col("degree"), "id", "class", *SKETCH)).alias("theirs"))
+                      .select("bucket", F.col("theirs.id").alias("pivot"), "theirs"))
+        # texts known to be of one class need no further link
+        pairs = (left.join(chosen, "bucket").where(F.col("class") != F.col("theirs.class"))
+                     .where(_agreement() >= threshold - MARGIN)
+                     .select("bucket", F.col("id").alias("a"), F.col("pivot").alias("b")).checkpoint())
+        found = _verified(pairs.select("a", "b").distinct(), body, rarity, threshold).checkpoint()
+        done = (pairs.join(found, ["a", "b"], "left_semi").select("bucket", F.col("a").alias("id"))
+                     .unionByName(chosen.select("bucket", F.col("pivot").alias("id"))))
+        left = left.join(done.distinct(), ["bucket", "id"], "left_anti")
+        if not found.isEmpty():
+            edges = found if edges is None else edges.unionByName(found)
+            classes = connected_components(edges, "a", "b")
+            left = (left.drop("class").join(classes, left["id"] == classes["node"], "left")
+                        .withColumn("class", F.coalesce("component", "id")).drop("node", "component"))
+        left = left.checkpoint()
+        mixed = left.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
+        left = left.join(mixed, "bucket", "left_semi").checkpoint()
         pivots *= MORE_PIVOTS
-    if not links:
+    if classes is None:
         return members.select(F.col("id").alias(key), F.col("rep").alias("class_id"))
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.unionByName(more)
-    classes = connected_components(edges, "a", "b")
     return (members.join(classes, members["rep"] == classes["node"], "left")
                    .select(F.col("id").alias(key), F.coalesce("component", "rep").alias("class_id")))
 
