@@ -1,5 +1,11 @@
 """Streaming ingest and running totals over arriving payments, transfers,
-bookings and stock counts."""
+bookings and stock counts.
+
+By default a job processes everything that has arrived, stops and returns the
+resulting table. With ``available_now=False`` it keeps running and returns the
+``StreamingQuery`` to watch and stop; a later default run on the same
+``output_dir`` picks up from there and returns the table.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.plans.common import TRANSFER_COLUMNS
@@ -24,7 +31,7 @@ def payment_stream_ingest(spark: SparkSession, tables_dir: str,
                           output_dir: str | None = None,
                           redelivery_bound: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True) -> DataFrame | StreamingQuery:
     """Ingest arriving payments into a payment table, one row per payment_id.
 
     Redeliveries are exact copies, so the first copy seen is kept; the ids
@@ -45,16 +52,18 @@ def payment_stream_ingest(spark: SparkSession, tables_dir: str,
                    .withWatermark("_arrival", redelivery_bound)
                    .dropDuplicatesWithinWatermark(["payment_id"]))
     deduped = deduped.select(*PAYMENT_COLUMNS)
-    run_available(deduped.writeStream.format("parquet").outputMode("append")
-                  .option("path", run.table("payments")), run.checkpoint(), available_now)
-    return spark.read.parquet(run.table("payments"))
+    query = run_available(deduped.writeStream.format("parquet").outputMode("append")
+                          .option("path", run.table("payments")), run.checkpoint(), available_now)
+    if not available_now:
+        return query
+    return spark.read.schema(deduped.schema).parquet(run.table("payments"))
 
 
 def payment_daily_stream_totals(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True,
-                                compact_after: int | None = 20) -> DataFrame:
+                                compact_after: int | None = 20) -> DataFrame | StreamingQuery:
     """Per-account daily payment counts and totals, by the day of payment.
 
     Late payments update their own day whatever their delay, so the totals
@@ -69,8 +78,10 @@ def payment_daily_stream_totals(spark: SparkSession, tables_dir: str,
               .agg(F.count(F.lit(1)).alias("payment_count"),
                    F.sum("amount").cast("decimal(38,2)").alias("amount_total")))
     log = UpsertLog(run.table("daily_totals"), ["account_id", "day"], totals.schema)
-    run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
-                  run.checkpoint(), available_now)
+    query = run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
+                          run.checkpoint(), available_now)
+    if not available_now:
+        return query
     log.compact_if_needed(spark, compact_after)
     return log.read(spark).select("account_id", "day", "payment_count", "amount_total")
 
@@ -79,7 +90,7 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
                            output_dir: str | None = None,
                            redelivery_days: int | None = 3,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> DataFrame:
+                           available_now: bool = True) -> DataFrame | StreamingQuery:
     """Ingest arriving transfers into a ledger, dropping redeliveries and
     quarantining transfers whose sender or receiver is unknown.
 
@@ -104,20 +115,20 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         firsts = pick_per_key(batch, ["transfer_id"], ["received_at", *values],
                               ["received_at", *values], largest=False)
-        firsts = firsts.withColumn("received_month", F.trunc(F.to_date("received_at"), "month")).persist()
+        flagged = (firsts.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
+                   .join(persons.select(F.col("person_id").alias("sender_id"), F.lit(True).alias("_s")),
+                         "sender_id", "left")
+                   .join(persons.select(F.col("person_id").alias("receiver_id"), F.lit(True).alias("_r")),
+                         "receiver_id", "left")
+                   .persist())  # both outputs read it
         try:
             tables = {path: written(path) for path in (ledger_path, quarantine_path)}
             since = None
             if redelivery_days is not None and any(v is not None for v in tables.values()):
-                first_day = firsts.agg(F.min(F.to_date("received_at"))).first()[0]
+                first_day = flagged.agg(F.min(F.to_date("received_at"))).first()[0]
                 if first_day is None:
                     return
                 since = (first_day - dt.timedelta(days=redelivery_days)).replace(day=1)
-            flagged = (firsts
-                       .join(persons.select(F.col("person_id").alias("sender_id"), F.lit(True).alias("_s")),
-                             "sender_id", "left")
-                       .join(persons.select(F.col("person_id").alias("receiver_id"), F.lit(True).alias("_r")),
-                             "receiver_id", "left"))
             known = F.col("_s").isNotNull() & F.col("_r").isNotNull()
             for path, rows in ((ledger_path, flagged.where(known)),
                                (quarantine_path, flagged.where(~known))):
@@ -129,10 +140,12 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
                 (rows.select(*TRANSFER_COLUMNS, "received_month").write.mode("append")
                  .partitionBy("received_month").parquet(path))
         finally:
-            firsts.unpersist()
+            flagged.unpersist()
 
     stream = stream_table(spark, tables_dir, "transfers", max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(handle), run.checkpoint(), available_now)
+    query = run_available(stream.writeStream.foreachBatch(handle), run.checkpoint(), available_now)
+    if not available_now:
+        return query
     ledger = written(ledger_path)
     if ledger is None:  # no transfer has two known parties yet
         return spark.createDataFrame([], stream.select(*TRANSFER_COLUMNS).schema)
@@ -143,7 +156,7 @@ def trip_booking_totals_stream(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None,
                                max_files_per_trigger: int | None = None,
                                available_now: bool = True,
-                               compact_after: int | None = 20) -> DataFrame:
+                               compact_after: int | None = 20) -> DataFrame | StreamingQuery:
     """Running booking totals per trip: rows, adults, children and the
     latest booking time; every booking event counts."""
     run = StreamRun(spark, "trip_booking_totals_stream", output_dir)
@@ -154,8 +167,10 @@ def trip_booking_totals_stream(spark: SparkSession, tables_dir: str,
                    F.sum("children").cast("bigint").alias("children"),
                    F.max("booked_at").alias("last_booked_at")))
     log = UpsertLog(run.table("trip_totals"), ["trip_id"], totals.schema)
-    run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
-                  run.checkpoint(), available_now)
+    query = run_available(totals.writeStream.outputMode("update").foreachBatch(log.write_batch),
+                          run.checkpoint(), available_now)
+    if not available_now:
+        return query
     log.compact_if_needed(spark, compact_after)
     return log.read(spark).select("trip_id", "booking_rows", "adults", "children", "last_booked_at")
 
@@ -164,7 +179,7 @@ def stock_count_stream(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True,
-                       compact_after: int | None = 20) -> DataFrame:
+                       compact_after: int | None = 20) -> DataFrame | StreamingQuery:
     """Keep current stock up to date from stock counts arriving in any order.
 
     The state per (warehouse, product) is the largest (counted_at, quantity)
@@ -181,8 +196,10 @@ def stock_count_stream(spark: SparkSession, tables_dir: str,
               .agg(F.max(F.struct("counted_at", "quantity")).alias("_c"))
               .select("warehouse_id", "product_id", "_c.quantity", "_c.counted_at"))
     log = UpsertLog(run.table("stock"), ["warehouse_id", "product_id"], latest.schema)
-    run_available(latest.writeStream.outputMode("update").foreachBatch(log.write_batch),
-                  run.checkpoint(), available_now)
+    query = run_available(latest.writeStream.outputMode("update").foreachBatch(log.write_batch),
+                          run.checkpoint(), available_now)
+    if not available_now:
+        return query
     log.compact_if_needed(spark, compact_after)
     return log.read(spark).select(F.col("warehouse_id").cast(T.ShortType()), "product_id",
                                   "quantity", "counted_at")
@@ -191,7 +208,7 @@ def stock_count_stream(spark: SparkSession, tables_dir: str,
 def payment_hourly_watermark_totals(spark: SparkSession, tables_dir: str,
                                     output_dir: str | None = None, lateness: str = "2 hours",
                                     max_files_per_trigger: int | None = None,
-                                    available_now: bool = True) -> DataFrame:
+                                    available_now: bool = True) -> DataFrame | StreamingQuery:
     """Hourly payment counts and totals per account by time of payment.
 
     An hour is closed and written once the largest payment time seen passes
@@ -211,6 +228,8 @@ def payment_hourly_watermark_totals(spark: SparkSession, tables_dir: str,
                       F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
                       F.col("hour.end").cast("timestamp_ntz").alias("hour_end"),
                       "payment_count", "amount_total"))
-    run_available(hourly.writeStream.format("parquet").outputMode("append")
-                  .option("path", run.table("hourly_totals")), run.checkpoint(), available_now)
-    return spark.read.parquet(run.table("hourly_totals"))
+    query = run_available(hourly.writeStream.format("parquet").outputMode("append")
+                          .option("path", run.table("hourly_totals")), run.checkpoint(), available_now)
+    if not available_now:
+        return query
+    return spark.read.schema(hourly.schema).parquet(run.table("hourly_totals"))

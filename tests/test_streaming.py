@@ -111,6 +111,42 @@ def test_hourly_totals_only_close_hours(spark, arriving):
     assert all(r["payment_count"] <= exact[(r["account_id"], r["hour_start"])] for r in rows)
 
 
+def test_hourly_totals_are_exact_for_payments_on_time(spark, arriving):
+    root, con = arriving
+    punctual = tempfile.mkdtemp(prefix="ledgerloom-punctual-")
+    for name in TABLE_NAMES:
+        if name != "payments":
+            os.symlink(os.path.join(root, f"{name}.parquet"), os.path.join(punctual, f"{name}.parquet"))
+    folder = os.path.join(punctual, "payments.parquet")
+    os.makedirs(folder)
+    size = con.execute("SELECT count(*) // 4 + 1 FROM payments").fetchall()[0][0]
+    for i in range(4):
+        con.execute(f"""COPY (SELECT * FROM payments ORDER BY paid_at, payment_id LIMIT {size} OFFSET {i * size})
+                        TO '{folder}/part-{i}.parquet' (FORMAT parquet)""")
+    df = _twice(jobs.payment_hourly_watermark_totals, spark, punctual, "payments", lateness="2 hours")
+    assert_same_rows(df, con, """
+        SELECT account_id, date_trunc('hour', paid_at) AS hour_start,
+               date_trunc('hour', paid_at) + INTERVAL 1 HOUR AS hour_end,
+               count(*) AS payment_count, sum(amount) AS amount_total
+        FROM (SELECT DISTINCT * FROM payments) GROUP BY 1, 2, 3
+        HAVING hour_end <= (SELECT max(paid_at) - INTERVAL 2 HOUR FROM payments)""")
+
+
+@pytest.mark.parametrize("job, want", [
+    (jobs.payment_stream_ingest, "SELECT DISTINCT * FROM payments"),
+    (jobs.trip_booking_totals_stream, """
+        SELECT trip_id, count(*) AS booking_rows, sum(adults) AS adults, sum(children) AS children,
+               max(booked_at) AS last_booked_at FROM bookings GROUP BY 1""")])
+def test_running_job_can_be_watched_and_stopped(spark, arriving, job, want):
+    root, con = arriving
+    out = tempfile.mkdtemp(prefix="ledgerloom-stream-out-")
+    query = job(spark, root, output_dir=out, available_now=False)
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(job(spark, root, output_dir=out), con, want)
+
+
 def test_upsert_log_compaction_keeps_the_table(spark, arriving):
     """Compacting between runs gives the same table, and reads after
     compaction only need the base and the newer log partitions."""
