@@ -46,31 +46,37 @@ def in_year(ts_col: str, year: int) -> F.Column:
 
 # ---------------------------------------------------------------- stock
 
-def current_stock(t: Tables, as_of: dt.datetime | None = None) -> DataFrame:
+def current_stock(t: Tables, as_of: dt.datetime | None = None,
+                  warehouses: DataFrame | None = None) -> DataFrame:
     """Current count per (warehouse, product) with known parents.
 
     The latest ``counted_at`` wins; on a tie the larger quantity, NULL lowest.
-    Counts are reduced to one row per pair before the parents are checked, so
-    a product with very many counts never meets a join whole. The warehouse
-    list is fixed at 60 rows, so it is broadcast.
+    Counts are reduced to one row per pair before products are checked, so a
+    product with very many counts never meets a join whole. The warehouse list
+    is fixed at 60 rows, so it is broadcast and checked while scanning;
+    ``warehouses`` limits the result to some of them.
     """
+    if warehouses is None:
+        warehouses = t.warehouses
     counts = t.stock_levels
     if as_of is not None:
         counts = counts.where(F.col("counted_at") <= ntz_literal(as_of))
+    counts = counts.join(F.broadcast(warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
     latest = pick_per_key(counts, ["warehouse_id", "product_id"], ["counted_at", "quantity"],
                           ["quantity", "counted_at"])
-    return (latest
-            .join(F.broadcast(t.warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
-            .join(t.products.select("product_id"), "product_id", "left_semi"))
+    return latest.join(t.products.select("product_id"), "product_id", "left_semi")
 
 
-def stock_detail_rows(t: Tables) -> DataFrame:
-    """Current stock beside product code, name, price and warehouse details."""
-    stock = current_stock(t)
+def stock_detail_rows(t: Tables, warehouses: DataFrame | None = None) -> DataFrame:
+    """Current stock beside product code, name, price and warehouse details,
+    of all warehouses or of the given ones."""
+    if warehouses is None:
+        warehouses = t.warehouses
+    stock = current_stock(t, warehouses=warehouses)
     products = t.products.select(
         "product_id", F.col("code").alias("product_code"),
         F.col("name").alias("product_name"), "list_price")
-    warehouses = t.warehouses.select(
+    warehouses = warehouses.select(
         "warehouse_id", F.col("code").alias("warehouse_code"),
         F.col("name").alias("warehouse_name"), "location")
     return (stock.join(products, "product_id")

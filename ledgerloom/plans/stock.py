@@ -76,12 +76,16 @@ def stock_search(spark: SparkSession, tables_dir: str, product_code: str | None
                  location: str | None = None) -> DataFrame:
     """Stock detail filtered by every parameter given (case and trailing
     spaces ignored); no parameter returns everything. Parameters left out add
-    no predicate at all, so the plan has nothing to evaluate for them."""
-    rows = stock_detail_rows(Tables(spark, tables_dir))
-    for column, value in (("product_code", product_code),
-                          ("warehouse_code", warehouse_code), ("location", location)):
+    no predicate at all, so the plan has nothing to evaluate for them. Only
+    counts of the matching warehouses are aggregated."""
+    t = Tables(spark, tables_dir)
+    warehouses = t.warehouses
+    for column, value in (("code", warehouse_code), ("location", location)):
         if value is not None:
-            rows = rows.where(text_key(column) == text_key(F.lit(value)))
+            warehouses = warehouses.where(text_key(column) == text_key(F.lit(value)))
+    rows = stock_detail_rows(t, warehouses)
+    if product_code is not None:
+        rows = rows.where(text_key("product_code") == text_key(F.lit(product_code)))
     return rows
 
 

@@ -194,6 +194,25 @@ def test_variety_patterns_from_data(spark):
     assert names == {"Early", "back\\slash"}
 
 
+@pytest.mark.parametrize("wanted", [
+    {}, {"product_code": "p00-000001 "}, {"location": True}, {"product_code": "P00-000001", "warehouse_code": "wh-003"}])
+def test_stock_search_filters_by_what_is_given(spark, sf_dir, wanted):
+    from ledgerloom.plans import stock
+    rows = stock.stock_detail(spark, sf_dir).collect()
+    if wanted.get("location"):
+        wanted = {"location": next(r["location"] for r in rows if r["location"])}
+    expected = [r for r in rows if all((r[k] or "").rstrip().lower() == v.rstrip().lower() for k, v in wanted.items())]
+    found = stock.stock_search(spark, sf_dir, **({"warehouse_code": None} | wanted)).collect()
+    assert sorted(found) == sorted(expected) and (expected or len(wanted) == 2)
+
+
+def test_transfer_search_by_surname(spark, people_dir):
+    found = transfers.transfer_search(spark, people_dir, account=None, surname="MAJ ").collect()
+    assert {(r["transfer_id"], r["sender_account"]) for r in found} == {(10, "111"), (11, "111")}
+    every = transfers.transfer_search(spark, people_dir, account=None).collect()
+    assert {r["transfer_id"] for r in every} == {10, 11, 12, 13}
+
+
 def test_fanout_rejects_clashes_and_bad_batches(spark, sf_dir):
     from ledgerloom.plans import stock
     rows = stock.product_fanout_insert(
