@@ -7,9 +7,8 @@ is 0.8 or more.
 
 1. Equal texts form a class at once; one of them stands for it from here on.
 2. Consistent weighted sampling draws a signature from every text such that two
-   texts agree in a place with the probability of their similarity. The shingles
-   are dealt into as many bins as the signature has places and each bin gives one
-   sample, so every shingle is looked at once; empty bins borrow from others.
+   texts agree in a place with the probability of their similarity. Every place
+   samples over all shingles; one that occurs n times counts as n numbered parts.
 3. Signatures are cut into bands. Texts that share a band meet the most central
    text of that bucket, not each other: a bucket of n texts gives n pairs. Those
    unlike it stay behind and meet ever more texts in each later round, until all
@@ -63,11 +62,6 @@ def _nth(n: int) -> np.uint64:
     return np.uint64(n * 0x9E3779B97F4A7C15 % 2**64)
 
 
-def _chance(x: np.ndarray, n: int) -> np.ndarray:
-    """The n-th uniform number in (0, 1) that goes with each hash."""
-    return ((_mix(x + _nth(n)) >> np.uint64(12)).astype(float) + 0.5) / 2.0**52
-
-
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the text's distinct shingles. A text of fewer than
     five words is one shingle; a text without words has none."""
@@ -111,38 +105,39 @@ def signatures(texts: list[str | None], rarity: np.ndarray) -> list[tuple[list[i
     keys: list[tuple[list[int], list[int]]] = [([], []) for _ in texts]
     if not full:
         return keys
-    s = np.concatenate([found[i][0] for i in full])
-    weight = np.concatenate([weigh(found[i], rarity) for i in full])
-    # improved consistent weighted sampling: the least ``cost`` wins, with its ``level``
-    r = -np.log(_chance(s, 1) * _chance(s, 2))
-    c = -np.log(_chance(s, 3) * _chance(s, 4))
-    shift = _chance(s, 5)
-    level = np.floor(np.log(weight) / r + shift)
-    cost = np.log(c) - r * (level - shift) - r
-    sample = _mix(s ^ _mix(level.astype(np.int64).view(np.uint64)))
-    place = (_mix(s + _ODD[1]) % np.uint64(PLACES)).astype(np.int64)
-    place += np.repeat(np.arange(len(full)), [len(found[i][0]) for i in full]) * PLACES
-    order = np.argsort(-cost, kind="stable")
+    counts = np.concatenate([found[i][1] for i in full])
+    s = np.repeat(np.concatenate([found[i][0] for i in full]), counts)
+    number = np.arange(len(s)) - np.repeat(np.cumsum(counts) - counts, counts)
+    part = _mix(s + number.astype(np.uint64) * _ODD[2])  # each occurrence of a shingle is a part of its own
+    weight = rarity[s & np.uint64(RARITY_BUCKETS - 1)]
+    owner = np.repeat(np.arange(len(full)), [found[i][1].sum() for i in full])
+    # every part comes up again and again, the heavier the sooner, each time in a
+    # place drawn anew; a place keeps the part that came first
+    first = np.full(len(full) * PLACES, np.inf)
     drawn = np.zeros(len(full) * PLACES, dtype=np.uint64)
-    filled = np.zeros(len(full) * PLACES, dtype=bool)
-    drawn[place[order]] = sample[order]  # the last written, that of least cost, stays
-    filled[place] = True
-    drawn, filled = drawn.reshape(-1, PLACES), filled.reshape(-1, PLACES)
-    lent, empty = drawn.copy(), ~filled
-    for turn in range(1, 200):
-        if not empty.any():
-            break
-        giver = (_mix(np.arange(PLACES, dtype=np.uint64) + _nth(turn + 9))
-                 % np.uint64(PLACES)).astype(np.int64) if turn < 60 else (np.arange(PLACES) + turn - 59) % PLACES
-        take = empty & filled[:, giver]
-        lent = np.where(take, _mix(drawn[:, giver] + np.arange(PLACES, dtype=np.uint64)), lent)
-        empty &= ~take
-    rows = lent.reshape(len(full), BANDS, ROWS)
+    time, turn, turns = np.zeros(len(part)), 0, 1
+    while len(part):
+        h = _mix(part[:, None] + np.array([_nth(n + 1) for n in range(turn, turn + turns)]))
+        wait = -np.log(((h >> np.uint64(12)).astype(float) + 0.5) / 2.0**52) / weight[:, None]
+        wait[:, 0] += time
+        when = np.cumsum(wait, axis=1)
+        place = ((h & np.uint64(4095)) * np.uint64(PLACES) >> np.uint64(12)).astype(np.int64)
+        place += owner[:, None] * PLACES
+        np.minimum.at(first, place.ravel(), when.ravel())
+        row, column = np.nonzero(when == first[place])
+        drawn[place[row, column]] = part[row]
+        # parts that are later than all places of their text cannot change it any more
+        time = when[:, -1]
+        on = time < first.reshape(-1, PLACES).max(axis=1)[owner]
+        part, weight, owner, time = part[on], weight[on], owner[on], time[on]
+        turn, turns = turn + turns, 2 * turns
+    drawn = _mix(drawn.reshape(-1, PLACES) + np.arange(PLACES, dtype=np.uint64))
+    rows = drawn.reshape(len(full), BANDS, ROWS)
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
     for k in range(ROWS):
         bands = _mix(bands * _ODD[3] + rows[:, :, k])
     bits = np.zeros((len(full), 32 * len(SKETCH)), dtype=np.uint64)
-    bits[:, :PLACES] = lent & np.uint64(3)
+    bits[:, :PLACES] = drawn & np.uint64(3)
     shifts = np.arange(0, 64, 2, dtype=np.uint64)
     sketches = np.bitwise_or.reduce(bits.reshape(len(full), len(SKETCH), 32) << shifts, axis=2)
     for i, row, sketch in zip(full, bands.view(np.int64).tolist(), sketches.view(np.int64).tolist()):
