@@ -28,9 +28,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 
 OPERATOR = re.compile(r":=|=>|[:=]")
-NAME_BEFORE = re.compile(r"""([A-Za-z_][\w.-]*)["']?\]?\s*\Z""")
+NAME_BEFORE = re.compile(r"""([A-Za-z_][\w.-]*)["']?(?:\[\w*\]|\])?\s*\Z""")
+#: ``name: type`` or ``var name type`` before an equals sign.
+TYPED_NAME = re.compile(r"""(?:([A-Za-z_][\w.-]*)\??[ \t]*:[ \t]*[&*]?(?:'\w+[ ])?|\b(?:var|const)[ ]+([A-Za-z_]\w*)[ ]+)"""
+                        r"""[A-Za-z_][\w.:]*(?:[\[<][^=\n]*[\]>])?(?:[ ]?\|[ ]?[\w.]+)*\??[ \t]*\Z""")
 NAME_REACH = 80
-TERM = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*))""")
+TERM = re.compile(r"""\s*(?:[bBfFrRuU]{1,2}(?=["']))?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]*))""")
+#: A value without quotes goes up to a blank, or to the quote that closes a text around it.
+BARE = re.compile(r"""[ \t]*((?![=:"'])(?:(?!["'](?:[\s>,;)\]}]|\Z))\S)+)""")
+BARE_IN_ADDRESS = re.compile(r"""([^\s&"'<>]+)""")
+#: Names, plain words, calls and the start of lists, as code and prose have them in that place.
+REFERENCE = re.compile(r"""[$@&*]?([^\W\d]+(?:(?:\.|->|::)[^\W\d]+)*)(?:[(\[][\w.,="'()\[\]]*)?[.,;:!?)\]}]*|[\[({]+(?:["'].*)?""")
 PLUS = re.compile(r"[ \t]*\+")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: How much a part of a name says that its value is secret.
@@ -57,6 +65,19 @@ def literal_strength(value: str) -> float:
     return min(1.0, entropy / 4) * (0.5 if kinds < 2 else 1.0)
 
 
+def is_reference(value: str) -> bool:
+    """Whether a value without quotes reads as a name, a word or a call; random letters do not."""
+    found = REFERENCE.fullmatch(value)
+    return bool(found) and len(found[1] or "") >= 3 * len(NAME_PARTS.findall(found[1] or ""))
+
+
+def names_before(before: str, operator: str) -> list[str]:
+    """The names that may be assigned to: the last word, and the one before if that word may be its type."""
+    name = NAME_BEFORE.search(before)
+    typed = TYPED_NAME.search(before) if operator == "=" else None
+    return [m[m.lastindex] for m in (name, typed) if m]
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """(start, end, score) of every literal assigned to a name, directly or through constants."""
     constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
@@ -65,9 +86,11 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     for operator in OPERATOR.finditer(text):
         if operator.start() < after:
             continue  # inside the value just read
-        name = NAME_BEFORE.search(text[max(after, operator.start() - NAME_REACH):operator.start()])
-        if not name:
+        start = max(after, operator.start() - NAME_REACH)
+        names = names_before(text[start:operator.start()], operator[0])
+        if not names:
             continue
+        sensitivity = max(map(name_sensitivity, names))
         value, spans, at = "", [], operator.end()
         while term := TERM.match(text, at):
             if term[3] is None:
@@ -86,8 +109,14 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
             at = plus.end()
         if spans:
             after = at
-            constants[name[1]] = (value, spans)
-            score = name_sensitivity(name[1]) * literal_strength(value)
+            constants.update(dict.fromkeys(names, (value, spans)))
+        elif sensitivity:
+            in_address = text[max(0, operator.start() - len(names[0]) - 1)] in "?&"
+            bare = (BARE_IN_ADDRESS if in_address else BARE).match(text, operator.end())
+            if bare and not is_reference(bare[1]):
+                value, spans = bare[1], [bare.span(1)]  # may hold further assignments
+        if spans:
+            score = sensitivity * literal_strength(value)
             for span in spans:
                 scores[span] = max(score, scores.get(span, 0.0))
     return [(a, b, s) for (a, b), s in scores.items() if b > a]
@@ -108,9 +137,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def find_secrets(text: str) -> tuple[list, list]:
     """The fixed patterns' spans, and these with the assigned literals that are secret."""
     base = base_spans(text)
-    more = []
-    if '"' in text or "'" in text:
-        more = [(a, 3, b) for a, b, score in assigned_literals(text) if score >= MIN_SCORE]
+    more = [(a, 3, b) for a, b, score in assigned_literals(text) if score >= MIN_SCORE]
     return base, sorted(base + more)
 
 
