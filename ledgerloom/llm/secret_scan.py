@@ -45,7 +45,11 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9,
              "credential": 0.9, "credentials": 0.9, "apikey": 0.9, "key": 0.6, "auth": 0.6, "signature": 0.5}
 KEY_OWNERS = {"api", "private", "access", "encryption", "signing", "client"}
-PLACEHOLDERS = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|\*\*\*|[<{$]")
+PLACEHOLDERS = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|\*\*\*")
+#: Values made of nothing but ``${NAME}``, ``$(command)``, ``$NAME``, ``<name>``, ``{{name}}`` or ``{name}``.
+TEMPLATE = re.compile(r"(?:(?:\$\{[^{}]*\}|\$\([^()]*\)|\$(?:[A-Z_][A-Z0-9_]*|[a-z_]+)(?!\w)|<[\w .:/-]+>|\{\{[^{}]*\}\}"
+                      r"|\{[A-Za-z_][\w.]*\})[:@/._-]*)+")
+PHRASE = 0.8  # values with blanks count under clearly sensitive names only
 MIN_SCORE = 0.5
 
 
@@ -57,12 +61,12 @@ def name_sensitivity(name: str) -> float:
 
 def literal_strength(value: str) -> float:
     """From 0 (a placeholder, a short or plain word) to 1 (random characters)."""
-    if len(value) < 8 or " " in value or PLACEHOLDERS.search(value):
+    if len(value) < 8 or PLACEHOLDERS.search(value) or TEMPLATE.fullmatch(value):
         return 0.0
     n = len(value)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
     kinds = sum(any(map(test, value)) for test in (str.islower, str.isupper, str.isdigit)) + (not value.isalnum())
-    return min(1.0, entropy / 4) * (0.5 if kinds < 2 else 1.0)
+    return min(1.0, entropy / 4) * (0.5 if kinds < 2 else PHRASE if " " in value else 1.0)
 
 
 def is_reference(value: str) -> bool:
