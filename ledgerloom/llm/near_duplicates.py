@@ -9,13 +9,14 @@ is 0.8 or more.
 2. Consistent weighted sampling draws a signature from every text such that two
    texts agree in a place with the probability of their similarity. Every place
    samples over all shingles; one that occurs n times counts as n numbered parts.
-3. Signatures are cut into bands. Texts that share a band meet the most central
-   text of that bucket, not each other: a bucket of n texts gives n pairs. Those
-   unlike it stay behind and meet ever more texts in each later round, until all
-   that is left of the bucket is of one class, so no bucket is cut short.
+3. The signature's first places are cut into bands. Texts that share a band meet the
+   most central text of that bucket first, which joins most of a large class at once.
+   Only a text that all others of the bucket have met leaves it. More and more of the
+   rest are met in each later round, those of small classes first, until all that is
+   left of the bucket is of one class. No link between texts of a bucket is lost.
 4. Pairs whose signatures agree well enough are verified on the whole texts.
    Verified pairs form the classes. Two bits per place of the signature go along
-   for that, four numbers a text, so rows stay narrow when they are exchanged.
+   for that, so rows stay narrow when they are exchanged.
 """
 
 from __future__ import annotations
@@ -38,14 +39,14 @@ from ledgerloom.session import ensure_checkpoint_dir
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
-PLACES = BANDS * ROWS
+PLACES = 480  # the bands take the first of them, the estimate of similarity all
 RARITY_BUCKETS = 1 << 16
 SHORT = 4000  # characters of texts whose shingles are kept for the next comparisons
 MORE_PIVOTS = 64  # times as many in each further round
 #: How far below the threshold the signatures' agreement may lie before a pair is
 #: ruled out unread: four standard errors of the estimate.
-MARGIN = 0.17
-SKETCH = ["s0", "s1", "s2", "s3"]  # two bits per place, 32 places in each number
+MARGIN = 0.087
+SKETCH = [f"s{i}" for i in range(PLACES // 32)]  # two bits per place, 32 places in each number
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -132,12 +133,11 @@ def signatures(texts: list[str | None], rarity: np.ndarray) -> list[tuple[list[i
         part, weight, owner, time = part[on], weight[on], owner[on], time[on]
         turn, turns = turn + turns, 2 * turns
     drawn = _mix(drawn.reshape(-1, PLACES) + np.arange(PLACES, dtype=np.uint64))
-    rows = drawn.reshape(len(full), BANDS, ROWS)
+    rows = drawn[:, :BANDS * ROWS].reshape(len(full), BANDS, ROWS)
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
     for k in range(ROWS):
         bands = _mix(bands * _ODD[3] + rows[:, :, k])
-    bits = np.zeros((len(full), 32 * len(SKETCH)), dtype=np.uint64)
-    bits[:, :PLACES] = drawn & np.uint64(3)
+    bits = drawn & np.uint64(3)
     shifts = np.arange(0, 64, 2, dtype=np.uint64)
     sketches = np.bitwise_or.reduce(bits.reshape(len(full), len(SKETCH), 32) << shifts, axis=2)
     for i, row, sketch in zip(full, bands.view(np.int64).tolist(), sketches.view(np.int64).tolist()):
@@ -226,30 +226,34 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, key: str = "
     weight = rows.groupBy("id").agg(F.sum("n").alias("degree"))
     sketches = single.select("id", *[F.col("sketch")[i].alias(name) for i, name in enumerate(SKETCH)])
     left = rows.drop("n").join(weight.join(sketches, "id"), "id").checkpoint()
-    left = left.withColumn("class", F.col("id"))
-    edges, classes, pivots = None, None, 1
+    left = left.withColumns({"class": F.col("id"), "alike": F.lit(1).cast("long")})
+    edges, classes, met, pivots = None, None, None, 1
     while not left.isEmpty():
-        # the most central text of each part of a bucket is its pivot
+        # the most central text of the smallest class in each part of a bucket is its pivot
         part = F.pmod(F.xxhash64("id"), F.lit(pivots))
         chosen = (left.groupBy("bucket", part.alias("part"))
-                      .agg(F.min(F.struct(-F.col("degree"), "id", "class", *SKETCH)).alias("theirs"))
+                      .agg(F.min(F.struct("alike", -F.col("degree"), "id", "class", *SKETCH)).alias("theirs"))
                       .select("bucket", F.col("theirs.id").alias("pivot"), "theirs"))
         # texts known to be of one class need no further link
         pairs = (left.join(chosen, "bucket").where(F.col("class") != F.col("theirs.class"))
                      .where(_agreement() >= threshold - MARGIN)
-                     .select("bucket", F.col("id").alias("a"), F.col("pivot").alias("b")).checkpoint())
-        found = _verified(pairs.select("a", "b").distinct(), body, rarity, threshold).checkpoint()
-        done = (pairs.join(found, ["a", "b"], "left_semi").select("bucket", F.col("a").alias("id"))
-                     .unionByName(chosen.select("bucket", F.col("pivot").alias("id"))))
-        left = left.join(done.distinct(), ["bucket", "id"], "left_anti")
+                     .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
+        if met is not None:
+            pairs = pairs.join(met, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        met = pairs if met is None else met.unionByName(pairs)
+        found = _verified(pairs, body, rarity, threshold).checkpoint()
+        left = left.join(chosen.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
         if not found.isEmpty():
             edges = found if edges is None else edges.unionByName(found)
             classes = connected_components(edges, "a", "b")
             left = (left.drop("class").join(classes, left["id"] == classes["node"], "left")
                         .withColumn("class", F.coalesce("component", "id")).drop("node", "component"))
         left = left.checkpoint()
-        mixed = left.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
-        left = left.join(mixed, "bucket", "left_semi").checkpoint()
+        sizes = left.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("alike"))
+        mixed = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        sizes = sizes.join(mixed, "bucket", "left_semi")
+        left = left.drop("alike").join(sizes, ["bucket", "class"]).checkpoint()
         pivots *= MORE_PIVOTS
     if classes is None:
         return members.select(F.col("id").alias(key), F.col("rep").alias("class_id"))
