@@ -4,7 +4,7 @@ Every language has its own probabilities for the pieces of one fixed public
 vocabulary. A word's probability is the sum over all ways to cut it into pieces,
 which a forward pass adds up without listing them. Pieces do not reach across words,
 so a text's probability is the product of its words'. Each distinct word is thus
-worked out once per worker and then looked up.
+worked out once per task and then looked up.
 
 The probabilities come from labelled documents by expectation-maximisation: tasks
 share each word out over its possible pieces, and Spark adds up what every
@@ -37,8 +37,9 @@ START = "▁"  # how the vocabulary marks the beginning of a word
 UNKNOWN = "und"
 UNICODE = 1 << 21  # above every code point
 SMOOTHING = 0.1  # added to every piece's count
-MAX_WORDS = 800_000  # remembered per worker; beyond, it starts anew
-MAX_LETTERS = 1 << 20  # of the words worked out at once
+MAX_WORDS = 300_000  # remembered per task; beyond, it starts anew
+MAX_LETTERS = 1 << 20  # of the texts read at once
+WORDS_AT_ONCE = 5000  # shared out over their pieces
 ROUNDS = 3
 
 
@@ -167,31 +168,43 @@ class LanguageModel:
     languages: list[str]
     logs: np.ndarray  # per piece and language
     priors: np.ndarray  # log share of each language
-    words: dict[str, int] = field(default_factory=dict)
-    values: list[np.ndarray] = field(default_factory=list)
+    words: dict[str, int] = field(default_factory=dict)  # remembered words and where their values stand
+    values: np.ndarray | None = None
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Log-probability of every text per language."""
-        found = [LETTERS.findall(text.lower()) for text in texts]
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-            self.values.clear()
-        new = sorted({w for words in found for w in words if w not in self.words}, key=len)
-        at = 0
+        out = np.tile(self.priors, (len(texts), 1))
+        sizes = np.cumsum([len(t) for t in texts])
+        start = 0
+        while start < len(texts):  # as many texts as hold about MAX_LETTERS, one at least
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + MAX_LETTERS, "right")))
+            found = [LETTERS.findall(text.lower()) for text in texts[start:end]]
+            words = [word for each in found for word in each]
+            self._learn_words(words)
+            values = np.concatenate([self.values[np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))],
+                                     np.zeros((1, len(self.languages)))])
+            counts = np.array([len(each) for each in found])
+            sums = np.add.reduceat(values, np.cumsum(counts) - counts, axis=0)
+            out[start:end] += np.where(counts[:, None] > 0, sums, 0)
+            start = end
+        return out
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Work out those of ``words`` that are not remembered yet."""
+        if self.values is None or len(self.words) > MAX_WORDS:
+            self.words, self.values = {}, np.zeros((0, len(self.languages)))
+        new = sorted({word for word in words if word not in self.words}, key=len)
+        parts, at = [self.values], 0
         while at < len(new):
-            upto, letters = at, 0
-            while upto < len(new) and (upto == at or letters + len(new[upto]) <= MAX_LETTERS):
-                letters += len(new[upto])
-                upto += 1
-            for word in new[at:upto]:
-                self.words[word] = len(self.words)
-            self.values.append(forward(piece_table(self.path), self.logs, new[at:upto])[0])
-            at = upto
-        if len(self.values) > 1:
-            self.values[:] = [np.concatenate(self.values)]
-        place = self.words.__getitem__
-        return np.array([self.priors + (self.values[0][np.fromiter(map(place, words), np.int64, len(words))].sum(axis=0) if words else 0)
-                         for words in found]).reshape(-1, len(self.languages))
+            end, letters = at + 1, len(new[at])
+            while end < len(new) and letters + len(new[end]) <= MAX_LETTERS // 8:
+                letters += len(new[end])
+                end += 1
+            parts.append(forward(piece_table(self.path), self.logs, new[at:end])[0])
+            at = end
+        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+        self.values = np.concatenate(parts)
 
 
 def learn_languages(docs: DataFrame, path: str, max_documents: int = 500, rounds: int = ROUNDS) -> LanguageModel:
@@ -226,8 +239,10 @@ def learn_languages(docs: DataFrame, path: str, max_documents: int = 500, rounds
                 place = {w: i for i, w in enumerate(dict.fromkeys(word))}
                 counts = np.zeros((len(place), logs.shape[1]))
                 np.add.at(counts, ([place[w] for w in word], np.array(lang, dtype=np.int64) - 1), n)
-                if place:
-                    used += shares(piece_table(path), logs, list(place), counts)
+                names = list(place)
+                for at in range(0, len(names), WORDS_AT_ONCE):
+                    part = slice(at, at + WORDS_AT_ONCE)
+                    used += shares(piece_table(path), logs, names[part], counts[part])
             piece, lang = np.nonzero(used)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(used[piece, lang])],
                                              names=kinds.names)
