@@ -27,6 +27,7 @@ from ledgerloom.session import ensure_checkpoint_dir
 
 CHUNK = 4096
 ANCHOR_BLOCK = 512
+VECTORS_A_TASK = 1 << 20
 PRIMES = (509, 503, 499, 491, 487, 479, 467, 463)
 COLUMNS = 256  # products of so many remainders of up to 254 add up exactly in single precision
 MAX_SQUARE = 2.0**61  # largest squared length of a vector, so that scores fit into a long
@@ -172,10 +173,15 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     their scores might not fit. Of rows that repeat an id only the smallest (by label, then ``v``) counts. Vectors of different
     lengths never meet.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows, asking = vectors.agg(F.count(F.lit(1)), F.count_if(is_anchor)).first()
+    # enough chunks a task to hand on few rows, yet work for all cores
+    tasks = max(-(-rows // VECTORS_A_TASK), min(-(-rows // CHUNK), spark.sparkContext.defaultParallelism), 1)
+    blocks = max(-(-asking // ANCHOR_BLOCK), 1)
     sound = vectors.select("id", "label", "v").dropna()
     sound = pick_per_key(sound, ["id"], ["label", "v"], ["label", "v"], largest=False)
-    chunks = _packed(sound, CHUNK, "x").checkpoint()
+    chunks = _packed(sound.coalesce(tasks), CHUNK, "x").checkpoint()
     anchors = sound.where(is_anchor)
 
     def same_label(key, label, known, scores, ids, labels):
@@ -189,13 +195,13 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             if known[2 * slot] and low <= high:
                 yield slot, _highest(scores, other & (scores >= low) & (scores <= high), ids, negatives)
 
-    known = _meet(_packed(anchors, ANCHOR_BLOCK, "a"), chunks, 1, positives, same_label).checkpoint()
+    known = _meet(_packed(anchors.coalesce(blocks), ANCHOR_BLOCK, "a"), chunks, 1, positives, same_label).checkpoint()
     # per anchor a flag and a score for each of its positives, as many for every anchor
     at = [F.max(F.when(F.col("rank") == rank, F.col("score"))) for rank in range(1, positives + 1)]
     flags = F.array(*[value for score in at for value in (
         score.isNotNull().cast("long"), F.coalesce(score, F.lit(0)))])
     asked = anchors.join(known.groupBy(F.col("anchor_id").alias("id")).agg(flags.alias("known")), "id")
-    found = _meet(_packed(asked, ANCHOR_BLOCK, "a"), chunks, positives, negatives, in_window)
+    found = _meet(_packed(asked.coalesce(blocks), ANCHOR_BLOCK, "a"), chunks, positives, negatives, in_window)
     named = known.select("anchor_id", (F.col("rank") - 1).cast("long").alias("slot"), F.col("id").alias("positive_id"),
                          F.col("score").alias("positive_score"))
     return found.join(named, ["anchor_id", "slot"]).select(
