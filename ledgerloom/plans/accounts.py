@@ -9,7 +9,7 @@ from ledgerloom.functions import full_name, hash_rank, like_ci, text_key, to_sca
 from ledgerloom.operators.changes import referenced, survivors, update_where
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.plans.common import first_accounts
-from ledgerloom.sources import Tables, TableSink
+from ledgerloom.sources import StoredTables, Tables, TableSink
 
 PAYMENT_COLUMNS = ["payment_id", "account_id", "paid_at", "received_at", "payee",
                    "payee_account", "payee_city", "payee_address", "purpose", "amount"]
@@ -275,7 +275,8 @@ FROM chosen c LEFT JOIN first_accounts f USING (person_id)
 def order_payment_load(spark: SparkSession, tables_dir: str, account_id: int = 1,
                        n: int = 10, seed: int = 7, output_dir: str | None = None) -> DataFrame:
     """Turn ``n`` pseudo-randomly chosen orders into payments from one
-    account; the amount is the order's line total at scale 0."""
+    account; the amount is the order's line total at scale 0. They are added to
+    the payments that earlier runs loaded into ``output_dir``."""
     t = Tables(spark, tables_dir)
     chosen = (t.order_headers.orderBy(hash_rank(seed, "order_id"), "order_id").limit(n)
               .select("order_id", "number", "ordered_at", "ship_name", "ship_city", "ship_address"))
@@ -291,7 +292,7 @@ def order_payment_load(spark: SparkSession, tables_dir: str, account_id: int = 1
         F.col("ship_city").alias("payee_city"), F.col("ship_address").alias("payee_address"),
         F.concat(F.lit("Order "), F.col("number")).alias("purpose"),
         to_scale0("_total").alias("amount"))
-    return TableSink(spark, "order_payment_load", output_dir).write("payments_appended", rows)
+    return StoredTables.of_job(spark, "order_payment_load", output_dir).append({"payments": rows})["payments"]
 
 
 ORDER_PAYMENT_LOAD_SQL = """

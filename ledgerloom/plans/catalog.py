@@ -11,7 +11,7 @@ from ledgerloom.functions import text_key, to_scale0, trimmed_key
 from ledgerloom.operators.changes import delete_where, update_where
 from ledgerloom.operators.checks import clashes
 from ledgerloom.operators.dedup import pick_per_key
-from ledgerloom.sources import Tables, TableSink
+from ledgerloom.sources import StoredTables, Tables, TableSink
 
 NAME_WIDTH = 50
 MASTER_COLUMNS = ["code_key", "product_id", "code", "name", "category", "variety",
@@ -153,11 +153,13 @@ def variety_dimension_extract(spark: SparkSession, tables_dir: str,
     already present.
 
     A candidate is skipped when an existing name matches it as a
-    case-insensitive LIKE pattern (the candidate is the pattern). The
-    existing names are a short caller-supplied list, so the test is one
-    predicate per name rather than a join.
+    case-insensitive LIKE pattern (the candidate is the pattern). Names given
+    as ``existing`` are a short list, so the test is one predicate per name. Names
+    that earlier runs added to ``output_dir`` came from the same column, so a
+    candidate among them is found by an equality join.
     """
     t = Tables(spark, tables_dir)
+    stored = StoredTables.of_job(spark, "variety_dimension_extract", output_dir)
     candidates = (t.products.where(F.col("variety").isNotNull())
                   .groupBy(F.col("variety").alias("name"))
                   .agg(F.min("description").alias("description")))
@@ -167,8 +169,9 @@ def variety_dimension_extract(spark: SparkSession, tables_dir: str,
         # escape character is one that text never holds
         matched = F.ilike(F.lit(name), F.col("name"), F.lit("\u0000"))
         present = present | F.coalesce(matched, F.lit(False))
-    new_rows = candidates.where(~present)
-    return TableSink(spark, "variety_dimension_extract", output_dir).write("varieties_appended", new_rows)
+    known = stored.read("varieties", candidates.schema).select("name")
+    new_rows = candidates.where(~present).join(known, "name", "left_anti")
+    return stored.append({"varieties": new_rows})["varieties"]
 
 
 VARIETY_DIMENSION_EXTRACT_SQL = """

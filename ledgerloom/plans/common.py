@@ -47,14 +47,15 @@ def in_year(ts_col: str, year: int) -> F.Column:
 # ---------------------------------------------------------------- stock
 
 def current_stock(t: Tables, as_of: dt.datetime | None = None,
-                  warehouses: DataFrame | None = None) -> DataFrame:
+                  warehouses: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
     """Current count per (warehouse, product) with known parents.
 
     The latest ``counted_at`` wins; on a tie the larger quantity, NULL lowest.
     Counts are reduced to one row per pair before products are checked, so a
     product with very many counts never meets a join whole. The warehouse list
-    is fixed at 60 rows, so it is broadcast and checked while scanning;
-    ``warehouses`` limits the result to some of them.
+    is fixed at 60 rows, so it is broadcast and checked while scanning.
+    ``warehouses`` and ``products`` limit the result to some of them; counts of
+    other products are then left out before anything is aggregated.
     """
     if warehouses is None:
         warehouses = t.warehouses
@@ -62,18 +63,23 @@ def current_stock(t: Tables, as_of: dt.datetime | None = None,
     if as_of is not None:
         counts = counts.where(F.col("counted_at") <= ntz_literal(as_of))
     counts = counts.join(F.broadcast(warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
+    if products is not None:
+        counts = counts.join(products.select("product_id"), "product_id", "left_semi")
     latest = pick_per_key(counts, ["warehouse_id", "product_id"], ["counted_at", "quantity"],
                           ["quantity", "counted_at"])
+    if products is not None:
+        return latest
     return latest.join(t.products.select("product_id"), "product_id", "left_semi")
 
 
-def stock_detail_rows(t: Tables, warehouses: DataFrame | None = None) -> DataFrame:
+def stock_detail_rows(t: Tables, warehouses: DataFrame | None = None,
+                      products: DataFrame | None = None) -> DataFrame:
     """Current stock beside product code, name, price and warehouse details,
-    of all warehouses or of the given ones."""
+    of all warehouses and products or of the given ones."""
     if warehouses is None:
         warehouses = t.warehouses
-    stock = current_stock(t, warehouses=warehouses)
-    products = t.products.select(
+    stock = current_stock(t, warehouses=warehouses, products=products)
+    products = (t.products if products is None else products).select(
         "product_id", F.col("code").alias("product_code"),
         F.col("name").alias("product_name"), "list_price")
     warehouses = warehouses.select(
@@ -187,15 +193,19 @@ def first_accounts(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- trips
 
-def valid_bookings(t: Tables) -> DataFrame:
+def valid_bookings(t: Tables, trips: DataFrame | None = None) -> DataFrame:
     """Bookings of existing persons and trips, one per (person, trip): the
-    earliest booked_at, then more adults, then more children (NULL lowest)."""
+    earliest booked_at, then more adults, then more children (NULL lowest).
+    With ``trips`` only bookings of these are read on."""
     order = [F.col("booked_at"), -F.col("adults"),
              F.col("children").isNull().cast("int"), -F.col("children")]
-    firsts = pick_per_key(t.bookings, ["person_id", "trip_id"], order,
+    bookings = t.bookings
+    if trips is not None:
+        bookings = bookings.join(trips.select("trip_id"), "trip_id", "left_semi")
+    firsts = pick_per_key(bookings, ["person_id", "trip_id"], order,
                           ["booked_at", "adults", "children"], largest=False)
-    return (firsts.join(t.persons.select("person_id"), "person_id", "left_semi")
-                  .join(t.trips.select("trip_id"), "trip_id", "left_semi"))
+    known = firsts.join(t.persons.select("person_id"), "person_id", "left_semi")
+    return known if trips is not None else known.join(t.trips.select("trip_id"), "trip_id", "left_semi")
 
 
 def valid_price_requests(t: Tables) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions import digit_mask, text_key, to_scale0
 from ledgerloom.operators.checks import clashes
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans.common import DISTINCT_LINES_CTE, distinct_lines, in_year
-from ledgerloom.sources import Tables, TableSink
+from ledgerloom.sources import StoredTables, Tables, TableSink
 
 LINE_COLUMNS = ["order_id", "line_no", "product_id", "quantity", "unit_price",
                 "discount", "line_total"]
@@ -22,12 +23,14 @@ def order_year_load(spark: SparkSession, tables_dir: str, year: int = 2016,
     with money at scale 0. Lines naming an unknown product are rejected."""
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "order_year_load", output_dir)
-    orders = t.order_headers.where(in_year("ordered_at", year)).select(
+    orders = sink.write("orders", t.order_headers.where(in_year("ordered_at", year)).select(
         "order_id", "number", F.to_date("ordered_at").alias("day"),
-        to_scale0("total").alias("order_total"))
+        to_scale0("total").alias("order_total")))
     products = t.products.select("product_id", F.lit(True).alias("_known"))
     lines = (distinct_lines(t, *LINE_COLUMNS, orders=orders)
              .join(products, "product_id", "left"))
+    # the year's lines are read from the whole table once; all outputs start from this copy
+    lines = sink.write("checked_lines", lines)
     rejects = lines.where(F.col("_known").isNull()).select(
         *LINE_COLUMNS, F.lit("unknown product").alias("reason"))
     kept = lines.where(F.col("_known")).select(
@@ -36,9 +39,7 @@ def order_year_load(spark: SparkSession, tables_dir: str, year: int = 2016,
         to_scale0("line_total").alias("line_total"))
     sold = (t.products.join(kept.select("product_id").distinct(), "product_id", "left_semi")
             .select("product_id", "code", "name", "category", to_scale0("list_price").alias("price")))
-    written = sink.write_all({"orders": orders, "line_rejects": rejects, "lines": kept,
-                              "products": sold})
-    kept, orders = written["lines"], written["orders"]
+    kept = sink.write_all({"line_rejects": rejects, "lines": kept, "products": sold})["lines"]
     return (kept.join(orders, "order_id")
             .select("order_id", "number", "day", "order_total", "line_no", "product_id",
                     "quantity", "unit_price", "discount", "line_total"))
@@ -93,8 +94,11 @@ def active_client_name_split(spark: SparkSession, tables_dir: str, year: int = 2
                              output_dir: str | None = None) -> DataFrame:
     """Customers who ordered in ``year``, named from the shipping contact of
     their first order that year: first name before the first space, the
-    rest (trimmed) as surname, and an e-mail from the dotted name."""
+    rest (trimmed) as surname, and an e-mail from the dotted name.
+
+    Client ids continue after those that earlier runs loaded into ``output_dir``."""
     t = Tables(spark, tables_dir)
+    stored = StoredTables.of_job(spark, "active_client_name_split", output_dir)
     orders = t.order_headers.where(in_year("ordered_at", year))
     first = pick_per_key(orders, ["customer_id"], ["ordered_at", "order_id"],
                          ["ship_name", "ship_city"], largest=False)
@@ -107,8 +111,10 @@ def active_client_name_split(spark: SparkSession, tables_dir: str, year: int = 2
         F.trim(F.expr("substring(trim(ship_name), instr(trim(ship_name), ' ') + 1)")).alias("last_name"),
         F.col("ship_city").alias("city"),
         F.concat(F.lower(F.replace(s, F.lit(" "), F.lit("."))), F.lit("@mail.example.org")).alias("email"))
-    keyed = assign_dense_keys(rows, ["customer_id"], "client_id")
-    written = TableSink(spark, "active_client_name_split", output_dir).write("clients", keyed)
+    last = stored.read("clients", T.StructType([T.StructField("client_id", T.LongType())]))
+    last_id = last.agg(F.coalesce(F.max("client_id"), F.lit(0))).first()[0]
+    keyed = assign_dense_keys(rows, ["customer_id"], "client_id", after=last_id)
+    written = stored.append({"clients": keyed})["clients"]
     return written.select("customer_id", "first_name", "last_name", "city", "email")
 
 

@@ -7,16 +7,14 @@ the crates are the summed line quantity and the quantity is 8 per crate.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import currency_text, full_name, like_ci, sex_code
 from ledgerloom.operators.changes import append_new
 from ledgerloom.plans.common import PURCHASE_LINES_CTE, purchase_lines, purchases
-from ledgerloom.sources import Tables, TableSink
+from ledgerloom.sources import StoredTables, Tables, TableSink
 
 PURCHASE_KEY = ["buyer_id", "product_id", "day"]
 LOADED_BEFORE = dt.date(2017, 1, 1)
@@ -39,19 +37,11 @@ def _append_purchases(new: DataFrame, job: str, output_dir: str | None,
                       limit: int | None = None) -> DataFrame:
     """Append those of ``new`` that the stored target does not hold; return them.
 
-    The target is the folder ``purchases`` in ``output_dir``: every run given
-    the same folder reads what is there and adds to it.
+    Every run given the same ``output_dir`` reads what is there and adds to it.
     """
-    spark = new.sparkSession
-    sink = TableSink(spark, job, output_dir)
-    target = os.path.join(output_dir or sink.root, "purchases")
-    try:
-        new = append_new(spark.read.parquet(target), new, PURCHASE_KEY)
-    except AnalysisException:  # nothing loaded yet
-        pass
-    batch = sink.write("purchases_appended", new if limit is None else new.limit(limit))
-    batch.write.mode("append").parquet(target)
-    return batch
+    stored = StoredTables.of_job(new.sparkSession, job, output_dir)
+    new = append_new(stored.read("purchases", new.schema), new, PURCHASE_KEY)
+    return stored.append({"purchases": new if limit is None else new.limit(limit)})["purchases"]
 
 
 def purchase_incremental_load(spark: SparkSession, tables_dir: str,

@@ -10,12 +10,12 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerloom.functions import hash_rank, like_ci, ntz_literal, text_key
-from ledgerloom.operators.changes import delete_where, survivors, update_where
+from ledgerloom.operators.changes import append_new, delete_where, survivors, update_where
 from ledgerloom.operators.snapshot import diff_states
 from ledgerloom.plans.common import (
     CURRENT_STOCK_CTE, DISTINCT_LINES_CTE, NOW, STOCK_DETAIL_CTE,
     current_stock, distinct_lines, stock_detail_rows)
-from ledgerloom.sources import Tables, TableSink
+from ledgerloom.sources import StoredTables, Tables, TableSink
 
 
 def current_stock_build(spark: SparkSession, tables_dir: str,
@@ -57,7 +57,7 @@ def stock_total(spark: SparkSession, tables_dir: str,
     (ignoring case and trailing spaces), summed over warehouses."""
     t = Tables(spark, tables_dir)
     matching = t.products.where(text_key("code") == text_key(F.lit(code))).select("product_id", "code")
-    stock = current_stock(t).select("product_id", "quantity")
+    stock = current_stock(t, products=matching).select("product_id", "quantity")
     return (matching.join(stock, "product_id", "left")
                     .groupBy("product_id", "code")
                     .agg(F.sum("quantity").alias("total_quantity")))
@@ -77,16 +77,16 @@ def stock_search(spark: SparkSession, tables_dir: str, product_code: str | None
     """Stock detail filtered by every parameter given (case and trailing
     spaces ignored); no parameter returns everything. Parameters left out add
     no predicate at all, so the plan has nothing to evaluate for them. Only
-    counts of the matching warehouses are aggregated."""
+    counts of the matching warehouses and products are aggregated."""
     t = Tables(spark, tables_dir)
     warehouses = t.warehouses
     for column, value in (("code", warehouse_code), ("location", location)):
         if value is not None:
             warehouses = warehouses.where(text_key(column) == text_key(F.lit(value)))
-    rows = stock_detail_rows(t, warehouses)
+    products = None
     if product_code is not None:
-        rows = rows.where(text_key("product_code") == text_key(F.lit(product_code)))
-    return rows
+        products = t.products.where(text_key("code") == text_key(F.lit(product_code)))
+    return stock_detail_rows(t, warehouses, products)
 
 
 STOCK_SEARCH_SQL = "WITH " + STOCK_DETAIL_CTE + """
@@ -223,7 +223,10 @@ def best_seller_stock_load(spark: SparkSession, tables_dir: str,
                            warehouse_id: int = 3, quantity: int = 100,
                            output_dir: str | None = None) -> DataFrame:
     """Load the ``n`` products with the most order lines among categories
-    matching a LIKE pattern into a warehouse with ``quantity`` units each."""
+    matching a LIKE pattern into a warehouse with ``quantity`` units each.
+
+    Catalogue copy and stock in ``output_dir`` are shared by all runs, which add what
+    is not there yet."""
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "best_seller_stock_load", output_dir)
     candidates = (t.products.where(like_ci("category", category_pattern))
@@ -235,12 +238,12 @@ def best_seller_stock_load(spark: SparkSession, tables_dir: str,
               .orderBy(F.desc("line_count"), "product_id").limit(n)
               .withColumns({"warehouse_id": F.lit(warehouse_id).cast(T.ShortType()),
                             "quantity": F.lit(quantity).cast("int")}))
-    # the order is total (count, then id), so every output sees the same choice
-    written = sink.write_all({
-        "chosen": chosen,
-        "products": chosen.select("product_id", "code", "name", "list_price"),
-        "stock": chosen.select("warehouse_id", "product_id", "quantity")})
-    return written["chosen"]
+    chosen = sink.write("chosen", chosen)
+    stored = StoredTables(spark, output_dir or sink.root)
+    new = {"products": (chosen.select("product_id", "code", "name", "list_price"), ["product_id"]),
+           "stock": (chosen.select("warehouse_id", "product_id", "quantity"), ["warehouse_id", "product_id"])}
+    stored.append({name: append_new(stored.read(name, rows.schema), rows, key) for name, (rows, key) in new.items()})
+    return chosen
 
 
 BEST_SELLER_STOCK_LOAD_SQL = "WITH " + DISTINCT_LINES_CTE + """,
@@ -267,7 +270,8 @@ def product_fanout_insert(spark: SparkSession, tables_dir: str,
     new code that clashes with an existing one (ignoring case and trailing
     spaces) is rejected together with its stock rows. Two new products with
     the same code fail the whole batch. Every output is built and checked
-    before anything is written. The warehouse list is fixed and small, and
+    before anything is written. Products that earlier runs added to ``output_dir``
+    count as existing. The warehouse list is fixed and small, and
     the batch is the caller's, so the fan-out is an explode of the batch over
     the warehouse rows.
     """
@@ -279,11 +283,14 @@ def product_fanout_insert(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     batch = spark.createDataFrame(new_products, "code string, name string, price string")
     batch = batch.withColumn("list_price", F.col("price").cast("decimal(18,2)")).drop("price")
-    top = t.products.agg(F.coalesce(F.max("product_id"), F.lit(0)).alias("m"))
+    stored = StoredTables.of_job(spark, "product_fanout_insert", output_dir)
+    known = t.products.select("product_id", "code")
+    known = known.unionByName(stored.read("products", known.schema))
+    top = known.agg(F.coalesce(F.max("product_id"), F.lit(0)).alias("m"))
     # the batch is a handful of caller-supplied rows: a global window is fine here
     numbered = batch.withColumn(
         "product_id", top.scalar() + F.row_number().over(Window.orderBy("code")))
-    existing = t.products.select(text_key("code").alias("_k")).distinct()
+    existing = known.select(text_key("code").alias("_k")).distinct()
     accepted = (numbered.join(existing, text_key(numbered["code"]) == existing["_k"], "left_anti")
                 .select("product_id", "code", "name", "list_price"))
     accepted_rows = accepted.collect()  # at most the caller's batch
@@ -297,8 +304,7 @@ def product_fanout_insert(spark: SparkSession, tables_dir: str,
                          F.lit(0).cast("decimal(18,2)").alias("quantity")))
     else:
         stock = spark.createDataFrame([], stock_schema)
-    sink = TableSink(spark, "product_fanout_insert", output_dir)
-    return sink.write_all({"products": products, "stock": stock})["stock"]
+    return stored.append({"products": products, "stock": stock})["stock"]
 
 
 PRODUCT_FANOUT_INSERT_SQL = """

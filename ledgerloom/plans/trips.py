@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import date_text, like_ci, round_to_scale, to_scale0
+from ledgerloom.operators.changes import append_new
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.operators.sequence import previous_value
 from ledgerloom.plans.common import (
     NOW, PRICE_HISTORY_CTE, VALID_BOOKINGS_CTE, valid_bookings, valid_price_requests)
-from ledgerloom.sources import Tables, TableSink
+from ledgerloom.sources import StoredTables, Tables, TableSink
 
 
 def trip_booking_build(spark: SparkSession, tables_dir: str,
@@ -72,7 +73,7 @@ def trip_revenue(spark: SparkSession, tables_dir: str, code_pattern: str = "T00%
     whose code matches a LIKE pattern, at the current price."""
     t = Tables(spark, tables_dir)
     trips = t.trips.where(like_ci("code", code_pattern)).select("trip_id", "name", "price")
-    joined = valid_bookings(t).join(trips, "trip_id")
+    joined = valid_bookings(t, trips).join(trips, "trip_id")
     adult = F.col("adults") * F.col("price")
     child = F.coalesce(F.col("children"), F.lit(0)) * F.col("price") * F.lit(0.5).cast("decimal(2,1)")
     grouped = joined.groupBy("name").agg(F.sum(adult).alias("_a"), F.sum(child).alias("_c"))
@@ -131,7 +132,8 @@ def trip_price_merge(spark: SparkSession, tables_dir: str,
                      output_dir: str | None = None) -> DataFrame:
     """Apply requested price changes: each trip's latest valid request sets
     its price; trips without one keep theirs. Invalid requests are
-    quarantined and the change history is appended."""
+    quarantined. The history of applied requests (``trip_price_history`` in
+    ``output_dir``) gets those that earlier runs have not added yet."""
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "trip_price_merge", output_dir)
     trips_known = t.trips.select("trip_id", F.lit(True).alias("_t"))
@@ -148,9 +150,11 @@ def trip_price_merge(spark: SparkSession, tables_dir: str,
         F.col("requested_at").alias("changed_at"))
     new_trips = (t.trips.join(winners.select("trip_id", "new_price"), "trip_id", "left")
                  .withColumn("price", F.coalesce("new_price", "price")).drop("new_price"))
-    written = sink.write_all({"request_quarantine": quarantine, "price_merge": merged,
-                              "trips": new_trips,
-                              "trip_price_history": price_history_rows(t).drop("requested_at")})
+    written = sink.write_all({"request_quarantine": quarantine, "price_merge": merged, "trips": new_trips})
+    stored = StoredTables(spark, output_dir or sink.root)
+    history = price_history_rows(t).drop("requested_at")
+    stored.append({"trip_price_history": append_new(stored.read("trip_price_history", history.schema), history,
+                                                    ["update_id"])})
     return written["price_merge"]
 
 
@@ -191,7 +195,8 @@ def busy_trip_discount(spark: SparkSession, tables_dir: str, min_bookings: int =
                        factor: str = "0.9", now: dt.datetime = NOW,
                        output_dir: str | None = None) -> DataFrame:
     """Cut the price of trips with more than ``min_bookings`` bookings by
-    10 percent and log every touched trip's old and new price."""
+    10 percent and add every touched trip's old and new price to the history
+    (``trip_price_history`` in ``output_dir``, which all runs share)."""
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "busy_trip_discount", output_dir)
     busy = (valid_bookings(t).groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -201,13 +206,15 @@ def busy_trip_discount(spark: SparkSession, tables_dir: str, min_bookings: int =
         F.when(F.col("touched"), round_to_scale(F.col("price") * F.lit(factor).cast("decimal(3,2)"), 2))
          .otherwise(F.col("price")).alias("new_price"),
         F.coalesce("touched", F.lit(False)).alias("touched"))
+    rows = sink.write("price_changes", rows)  # bookings are read for this table alone
     new_trips = (t.trips.join(rows.select("trip_id", "new_price"), "trip_id")
                  .withColumn("price", F.col("new_price")).drop("new_price"))
     history = rows.where("touched").select(
-        "trip_id", F.lit(now.date()).alias("changed"), "old_price", "new_price")
-    written = sink.write_all({"price_changes": rows, "trips": new_trips,
-                              "trip_price_history": history})
-    return written["price_changes"]
+        F.lit(None).cast("bigint").alias("update_id"), "trip_id", F.lit(now.date()).alias("changed"),
+        "old_price", "new_price")
+    sink.write("trips", new_trips)
+    StoredTables(spark, output_dir or sink.root).append({"trip_price_history": history})
+    return rows
 
 
 BUSY_TRIP_DISCOUNT_SQL = "WITH " + VALID_BOOKINGS_CTE + """,
