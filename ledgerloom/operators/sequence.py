@@ -1,12 +1,13 @@
-"""The previous row's value within a key, in order, without putting a whole
-key into one task.
+"""The previous row's value, and running numbers and totals, within a key in order,
+without putting a whole key into one task.
 
 ``lag(value) OVER (PARTITION BY key ORDER BY ...)`` sends every row of a key
 to one task, so a key holding a third of the rows makes one task do a third
 of the work. Here the rows are range-partitioned on (key, order) instead,
 so a hot key is cut into slices on consecutive partitions. Each slice takes
 ``lag`` locally; the first row of a slice takes the last value of the
-previous slice of the same key, found from one row per slice.
+previous slice of the same key, found from one row per slice. Running totals work
+alike: each slice counts from its own start and adds what earlier slices hold.
 """
 
 from __future__ import annotations
@@ -21,17 +22,47 @@ from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.session import ensure_checkpoint_dir
 
 
+def _sliced(df: DataFrame, key: str, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned on (key, order), with each row's partition as ``_slice``.
+
+    The checkpoint fixes who is where: later steps must see the same partition of every row.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, key, *order)
+              .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
+
+
+def running_totals(df: DataFrame, key: str, order: Sequence[str], value: str, number: str,
+                   total: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows of every ``key`` 1, 2, 3 ... in ``order`` (which must be total within a key)
+    and add up ``value`` so far, this row included.
+
+    At most one key reaches into a slice from the one before, so what is carried over is one row a
+    slice and is broadcast.
+    """
+    sliced = _sliced(df, key, order, partitions)
+    within = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumns({number: F.count(F.lit(1)).over(within), total: F.sum(value).over(within)})
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (sliced.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+               .select("_slice", key, F.sum("_n").over(earlier).alias("_n"), F.sum("_sum").over(earlier).alias("_sum"))
+               .where(F.col("_n").isNotNull()))
+    joined = local.join(F.broadcast(carried), ["_slice", key], "left")
+
+    def plus(own: str, before: str):
+        both = F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0))
+        return F.when(F.col(own).isNotNull() | F.col(before).isNotNull(), both)
+
+    return joined.withColumns({number: plus(number, "_n"), total: plus(total, "_sum")}).drop("_slice", "_n", "_sum")
+
+
 def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str,
                    out: str, partitions: int | None = None) -> DataFrame:
     """Add column ``out``: ``value`` of the previous row of the same ``key``
     in ``order`` (which must be total within a key), NULL for the first."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # fix slice membership: later steps must see the same partition of every row
-    sliced = (df.repartitionByRange(n, key, *order)
-                .withColumn("_slice", F.spark_partition_id())
-                .checkpoint(eager=True))
+    sliced = _sliced(df, key, order, partitions)
     within = Window.partitionBy("_slice", key).orderBy(*order)
     local = sliced.withColumns({out: F.lag(value).over(within),
                                 "_first": F.row_number().over(within) == 1})

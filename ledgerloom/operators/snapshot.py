@@ -32,3 +32,20 @@ def apply_diff(base: DataFrame, diff: DataFrame, key: Sequence[str],
     added = (diff.where(F.col("op") != "delete")
                  .select(*key, F.col("value").alias(value)))
     return kept.unionByName(added)
+
+
+def backup_changes(full: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What a differential backup keeps: rows of ``later`` that ``full`` lacks or holds otherwise,
+    and the keys of rows that are gone, marked ``deleted``."""
+    values = [c for c in later.columns if c not in key]
+    old = full.select(*key, F.struct(*values).alias("_old"))
+    new = later.select(*key, F.struct(*values).alias("_new"))
+    both = old.join(new, list(key), "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return both.select(*key, *[F.col(f"_new.{v}").alias(v) for v in values],
+                       F.col("_new").isNull().alias("deleted"))
+
+
+def restore(full: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The later state: unchanged rows of the full backup and the changed rows that were not deleted."""
+    kept = full.join(changes.select(*key), list(key), "left_anti")
+    return kept.unionByName(changes.where(~F.col("deleted")).select(*full.columns))

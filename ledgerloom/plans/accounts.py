@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import full_name, hash_rank, like_ci, text_key, to_scale0
 from ledgerloom.operators.changes import referenced, survivors, update_where
 from ledgerloom.operators.dedup import pick_per_key
-from ledgerloom.plans.common import first_accounts
+from ledgerloom.operators.sequence import running_totals
+from ledgerloom.plans.common import NOW, first_accounts
 from ledgerloom.sources import StoredTables, Tables, TableSink
 
 PAYMENT_COLUMNS = ["payment_id", "account_id", "paid_at", "received_at", "payee",
@@ -371,3 +374,69 @@ SELECT account_id, total_paid, payee_count, payee_account AS top_payee_account,
          AS top_payee_share
 FROM ranked WHERE rn = 1
 """
+
+
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's payments in order of time, numbered and with the total paid so far.
+
+    Payments made at the same moment are ordered by payment_id. Busy accounts are spread over
+    several tasks (see ``running_totals``).
+    """
+    t = Tables(spark, tables_dir)
+    payments = distinct_payments(t).select("payment_id", "account_id", "paid_at", "payee", "amount")
+    known = payments.join(t.accounts.select("account_id", "number"), "account_id")
+    numbered = running_totals(known, "account_id", ["paid_at", "payment_id"], "amount", "payment_no", "paid_to_date")
+    return numbered.select("payment_id", "account_id", "number", "paid_at", "payee", "amount", "payment_no",
+                           F.col("paid_to_date").cast("decimal(38,2)").alias("paid_to_date"))
+
+
+ACCOUNT_STATEMENT_SQL = """
+SELECT p.payment_id, p.account_id, a.number, p.paid_at, p.payee, p.amount,
+       row_number() OVER w AS payment_no, CAST(sum(p.amount) OVER w AS DECIMAL(38,2)) AS paid_to_date
+FROM (SELECT DISTINCT * FROM payments) p JOIN accounts a USING (account_id)
+WINDOW w AS (PARTITION BY p.account_id ORDER BY p.paid_at, p.payment_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def client_account_insert(spark: SparkSession, tables_dir: str, first_name: str = "Nela",
+                          last_name: str = "Brezar", city: str = "Lipovac",
+                          email: str = "nela.brezar@mail.example.org", phone: str | None = "+387 60 555 010",
+                          kind: str = "current", number: str = "2200450018820037", balance: str = "250.50",
+                          now: dt.datetime = NOW, output_dir: str | None = None) -> DataFrame:
+    """Record a new client with a first account opened today, or nothing if the e-mail is in use.
+
+    Case and trailing spaces of e-mails do not matter. Ids follow the largest existing ones. Clients and
+    accounts are kept in ``output_dir``, by default in one folder for all runs on the same ``tables_dir``,
+    and count as existing from then on. Both rows are added together or not at all.
+    """
+    t = Tables(spark, tables_dir)
+    stored = StoredTables.beside(spark, tables_dir, output_dir)
+    people = t.persons.select("person_id", "email")
+    people = people.unionByName(stored.read("clients", people.schema))
+    accounts = t.accounts.select("account_id")
+    accounts = accounts.unionByName(stored.read("accounts", accounts.schema))
+    used = F.count_if(text_key("email") == text_key(F.lit(email)))
+    found = people.agg(used.alias("used"), F.coalesce(F.max("person_id"), F.lit(0)).alias("last")).first()
+    last_account = accounts.agg(F.coalesce(F.max("account_id"), F.lit(0))).first()[0]
+    row = spark.range(1).select(
+        F.lit(found["last"] + 1).cast("bigint").alias("person_id"), F.lit(first_name).alias("first_name"),
+        F.lit(last_name).alias("last_name"), F.lit(city).alias("city"), F.lit(email).alias("email"),
+        F.lit(phone).cast("string").alias("phone"), F.lit(last_account + 1).cast("bigint").alias("account_id"),
+        F.lit(kind).alias("kind"), F.lit(number).alias("number"), F.lit(now.date()).alias("opened"),
+        to_scale0(F.lit(balance).cast("decimal(18,2)")).alias("balance"))
+    if found["used"]:
+        return row.limit(0)
+    added = stored.append({
+        "clients": row.select("person_id", "first_name", "last_name", "city", "email", "phone"),
+        "accounts": row.select("person_id", "account_id", "kind", "number", "opened", "balance")})
+    return added["clients"].join(added["accounts"], "person_id").select(*row.columns)
+
+
+CLIENT_ACCOUNT_INSERT_SQL = """
+SELECT (SELECT max(person_id) + 1 FROM persons) AS person_id, 'Nela' AS first_name, 'Brezar' AS last_name,
+       'Lipovac' AS city, 'nela.brezar@mail.example.org' AS email, '+387 60 555 010' AS phone,
+       (SELECT max(account_id) + 1 FROM accounts) AS account_id, 'current' AS kind,
+       '2200450018820037' AS number, DATE '2018-07-05' AS opened, CAST(251 AS DECIMAL(18,0)) AS balance
+WHERE NOT EXISTS (SELECT 1 FROM persons WHERE lower(rtrim(email)) = 'nela.brezar@mail.example.org')
+"""

@@ -72,6 +72,19 @@ def current_stock(t: Tables, as_of: dt.datetime | None = None,
     return latest.join(t.products.select("product_id"), "product_id", "left_semi")
 
 
+def stock_at(t: Tables, moments: dict[str, dt.datetime | None]) -> DataFrame:
+    """Stock as of several moments (None: now) from one pass over the counts.
+
+    One row per pair with known parents; each moment's column holds its count as a struct
+    (counted_at, quantity), null where the pair had none yet.
+    """
+    count = F.struct("counted_at", "quantity")
+    at = [F.max(count if moment is None else F.when(F.col("counted_at") <= ntz_literal(moment), count)).alias(name)
+          for name, moment in moments.items()]
+    counts = t.stock_levels.join(F.broadcast(t.warehouses.select("warehouse_id")), "warehouse_id", "left_semi")
+    return counts.groupBy("warehouse_id", "product_id").agg(*at).join(t.products.select("product_id"), "product_id", "left_semi")
+
+
 def stock_detail_rows(t: Tables, warehouses: DataFrame | None = None,
                       products: DataFrame | None = None) -> DataFrame:
     """Current stock beside product code, name, price and warehouse details,

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ledgerloom.functions import digit_mask, text_key, to_scale0
 from ledgerloom.operators.checks import clashes
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans.common import DISTINCT_LINES_CTE, distinct_lines, in_year
-from ledgerloom.sources import StoredTables, Tables, TableSink
+from ledgerloom.sources import RAW_SCHEMAS, StoredTables, Tables, TableSink
 
 LINE_COLUMNS = ["order_id", "line_no", "product_id", "quantity", "unit_price",
                 "discount", "line_total"]
@@ -316,3 +320,87 @@ SELECT cohort, date_diff('month', cohort, month) AS months_since, count(*) AS cu
        any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
 FROM active JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY 1, 2
 """
+
+
+def product_companions(spark: SparkSession, tables_dir: str, best: int = 5) -> DataFrame:
+    """For each product the ``best`` other products most often found on the same orders.
+
+    Each order gives every two of its products once, and the counts of each pair are added up before
+    they are shuffled. The best companions are then picked in every task first, so a product that is
+    on very many orders hands on only a few rows a task.
+    """
+    t = Tables(spark, tables_dir)
+    products = (t.order_lines.select("order_id", "product_id")
+                .join(t.products.select("product_id"), "product_id", "left_semi")
+                .groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("p"))
+                .where(F.size("p") > 1))
+    pairs = (products.select("p", F.posexplode("p").alias("i", "a"))
+             .select("a", F.explode(F.expr("slice(p, i + 2, size(p))")).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("order_count")))
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("companion_id")),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("companion_id")))).alias("c"), "order_count")
+    order = Window.partitionBy("product_id").orderBy(F.desc("order_count"), "companion_id")
+    return (both.select("c.*", "order_count").withColumn("position", F.row_number().over(order))
+            .where(F.col("position") <= best)
+            .select("product_id", "position", "companion_id", "order_count"))
+
+
+PRODUCT_COMPANIONS_SQL = """
+WITH on_order AS (
+  SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IN (SELECT product_id FROM products)),
+pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS order_count
+  FROM on_order a JOIN on_order b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, row_number() OVER w AS position, companion_id, order_count FROM pairs
+WINDOW w AS (PARTITION BY product_id ORDER BY order_count DESC, companion_id)
+QUALIFY position <= 5
+"""
+
+
+def _order_tables(folder: str, spark: SparkSession) -> dict[str, DataFrame]:
+    return {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(os.path.join(folder, name))
+            for name in ("order_headers", "order_lines", "order_warehouses")}
+
+
+def order_archive_move(spark: SparkSession, tables_dir: str, before: dt.date = dt.date(2017, 1, 1),
+                       output_dir: str | None = None) -> DataFrame:
+    """Move orders placed before a date, with their lines and warehouse rows, to an archive folder,
+    and total each customer's orders from both folders.
+
+    The other folder gets all the rest, also rows that name no order. Orders and lines of each
+    folder are reduced to a row per customer before the folders meet.
+    """
+    t = Tables(spark, tables_dir)
+    sink = TableSink(spark, "order_archive_move", output_dir)
+    old = F.col("ordered_at") < F.lit(before).cast("timestamp_ntz")
+    archived = t.order_headers.where(old).select("order_id")
+    moved = {"archive/order_headers": t.order_headers.where(old), "current/order_headers": t.order_headers.where(~old)}
+    for name in ("order_lines", "order_warehouses"):
+        moved[f"archive/{name}"] = t.get(name).join(archived, "order_id", "left_semi").select(*t.get(name).columns)
+        moved[f"current/{name}"] = t.get(name).join(archived, "order_id", "left_anti").select(*t.get(name).columns)
+    sink.write_all(moved)
+
+    def totals(folder: str) -> DataFrame:
+        tables = _order_tables(sink.path(folder), spark)
+        lines = tables["order_lines"].select("order_id", "line_no", "line_total").dropDuplicates(["order_id", "line_no"])
+        sums = lines.groupBy("order_id").agg(F.sum("line_total").alias("total"))
+        return (tables["order_headers"].select("order_id", "customer_id").join(sums, "order_id", "left")
+                .groupBy("customer_id").agg(F.count(F.lit(1)).alias(f"{folder}_orders"), F.sum("total").alias(f"{folder}_total")))
+
+    both = totals("archive").join(totals("current"), "customer_id", "full_outer")
+    return both.select(
+        "customer_id", *[F.coalesce(f"{folder}_orders", F.lit(0)).alias(name) for folder, name in
+                         (("archive", "archived_orders"), ("current", "current_orders"))],
+        *[F.coalesce(f"{folder}_total", F.lit(0)).cast("decimal(38,2)").alias(name) for folder, name in
+          (("archive", "archived_total"), ("current", "current_total"))])
+
+
+ORDER_ARCHIVE_MOVE_SQL = "WITH " + DISTINCT_LINES_CTE + """,
+totals AS (SELECT order_id, sum(line_total) AS line_sum FROM lines GROUP BY order_id)
+SELECT customer_id, count(*) FILTER (WHERE ordered_at < DATE '2017-01-01') AS archived_orders,
+       count(*) FILTER (WHERE ordered_at >= DATE '2017-01-01') AS current_orders,
+       CAST(coalesce(sum(line_sum) FILTER (WHERE ordered_at < DATE '2017-01-01'), 0) AS DECIMAL(38,2)) AS archived_total,
+       CAST(coalesce(sum(line_sum) FILTER (WHERE ordered_at >= DATE '2017-01-01'), 0) AS DECIMAL(38,2)) AS current_total
+FROM order_headers LEFT JOIN totals USING (order_id) GROUP BY customer_id
+"""

@@ -14,7 +14,7 @@ from ledgerloom.operators.changes import append_new, delete_where, survivors, up
 from ledgerloom.operators.snapshot import diff_states
 from ledgerloom.plans.common import (
     CURRENT_STOCK_CTE, DISTINCT_LINES_CTE, NOW, STOCK_DETAIL_CTE,
-    current_stock, distinct_lines, stock_detail_rows)
+    current_stock, distinct_lines, stock_at, stock_detail_rows)
 from ledgerloom.sources import StoredTables, Tables, TableSink
 
 
@@ -152,8 +152,10 @@ def stock_snapshot_diff(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     sink = TableSink(spark, "stock_snapshot_diff", output_dir)
     key = ["warehouse_id", "product_id"]
-    base = current_stock(t, as_of=base_as_of).select(*key, "quantity")
-    current = current_stock(t).select(*key, "quantity")
+    # one pass over the counts; base and difference are taken from this table
+    states = sink.write("states", stock_at(t, {"base": base_as_of, "current": None}))
+    base, current = (states.where(F.col(state).isNotNull()).select(*key, F.col(f"{state}.quantity").alias("quantity"))
+                     for state in ("base", "current"))
     diff = diff_states(base, current, key, "quantity").select(
         *key, "op", F.col("base_value").alias("base_quantity"),
         F.col("value").alias("quantity"))

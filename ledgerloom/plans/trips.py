@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import date_text, like_ci, round_to_scale, to_scale0
+from ledgerloom.functions import date_text, like_ci, ntz_literal, round_to_scale, to_scale0
 from ledgerloom.operators.changes import append_new
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.operators.sequence import previous_value
@@ -265,3 +265,40 @@ SELECT trip_id, count(*) AS booking_count, CAST(min(lead) AS INTEGER) AS min_lea
        count(*) FILTER (WHERE lead < 14) AS short_notice
 FROM leads GROUP BY trip_id
 """
+
+
+def booking_record_insert(spark: SparkSession, tables_dir: str, trip_id: int = 3, person_id: int | None = None,
+                          adults: int = 2, children: int | None = 1, now: dt.datetime = NOW,
+                          output_dir: str | None = None) -> DataFrame:
+    """Record one booking, or nothing if the person already booked that trip or either is unknown.
+
+    By default for the person with the smallest id who has not booked the trip. Bookings are kept in
+    ``output_dir``, by default in one folder for all runs on the same ``tables_dir``, and count as existing
+    from then on.
+    """
+    t = Tables(spark, tables_dir)
+    stored = StoredTables.beside(spark, tables_dir, output_dir)
+    row = spark.range(1).select(
+        F.lit(person_id).cast("bigint").alias("person_id"), F.lit(trip_id).cast("bigint").alias("trip_id"),
+        ntz_literal(now).alias("booked_at"), F.lit(adults).cast("int").alias("adults"),
+        F.lit(children).cast("int").alias("children"))
+    if t.trips.where(F.col("trip_id") == trip_id).isEmpty():
+        return row.limit(0)
+    keys = t.bookings.select("person_id", "trip_id")
+    booked = keys.unionByName(stored.read("bookings", keys.schema)).where(F.col("trip_id") == trip_id)
+    if person_id is None:
+        person_id = t.persons.join(booked, "person_id", "left_anti").agg(F.min("person_id")).first()[0]
+        row = row.withColumn("person_id", F.lit(person_id).cast("bigint"))
+    known = not t.persons.where(F.col("person_id") == F.lit(person_id)).isEmpty()
+    if not known or not booked.where(F.col("person_id") == person_id).isEmpty():
+        return row.limit(0)
+    return stored.append({"bookings": row})["bookings"]
+
+
+BOOKING_RECORD_INSERT_SQL = """
+SELECT min(person_id) AS person_id, CAST(3 AS BIGINT) AS trip_id, TIMESTAMP '2018-07-05 12:00:00' AS booked_at,
+       2 AS adults, 1 AS children
+FROM persons WHERE person_id NOT IN (SELECT person_id FROM bookings WHERE trip_id = 3)
+  AND EXISTS (SELECT 1 FROM trips WHERE trip_id = 3)
+HAVING min(person_id) IS NOT NULL
+"""

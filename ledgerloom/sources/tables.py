@@ -68,6 +68,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("product_id", T.LongType()), ("quantity", T.IntegerType()),
         ("unit_price", _D2), ("discount", T.DecimalType(5, 2)),
         ("line_total", _D2)),
+    "order_warehouses": _schema(
+        ("order_id", T.LongType()), ("first_line", T.IntegerType()), ("warehouse_id", T.ShortType())),
     "trips": _schema(
         ("trip_id", T.LongType()), ("code", T.StringType()),
         ("name", T.StringType()), ("departs", T.DateType()),

@@ -126,6 +126,20 @@ class UpsertLog:
         return upto
 
 
+class SumLog(UpsertLog):
+    """A keyed table of sums maintained as an append-only log of changes.
+
+    Each micro-batch appends what it adds to (or takes back from) every key; the
+    current table is the sum over all batches. A replayed batch appends the same
+    rows with the same batch id again, of which one counts.
+    """
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.key and c != EPOCH]
+        once = rows.dropDuplicates([*self.key, EPOCH])
+        return once.groupBy(*self.key).agg(*[F.sum(v).cast(rows.schema[v].dataType).alias(v) for v in values])
+
+
 def run_available(query_builder, checkpoint: str, available_now: bool = True,
                   processing_time: str | None = None):
     """Start a configured ``DataStreamWriter`` and, for an available-now

@@ -83,6 +83,49 @@ def test_transfer_ingest_keeps_first_copy(spark, arriving):
     assert_same_rows(df, con, "WITH " + VALID_TRANSFERS_CTE + " SELECT * FROM valid_transfers")
 
 
+DAILY_TRANSFERS_SQL = """
+WITH firsts AS (
+  SELECT * FROM transfers QUALIFY row_number() OVER (
+    PARTITION BY transfer_id ORDER BY received_at, sent_at, kind, sender_id, receiver_id,
+      purpose NULLS FIRST, amount) = 1),
+sides AS (
+  SELECT sender_id AS person_id, sent_at, 1 AS s, amount AS sa, 0 AS r, 0 AS ra FROM firsts UNION ALL
+  SELECT receiver_id, sent_at, 0, 0, 1, amount FROM firsts)
+SELECT person_id, CAST(sent_at AS DATE) AS day, sum(s) AS sent_count, sum(sa) AS sent_total,
+       sum(r) AS received_count, sum(ra) AS received_total FROM sides GROUP BY 1, 2"""
+
+
+def test_daily_transfer_totals(spark, arriving):
+    root, con = arriving
+    assert_same_rows(_twice(jobs.transfer_daily_stream_totals, spark, root, "transfers", compact_after=2),
+                     con, DAILY_TRANSFERS_SQL)
+
+
+def test_earlier_copy_read_last_takes_the_later_one_back(spark):
+    """Copies made up so that the earliest, which differs in day, parties and amount, arrives last."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerloom.sources.tables import RAW_SCHEMAS
+    t0 = dt.datetime(2016, 5, 1, 10)
+
+    def copy(day, sender, receiver, amount, received, purpose="rent"):
+        return (1, t0 + dt.timedelta(days=day), "standard", sender, receiver, purpose, Decimal(amount),
+                t0 + dt.timedelta(days=received))
+
+    files = [[copy(0, 1, 2, "5.00", 3)], [copy(0, 1, 2, "7.00", 2), copy(0, 1, 2, "9.00", 4)],
+             [copy(1, 3, 3, "2.50", 1), copy(1, 3, 4, "2.00", 1, None)]]
+    for order in (files, files[::-1]):
+        landing, out = tempfile.mkdtemp(prefix="ledgerloom-landing-"), tempfile.mkdtemp(prefix="ledgerloom-out-")
+        for rows in order:
+            (spark.createDataFrame(rows, RAW_SCHEMAS["transfers"]).coalesce(1)
+             .write.mode("append").parquet(os.path.join(landing, "transfers.parquet")))
+            df = jobs.transfer_daily_stream_totals(spark, landing, output_dir=out)
+        got = {(r["person_id"], r["day"].day, r["sent_count"], r["received_count"], r["sent_total"], r["received_total"])
+               for r in df.collect()}
+        assert got == {(3, 2, 1, 1, Decimal("2.50"), Decimal("2.50"))}
+
+
 def test_booking_totals(spark, arriving):
     root, con = arriving
     df = _twice(jobs.trip_booking_totals_stream, spark, root, "bookings", compact_after=2)
