@@ -97,7 +97,7 @@ def client_account_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["person_id", "full_name", "city", "phone", "account_id", "number",
                "balance", "payment_id", "day", "payee", "amount"]
     with_payments = payments.join(owned, "account_id").select(*columns)
-    paid_accounts = payments.select("account_id").distinct()
+    paid_accounts = t.payments.select("account_id").distinct()  # repeats do not matter here
     without = (owned.join(paid_accounts, "account_id", "left_anti")
                .select(*columns[:7], *[F.lit(None).cast(payments.schema[c].dataType).alias(c)
                                        for c in columns[7:]]))

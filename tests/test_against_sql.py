@@ -3,6 +3,7 @@ SQL run by DuckDB over the same raw tables, on the regular sample and on the
 small sample with NULLs, repeated rows and repeated keys."""
 
 import inspect
+import tempfile
 
 import pytest
 
@@ -32,19 +33,26 @@ def _pairs():
 PAIRS = list(_pairs())
 
 
+def run(job, spark, tables_dir):
+    """Run a job into a folder of its own, so that no earlier run counts."""
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, tables_dir, output_dir=tempfile.mkdtemp(prefix="ledgerloom-sql-"))
+    return job(spark, tables_dir)
+
+
 def test_every_sql_has_a_job():
     assert len(PAIRS) >= 70
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
 def test_job_matches_sql(spark, sf_dir, duck, job, sql):
-    df = job(spark, sf_dir)
+    df = run(job, spark, sf_dir)
     assert_same_rows(df, duck, sql, min_rows=0 if job.__name__ in MAY_BE_EMPTY else 1)
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
-    assert_same_rows(job(spark, odd_dir), duck_odd, sql, min_rows=0)
+    assert_same_rows(run(job, spark, odd_dir), duck_odd, sql, min_rows=0)
 
 
 def test_changes_touch_some_rows_but_not_all(spark, sf_dir):

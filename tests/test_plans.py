@@ -5,8 +5,9 @@ partition key, and date ranges pushed into the Parquet scan."""
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from test_against_sql import PAIRS
+from test_against_sql import PAIRS, run
 
 FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|BroadcastNestedLoopJoin|CartesianProduct")
 
@@ -44,10 +45,19 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_plan_shape(spark, sf_dir, job, sql):
-    plan = _plan(job(spark, sf_dir))
-    assert not FORBIDDEN.search(plan), FORBIDDEN.search(plan).group(0)
-    assert not unpartitioned_windows(plan)
+def test_plan_shape(spark, sf_dir, monkeypatch, job, sql):
+    """Of the result and of every table that the job writes."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **kw):
+        frames.append(writer._df)
+        return write(writer, *args, **kw)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    frames.append(run(job, spark, sf_dir))
+    for plan in map(_plan, frames):
+        assert not FORBIDDEN.search(plan), FORBIDDEN.search(plan).group(0)
+        assert not unpartitioned_windows(plan)
 
 
 def test_window_check_sees_unpartitioned_windows(spark):

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from ledgerloom.plans import accounts, orders, purchases, quality, transfers, trips
+from ledgerloom.plans import accounts, orders, purchases, quality, staff, transfers, trips
 from ledgerloom.sources import Tables
 from ledgerloom.sources.tables import RAW_SCHEMAS
 
@@ -220,3 +220,22 @@ def test_fanout_rejects_clashes_and_bad_batches(spark, sf_dir):
     assert {r["code"] for r in rows} == {"NEW-9"} and len(rows) == 60
     with pytest.raises(stock.RejectedBatch):
         stock.product_fanout_insert(spark, sf_dir, [("NEW-1", "a", "1"), ("new-1 ", "b", "2")])
+
+
+def test_sales_on_dates_select_by_every_condition(spark):
+    """One order on a wanted date by a senior woman, and one of each kind that must not count."""
+    day, other = dt.datetime(2017, 8, 22, 9), dt.datetime(2017, 8, 23, 9)
+    old = dict(kind="employee", born=dt.date(1950, 1, 1))
+    sellers = [person(1, "Iva", "Kos", title="Ms.", **old), person(2, "Ivo", "Kos", title="Mr.", **old)]
+    names = [(1, "Grape", None), (2, "rice", None), (3, "Plum", None), (4, "Gourd", "Fruit")]
+    placed = [(1, 1, day), (2, 2, day), (3, 1, other)]
+    folder = write_tables(spark, {
+        "persons": sellers,
+        "products": [dict(product_id=i, code=f"C{i}", name=n, category=c, list_price=D("2.50"), listed_at=T0)
+                     for i, n, c in names],
+        "order_headers": [dict(order_id=o, number=f"SO-{o}", customer_id=9, employee_id=e, ordered_at=at, source="web",
+                               ship_name="A B", ship_city="X") for o, e, at in placed],
+        "order_lines": [dict(order_id=o, line_no=i, product_id=i, quantity=i + 1) for o, _, _ in placed for i in range(1, 5)]})
+    rows = [tuple(r) for r in staff.staff_sales_on_dates(spark, folder).collect()]
+    assert sorted(rows) == [("Iva Kos", "Grape", "N/A", "2 kom", "5,00 KM", day.date()),
+                            ("Iva Kos", "rice", "N/A", "3 kom", "7,50 KM", day.date())]
