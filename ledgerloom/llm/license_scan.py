@@ -96,8 +96,7 @@ def evaluate_expression(expression: str) -> tuple[set[str], float] | None:
             break
         at = token.end()
     while want_value and operators:
-        operators.pop()
-        want_value = bool(operators) and operators[-1] == "("
+        want_value = operators.pop() == "("  # an operator had its left side at least
     while operators:
         if operators[-1] == "(":
             operators.pop()
@@ -121,8 +120,10 @@ def scan_text(text: str | None) -> tuple:
     line = f" {b' '.join(words).decode()} "
     base, labels, score, freedom, grant = [], set(), 0.0, [], -GRANT_REACH - 1
     base_labels = set()
-    for end, phrase in _automaton().iter(line):
-        at = line.count(" ", 0, end - len(phrase)) - 1  # words before the phrase
+    blanks, counted = 0, 0
+    for end, phrase in _automaton().iter(line):  # by ascending end
+        blanks, counted = blanks + line.count(" ", counted, end + 1), end + 1
+        at = blanks - phrase.count(" ") - 2  # words before the phrase
         if phrase in GRANTS:
             grant = at + 2
         elif phrase == TAG:
