@@ -51,6 +51,8 @@ TEMPLATE = re.compile(r"(?:(?:\$\{[^{}]*\}|\$\([^()]*\)|\$(?:[A-Z_][A-Z0-9_]*|[a
                       r"|\{[A-Za-z_][\w.]*\})[:@/._-]*)+")
 PHRASE = 0.8  # values with blanks count under clearly sensitive names only
 MIN_SCORE = 0.5
+SCORED = 256  # characters that tell how random a long value is
+LONGEST_CALL = 4096  # no name, word or call without a blank is longer
 
 
 def name_sensitivity(name: str) -> float:
@@ -83,10 +85,26 @@ def names_before(before: str, operator: str) -> list[str]:
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
-    """(start, end, score) of every literal assigned to a name, directly or through constants."""
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
-    scores: dict[tuple[int, int], float] = {}
+    """(start, end, score) of every literal assigned to a name, directly or through constants.
+
+    Long values without quotes and those joined from constants are scored by their first
+    ``SCORED`` characters, but all of their text and literals take part. Time grows with the text's length, however often constants are
+    joined or assignments follow one another without a blank.
+    """
+    # literals and assigned values in order of appearance; ``parts`` are earlier entries that a value is made of
+    spans: list[tuple[int, int] | None] = []
+    parts: list[list[int]] = []
+    scores: list[float] = []
+
+    def enter(span: tuple[int, int] | None, made_of: list[int], score: float = 0.0) -> int:
+        spans.append(span)
+        parts.append(made_of)
+        scores.append(score)
+        return len(spans) - 1
+
+    constants: dict[str, tuple[str, int]] = {}
     after = 0
+    bare_ends = dict.fromkeys((BARE, BARE_IN_ADDRESS), 0)  # where the last value without quotes ended
     for operator in OPERATOR.finditer(text):
         if operator.start() < after:
             continue  # inside the value just read
@@ -95,35 +113,51 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
         if not names:
             continue
         sensitivity = max(map(name_sensitivity, names))
-        value, spans, at = "", [], operator.end()
+        value, made_of, at = "", [], operator.end()
         while term := TERM.match(text, at):
             if term[3] is None:
                 quoted = 1 if term[1] is not None else 2
                 value += term[quoted]
-                spans.append(term.span(quoted))
+                made_of.append(enter(term.span(quoted), []))
             elif term[3] in constants:
-                known, where = constants[term[3]]
+                known, entry = constants[term[3]]
                 value += known
-                spans += where
+                made_of.append(entry)
             else:
                 break
             at = term.end()
             if not (plus := PLUS.match(text, at)):
                 break
             at = plus.end()
-        if spans:
+        if made_of:
             after = at
-            constants.update(dict.fromkeys(names, (value, spans)))
-        elif sensitivity:
+            entry = enter(None, made_of, sensitivity * literal_strength(value) if sensitivity else 0.0)
+            constants.update(dict.fromkeys(names, (value[:SCORED], entry)))
+        elif sensitivity >= MIN_SCORE:
             in_address = text[max(0, operator.start() - len(names[0]) - 1)] in "?&"
-            bare = (BARE_IN_ADDRESS if in_address else BARE).match(text, operator.end())
-            if bare and not is_reference(bare[1]):
-                value, spans = bare[1], [bare.span(1)]  # may hold further assignments
-        if spans:
-            score = sensitivity * literal_strength(value)
-            for span in spans:
-                scores[span] = max(score, scores.get(span, 0.0))
-    return [(a, b, s) for (a, b), s in scores.items() if b > a]
+            pattern = BARE_IN_ADDRESS if in_address else BARE
+            first, end = operator.end(), bare_ends[pattern]
+            if first < end and text[first] not in "=:\"'":  # within a value read before, which ends where this one does
+                span = (first, end)
+            elif bare := pattern.match(text, first):
+                span = bare.span(1)
+                bare_ends[pattern] = span[1]
+            else:
+                continue
+            if span[1] - span[0] > LONGEST_CALL or not is_reference(text[span[0]:span[1]]):
+                score = sensitivity * literal_strength(text[span[0]:min(span[1], span[0] + SCORED)])
+                enter(span, [], score)
+                if score >= MIN_SCORE:
+                    after = span[1]
+                # else it may hold further assignments
+    for entry in range(len(spans) - 1, -1, -1):
+        for part in parts[entry]:
+            scores[part] = max(scores[part], scores[entry])
+    best: dict[tuple[int, int], float] = {}
+    for span, score in zip(spans, scores):
+        if span and span[1] > span[0]:
+            best[span] = max(score, best.get(span, 0.0))
+    return [(a, b, score) for (a, b), score in best.items()]
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
