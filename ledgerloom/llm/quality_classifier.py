@@ -26,6 +26,7 @@ from ledgerloom.llm.words import read, struct_type
 BUCKETS = 1 << 18
 #: Words, and what stands between them: runs of signs tell markup and shouting from prose.
 FEATURE = re.compile(r"\w+|[^\w\s]+")
+TOP_GRADE = 2
 MIN_DOCUMENTS = 8  # rated documents that must share a feature before it counts
 
 
@@ -47,9 +48,15 @@ class GradeModel:
 
 
 def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = 150,
-               penalty: float = 1e-3) -> GradeModel:
-    """Maximum likelihood by Adam steps over all examples; ``penalty`` shrinks weights."""
-    top = int(grades.max(initial=1))
+               penalty: float = 1e-3, top: int = TOP_GRADE) -> GradeModel:
+    """Maximum likelihood by Adam steps over all examples; ``penalty`` shrinks weights.
+
+    Grades go from 0 to ``top``, whether or not examples have them all. Without any
+    example all grades are equally likely for every text.
+    """
+    if not features:
+        above = np.arange(top, 0, -1) / (top + 1)
+        return GradeModel(np.zeros(BUCKETS), np.log((1 - above) / above))
     columns = np.concatenate([*features, np.zeros(0, dtype=np.int64)]).astype(np.int64)
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
     common = np.bincount(columns, minlength=BUCKETS) >= MIN_DOCUMENTS
