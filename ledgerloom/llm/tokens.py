@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 #: How byte-level vocabularies split text when their file names no pattern.
 BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                     r"|\s+(?!\S)|\s+")
-#: Separators that libraries class differently, and letters with special lower case.
-UNSURE = re.compile("[\x1c-\x1f\x85İΣ]")
+#: Separators and recent letters that libraries class differently, and letters with special lower case.
+UNSURE = re.compile("[\x1c-\x1f\x85İΣ\u088f\u0c5c\u0cdc\u1c89\u208f\u209d-\u209f]")
 #: These, and characters on whose class Python's own patterns may differ.
 RARE = re.compile("[\x1c-\x1f\x85²³¹¼-¾İΣ\u0600-\U0010ffff]")
 MAX_PIECES = 1_000_000  # remembered per worker; beyond, it starts anew
@@ -66,16 +66,18 @@ def _own_pattern(pattern: str) -> str:
 
 
 class TextEncoder:
-    """Encodes whole texts with a tokenizer file, without special tokens.
+    """Encodes whole texts with a tokenizer file, without adding special tokens.
 
-    Strings of special tokens inside a text count as ordinary text.
+    Strings of special tokens inside a text get the ids of these tokens, as the
+    tokenizers library gives them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        special = [re.escape(t["content"]) for t in spec.get("added_tokens", [])]
+        self.has_special = re.compile("|".join(special) or r"(?!)").search
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
         pattern = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), BYTE_LEVEL_SPLIT)
         self.split = regex.compile(pattern).findall
@@ -86,7 +88,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         rare = RARE.search(text)
-        if rare and UNSURE.search(text):
+        if rare and UNSURE.search(text) or self.has_special(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self.lowers:
             text = unicodedata.normalize("NFC", text).lower()
