@@ -83,7 +83,7 @@ def weigh(found: tuple[np.ndarray, np.ndarray], rarity: np.ndarray) -> np.ndarra
     return found[1] * rarity[found[0] & np.uint64(RARITY_BUCKETS - 1)]
 
 
-_recent_shingles = lru_cache(maxsize=4096)(shingles)  # a pivot meets many texts in a row
+_recent_shingles = lru_cache(maxsize=512)(shingles)  # a pivot meets many texts in a row
 
 
 def similarity(a: str, b: str, rarity: np.ndarray) -> float:
