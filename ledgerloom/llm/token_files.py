@@ -18,6 +18,7 @@ side.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -173,6 +174,10 @@ def write_token_file(ids: DataFrame, path: str, key: str = "doc_id") -> None:
                           "id long, length long").coalesce(1).write.parquet(os.path.join(path, "code"))
     kinds = T.StructType([ids.schema[key], *struct_type(
         n_ids="long", bits="binary", checkpoints="longs").fields])
+    # ranges of keys come from the keys alone, so that ids are coded only once
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ids.select(key).repartitionByRange(parts, key).groupBy(F.spark_partition_id()).agg(F.min(key).alias("low"))
+    bounds = sorted(r["low"] for r in ranges.collect() if r["low"] is not None)[1:]  # a row per range
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,9 +185,10 @@ def write_token_file(ids: DataFrame, path: str, key: str = "doc_id") -> None:
                 part = batch.slice(at, 256)
                 docs = [np.frombuffer(b, dtype="<u4") for b in part.column(1).to_pylist()]
                 bits, marks = encode_ids(docs, lengths, codes)
+                place = [0 if k is None else bisect_right(bounds, k) for k in part.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(d) for d in docs], pa.int64()), pa.array(bits, pa.binary()),
-                     pa.array(marks, pa.list_(pa.int64()))], names=kinds.names)
+                     pa.array(marks, pa.list_(pa.int64())), pa.array(place, pa.int32())], names=[*kinds.names, "place"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, part = 0, TaskContext.get().partitionId()
@@ -194,9 +200,8 @@ def write_token_file(ids: DataFrame, path: str, key: str = "doc_id") -> None:
                 [*batch.columns, pa.array(np.full(len(n), part), pa.int32()), pa.array(first, pa.int64())],
                 names=[*kinds.names, "part", "first"])
 
-    coded = ids.select(key, "ids").mapInArrow(encode, kinds)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = coded.repartitionByRange(parts, key).sortWithinPartitions(key)
+    coded = ids.select(key, "ids").mapInArrow(encode, T.StructType([*kinds.fields, T.StructField("place", T.IntegerType())]))
+    ordered = coded.repartitionById(len(bounds) + 1, "place").drop("place").sortWithinPartitions(key)
     placed = T.StructType([*kinds.fields, T.StructField("part", T.IntegerType()),
                            T.StructField("first", T.LongType())])
     ordered.mapInArrow(number, placed).write.parquet(os.path.join(path, "documents"))
