@@ -34,28 +34,50 @@ def _sliced(df: DataFrame, key: str, order: Sequence[str], partitions: int | Non
               .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
 
 
-def running_totals(df: DataFrame, key: str, order: Sequence[str], value: str, number: str,
-                   total: str, partitions: int | None = None) -> DataFrame:
-    """Number the rows of every ``key`` 1, 2, 3 ... in ``order`` (which must be total within a key)
-    and add up ``value`` so far, this row included.
+def running_sums(df: DataFrame, key: str, order: Sequence[str], sums: dict[str, str],
+                 partitions: int | None = None) -> DataFrame:
+    """Add up values within every ``key`` in ``order`` (which must be total within a key).
 
-    At most one key reaches into a slice from the one before, so what is carried over is one row a
-    slice and is broadcast.
+    ``sums`` names a column for each value; it gets the sum so far, this row included, and is null as long
+    as no value was there. At most one key reaches into a slice from the one before, so what is carried over
+    is one row a slice and is broadcast.
     """
     sliced = _sliced(df, key, order, partitions)
     within = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({number: F.count(F.lit(1)).over(within), total: F.sum(value).over(within)})
+    local = sliced.withColumns({out: F.sum(value).over(within) for out, value in sums.items()})
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (sliced.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
-               .select("_slice", key, F.sum("_n").over(earlier).alias("_n"), F.sum("_sum").over(earlier).alias("_sum"))
-               .where(F.col("_n").isNotNull()))
+    before = {out: f"_{i}" for i, out in enumerate(sums)}
+    carried = (sliced.groupBy("_slice", key).agg(*[F.sum(sums[out]).alias(name) for out, name in before.items()])
+               .select("_slice", key, F.count(F.lit(1)).over(earlier).alias("_n"),
+                       *[F.sum(name).over(earlier).alias(name) for name in before.values()])
+               .where(F.col("_n") > 0).drop("_n"))
     joined = local.join(F.broadcast(carried), ["_slice", key], "left")
+    both = {out: F.when(F.col(out).isNotNull() | F.col(name).isNotNull(),
+                        F.coalesce(out, F.lit(0)) + F.coalesce(name, F.lit(0))) for out, name in before.items()}
+    return joined.withColumns(both).drop("_slice", *before.values())
+
 
-    def plus(own: str, before: str):
-        both = F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0))
-        return F.when(F.col(own).isNotNull() | F.col(before).isNotNull(), both)
+def running_totals(df: DataFrame, key: str, order: Sequence[str], value: str, number: str,
+                   total: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows of every ``key`` 1, 2, 3 ... in ``order`` and add up ``value`` so far."""
+    counted = df.withColumn("_one", F.lit(1).cast("long"))
+    return running_sums(counted, key, order, {number: "_one", total: value}, partitions).drop("_one")
 
-    return joined.withColumns({number: plus(number, "_n"), total: plus(total, "_sum")}).drop("_slice", "_n", "_sum")
+
+def latest_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
+                 partitions: int | None = None) -> DataFrame:
+    """Add column ``out``: the last ``value`` that is not null up to each row of its ``key``, this row
+    included, in ``order`` (which must be total within a key)."""
+    sliced = _sliced(df, key, order, partitions)
+    within = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumn(out, F.last(value, ignorenulls=True).over(within))
+    last = pick_per_key(sliced.withColumn("_known", F.col(value).isNotNull()), ["_slice", key],
+                        ["_known", *order], [value])
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (last.select("_slice", key, F.last(value, ignorenulls=True).over(earlier).alias("_carried"))
+               .where(F.col("_carried").isNotNull()))  # one key a slice at most
+    return (local.join(F.broadcast(carried), ["_slice", key], "left")
+                 .withColumn(out, F.coalesce(out, "_carried")).drop("_slice", "_carried"))
 
 
 def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import full_name, hash_rank, like_ci, text_key, to_scale0
 from ledgerloom.operators.changes import referenced, survivors, update_where
 from ledgerloom.operators.dedup import pick_per_key
-from ledgerloom.operators.sequence import running_totals
+from ledgerloom.operators.sequence import running_sums, running_totals
 from ledgerloom.plans.common import NOW, first_accounts
 from ledgerloom.sources import StoredTables, Tables, TableSink
 
@@ -440,3 +440,45 @@ SELECT (SELECT max(person_id) + 1 FROM persons) AS person_id, 'Nela' AS first_na
        '2200450018820037' AS number, DATE '2018-07-05' AS opened, CAST(251 AS DECIMAL(18,0)) AS balance
 WHERE NOT EXISTS (SELECT 1 FROM persons WHERE lower(rtrim(email)) = 'nela.brezar@mail.example.org')
 """
+
+
+def unusual_payments(spark: SparkSession, tables_dir: str, days: int = 365, factor: int = 10,
+                     least: int = 3) -> DataFrame:
+    """Payments of more than ``factor`` times what their account paid on average in the ``days`` before.
+
+    At least ``least`` earlier payments must tell. Later payments and times of arrival change nothing. The sums
+    over a payment's history are the difference of the account's running sums at the
+    history's end and beginning, which marks among the payments pick up; so busy accounts are spread over several tasks.
+    """
+    t = Tables(spark, tables_dir)
+    payments = (distinct_payments(t).where(F.col("account_id").isNotNull() & (F.col("amount") > 0))
+                .select("payment_id", "account_id", "paid_at", "payee", "amount"))
+    begin = (F.col("paid_at") - F.expr(f"INTERVAL {int(days) * 24} HOURS")).cast("timestamp_ntz")
+    # marks stand before payments of the same moment: those of the first moment count, those of the last do not
+    steps = F.explode(F.array(*[
+        F.struct(at.alias("at"), F.lit(step).alias("step"), n.cast("long").alias("n"), amount.alias("paid"))
+        for at, step, n, amount in (
+            (begin, 0, F.lit(0), F.lit(0).cast("decimal(18,2)")),
+            (F.col("paid_at"), 1, F.lit(0), F.lit(0).cast("decimal(18,2)")),
+            (F.col("paid_at"), 2, F.lit(1), F.col("amount")))])).alias("s")
+    summed = running_sums(payments.select("payment_id", "account_id", steps).select("payment_id", "account_id", "s.*"),
+                          "account_id", ["at", "step", "payment_id"], {"count": "n", "total": "paid"})
+    sign = F.when(F.col("step") == 1, 1).otherwise(-1)
+    history = (summed.where("step < 2").groupBy("payment_id")
+               .agg(F.sum(sign * F.col("count")).alias("history_count"), F.sum(sign * F.col("total")).alias("_paid"))
+               .where(F.col("history_count") >= least))
+    unusual = payments.join(history, "payment_id").where(
+        F.col("amount").cast("decimal(20,2)") * F.col("history_count").cast("decimal(12,0)")
+        > F.col("_paid").cast("decimal(34,2)") * F.lit(factor))
+    return unusual.select("payment_id", "account_id", "paid_at", "payee", "amount", "history_count",
+                          (F.col("_paid").cast("double") / F.col("history_count")).alias("history_average"))
+
+
+UNUSUAL_PAYMENTS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM payments WHERE account_id IS NOT NULL AND amount > 0)
+SELECT p.payment_id, any_value(p.account_id) AS account_id, any_value(p.paid_at) AS paid_at, any_value(p.payee) AS payee,
+       any_value(p.amount) AS amount, count(*) AS history_count, avg(h.amount) AS history_average
+FROM once p JOIN once h ON h.account_id = p.account_id AND h.paid_at < p.paid_at
+  AND h.paid_at >= p.paid_at - INTERVAL 8760 HOUR
+GROUP BY p.payment_id HAVING count(*) >= 3 AND any_value(p.amount) * count(*) > 10 * sum(h.amount)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import date_text, like_ci, ntz_literal, round_to_scale, to_scale0
 from ledgerloom.operators.changes import append_new
 from ledgerloom.operators.dedup import pick_per_key
-from ledgerloom.operators.sequence import previous_value
+from ledgerloom.operators.sequence import latest_value, previous_value
 from ledgerloom.plans.common import (
     NOW, PRICE_HISTORY_CTE, VALID_BOOKINGS_CTE, valid_bookings, valid_price_requests)
 from ledgerloom.sources import StoredTables, Tables, TableSink
@@ -302,3 +302,39 @@ FROM persons WHERE person_id NOT IN (SELECT person_id FROM bookings WHERE trip_i
   AND EXISTS (SELECT 1 FROM trips WHERE trip_id = 3)
 HAVING min(person_id) IS NOT NULL
 """
+
+
+def booking_invoice_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Invoice every booking at the price in force when it was booked, children at half price.
+
+    Bookings and price requests of a trip are put in one order of time, in which each booking takes the last
+    price before it. So no booking meets all requests of its trip, and busy trips are spread over several tasks.
+    """
+    t = Tables(spark, tables_dir)
+    requests = valid_price_requests(t).select(
+        "trip_id", F.col("requested_at").alias("at"), F.lit(0).alias("booking"), F.col("update_id").alias("id"), "new_price")
+    bookings = valid_bookings(t).select(
+        "trip_id", F.col("booked_at").alias("at"), F.lit(1).alias("booking"), F.col("person_id").alias("id"),
+        "adults", "children")
+    both = requests.unionByName(bookings, allowMissingColumns=True)
+    priced = latest_value(both, "trip_id", ["at", "booking", "id"], "new_price", "asked").where("booking = 1")
+    price = F.coalesce("asked", "price")
+    half = F.coalesce("children", F.lit(0)) * price * F.lit(0.5).cast("decimal(2,1)")
+    rows = priced.join(t.trips.select("trip_id", "price"), "trip_id").select(
+        F.col("id").alias("person_id"), "trip_id", F.col("at").alias("booked_at"), price.alias("price"),
+        (F.col("adults") * price).cast("decimal(38,2)").alias("adult_amount"),
+        F.round(half, 2).cast("decimal(38,2)").alias("child_amount"))
+    rows = rows.withColumn("amount", (F.col("adult_amount") + F.col("child_amount")).cast("decimal(38,2)"))
+    return TableSink(spark, "booking_invoice_build", output_dir).write("invoices", rows)
+
+
+BOOKING_INVOICE_BUILD_SQL = "WITH " + VALID_BOOKINGS_CTE + """,
+priced AS (
+  SELECT b.*, coalesce((SELECT arg_max(u.new_price, (u.requested_at, u.update_id)) FROM price_updates u
+                        WHERE u.trip_id = b.trip_id AND u.new_price > 0 AND u.requested_at <= b.booked_at), t.price) AS price
+  FROM valid_bookings b JOIN trips t USING (trip_id)),
+parts AS (
+  SELECT person_id, trip_id, booked_at, price, CAST(adults * price AS DECIMAL(38,2)) AS adult_amount,
+         CAST(round(coalesce(children, 0) * price * 0.5, 2) AS DECIMAL(38,2)) AS child_amount FROM priced)
+SELECT *, adult_amount + child_amount AS amount FROM parts
+"""
