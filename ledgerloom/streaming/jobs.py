@@ -204,11 +204,12 @@ def transfer_daily_stream_totals(spark: SparkSession, tables_dir: str,
     def add(batch: DataFrame, epoch_id: int) -> None:
         money = F.col("sign") * F.col("amount").cast("decimal(20,0)")
         none, nothing = F.lit(0).cast("long"), F.lit(0).cast("decimal(31,0)")
-        sides = F.array(*[
-            F.struct(F.col(side).alias("person_id"),
-                     (F.col("sign") if sent else none).alias("sent"), (money if sent else nothing).cast("decimal(31,0)").alias("out"),
-                     (none if sent else F.col("sign")).alias("received"), (nothing if sent else money).cast("decimal(31,0)").alias("in"))
-            for side, sent in (("sender_id", True), ("receiver_id", False))])
+        one, paid = F.col("sign"), money.cast("decimal(31,0)")
+        sides = F.array(
+            F.struct(F.col("sender_id").alias("person_id"), one.alias("sent"), paid.alias("out"),
+                     none.alias("received"), nothing.alias("in")),
+            F.struct(F.col("receiver_id").alias("person_id"), none.alias("sent"), nothing.alias("out"),
+                     one.alias("received"), paid.alias("in")))
         day = F.to_date(F.col("sent_at").cast("timestamp_ntz"))
         sums = (batch.select(day.alias("day"), F.explode(sides).alias("s")).groupBy("s.person_id", "day").agg(
             F.sum("s.sent").alias("sent_count"), (F.sum("s.out") / 100).cast("decimal(38,2)").alias("sent_total"),
