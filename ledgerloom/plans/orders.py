@@ -14,7 +14,7 @@ from ledgerloom.functions import digit_mask, text_key, to_scale0
 from ledgerloom.operators.checks import clashes
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.operators.keys import assign_dense_keys
-from ledgerloom.plans.common import DISTINCT_LINES_CTE, distinct_lines, in_year
+from ledgerloom.plans.common import DISTINCT_LINES_CTE, distinct_lines, in_day_range, in_year
 from ledgerloom.sources import RAW_SCHEMAS, StoredTables, Tables, TableSink
 
 LINE_COLUMNS = ["order_id", "line_no", "product_id", "quantity", "unit_price",
@@ -404,3 +404,32 @@ SELECT customer_id, count(*) FILTER (WHERE ordered_at < DATE '2017-01-01') AS ar
        CAST(coalesce(sum(line_sum) FILTER (WHERE ordered_at >= DATE '2017-01-01'), 0) AS DECIMAL(38,2)) AS current_total
 FROM order_headers LEFT JOIN totals USING (order_id) GROUP BY customer_id
 """
+
+
+def product_purchase_forecast(spark: SparkSession, tables_dir: str,
+                              start: dt.date = dt.date(2018, 6, 7)) -> DataFrame:
+    """Units of each product expected in the four weeks from ``start``, and how many to buy beyond the stock on hand.
+
+    The forecast is the average over the thirteen four-week periods before ``start``; returns subtract, and
+    it is never negative. Products without stock figure have no amount to buy.
+    """
+    t = Tables(spark, tables_dir)
+    year = in_day_range("ordered_at", start - dt.timedelta(weeks=52), start - dt.timedelta(days=1))
+    sold = (distinct_lines(t, "product_id", "quantity", orders=t.order_headers.where(year))
+            .groupBy("product_id").agg(F.sum("quantity").alias("units")))
+    forecast = F.greatest(F.coalesce("units", F.lit(0)) / F.lit(13.0), F.lit(0.0))
+    missing = F.greatest(F.ceil(F.col("forecast") - F.col("on_hand")), F.lit(0).cast("long"))
+    return (t.products.select("product_id", "on_hand").join(sold, "product_id", "left")
+            .select("product_id", forecast.alias("forecast"), "on_hand")
+            .withColumn("to_buy", F.when(F.col("on_hand").isNotNull(), missing)))
+
+
+PRODUCT_PURCHASE_FORECAST_SQL = "WITH " + DISTINCT_LINES_CTE + """,
+sold AS (
+  SELECT product_id, sum(quantity) AS units FROM lines JOIN order_headers USING (order_id)
+  WHERE ordered_at >= DATE '2017-06-08' AND ordered_at < DATE '2018-06-07' GROUP BY product_id),
+expected AS (
+  SELECT p.product_id, greatest(coalesce(units, 0) / 13.0, 0) AS forecast, p.on_hand
+  FROM products p LEFT JOIN sold USING (product_id))
+SELECT *, CASE WHEN on_hand IS NOT NULL THEN greatest(CAST(ceil(forecast - on_hand) AS BIGINT), 0) END AS to_buy FROM expected
+"""

@@ -162,3 +162,11 @@ def test_previous_value_splits_a_hot_key(spark):
         want[i] = last.get(k)
         last[k] = v
     assert got == want
+
+
+def test_dense_keys_keep_columns_with_any_name(spark):
+    names = ["_mid", "_part", "_POS", "_offset", "__mid"]
+    df = spark.createDataFrame([(i, i, i, i, i) for i in range(20)], ", ".join(f"{n} long" for n in names))
+    got = assign_dense_keys(df, ["_mid"], "seq", partitions=3)
+    assert got.columns == [*names, "seq"]
+    assert sorted(tuple(r) for r in got.collect()) == [(i,) * 5 + (i + 1,) for i in range(20)]
