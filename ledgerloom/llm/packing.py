@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.llm.tokens import encoder, map_texts, vocabulary
-from ledgerloom.llm.words import read
+from ledgerloom.llm.words import free_name, read
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.session import ensure_checkpoint_dir
 
@@ -187,8 +187,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: list[str], length: str
         return pd.DataFrame({"sequence_id": sequence + (at - first) // per,
                              "offset": offset + (at - first) % per * n})
 
-    numbered = assign_dense_keys(fixed, [length, *order], "_number")
-    return numbered.withColumn("_place", place("_number")).select("*", "_place.*").drop("_place", "_number")
+    number, found = free_name(fixed, "number", "place")
+    numbered = assign_dense_keys(fixed, [length, *order], number)
+    return numbered.withColumn(found, place(number)).select("*", f"{found}.*").drop(found, number)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
