@@ -133,14 +133,13 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM lines)
 """
 
 
-def person_duplicate_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve persons that share an e-mail or phone (transitively) to one
-    master id, the smallest person_id of the group.
+def duplicate_groups(t: Tables) -> DataFrame:
+    """(person_id, master_id) of persons that share an e-mail or phone with
+    others, directly or through a chain; the smallest id names the group.
 
     Each shared key links its persons to the key's smallest person (a star,
     not all pairs), then connected components close the links transitively.
     """
-    t = Tables(spark, tables_dir)
     email_key = F.lower(F.trim("email"))
     phone_key = F.regexp_replace(F.col("phone"), r"\D", "")
     keys = (t.persons.select("person_id", F.concat(F.lit("e:"), email_key).alias("k"))
@@ -150,8 +149,13 @@ def person_duplicate_resolution(spark: SparkSession, tables_dir: str) -> DataFra
     hubs = keys.groupBy("k").agg(F.min("person_id").alias("hub"), F.count(F.lit(1)).alias("_n"))
     edges = (keys.join(hubs.where(F.col("_n") > 1), "k")
              .select(F.col("person_id").alias("src"), F.col("hub").alias("dst")))
-    comps = connected_components(edges, "src", "dst")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (comps.join(sizes, "component").where(F.col("group_size") > 1)
-            .select(F.col("node").alias("person_id"), F.col("component").alias("master_id"),
-                    "group_size"))
+    return connected_components(edges, "src", "dst").select(
+        F.col("node").alias("person_id"), F.col("component").alias("master_id"))
+
+
+def person_duplicate_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve persons that share an e-mail or phone (transitively) to one
+    master id, the smallest person_id of the group."""
+    groups = duplicate_groups(Tables(spark, tables_dir))
+    sizes = groups.groupBy("master_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes.where("group_size > 1"), "master_id").select("person_id", "master_id", "group_size")

@@ -9,10 +9,10 @@ import pytest
 
 from conftest import assert_same_rows, rows_of
 from ledgerloom.plans import (
-    accounts, analytics, catalog, orders, purchases, quality, snapshots, staff, stock,
+    accounts, analytics, catalog, orders, people, purchases, quality, snapshots, staff, stock,
     transfers, trips, warehousing)
 
-MODULES = [accounts, analytics, catalog, orders, purchases, quality, snapshots, staff, stock,
+MODULES = [accounts, analytics, catalog, orders, people, purchases, quality, snapshots, staff, stock,
            transfers, trips, warehousing]
 
 # Jobs whose defaults select nothing on the small samples (only a few senior staff exist there).
