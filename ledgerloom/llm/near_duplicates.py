@@ -11,19 +11,18 @@ is 0.8 or more.
    samples over all shingles; one that occurs n times counts as n numbered parts.
 3. The signature's first places are cut into bands. Texts that share a band meet the
    most central text of that bucket first, which joins most of a large class at once.
-   Only a text that all others of the bucket have met leaves it. More and more of the
-   rest are met in each later round, those of small classes first, until all that is
-   left of the bucket is of one class. No link between texts of a bucket is lost.
-4. Pairs whose signatures agree well enough are verified on the whole texts.
-   Verified pairs form the classes. Two bits per place of the signature go along
-   for that, so rows stay narrow when they are exchanged.
+   Pairs whose signatures agree well enough are verified on the whole texts.
+4. What is left of a bucket, if it is of several classes, is cut into blocks of bounded
+   size. Every two blocks meet in a task of their own, which compares the signatures of
+   all texts of different classes, then the whole texts where these agree, each pair in
+   the first bucket that it shares. Only links that join classes leave the task. No link
+   between texts of a bucket is lost, and the classes are those that the links form.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,12 +40,12 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 PLACES = 480  # the bands take the first of them, the estimate of similarity all
 RARITY_BUCKETS = 1 << 16
-SHORT = 4000  # characters of texts whose shingles are kept for the next comparisons
-MORE_PIVOTS = 64  # times as many in each further round
+#: Texts and characters in one of the two blocks that a task compares.
+BLOCK_ROWS, BLOCK_CHARS = 1024, 1 << 22
+SALTS = 16  # parts into which the copies of one text are dealt
 #: How far below the threshold the signatures' agreement may lie before a pair is
 #: ruled out unread: four standard errors of the estimate.
 MARGIN = 0.087
-SKETCH = [f"s{i}" for i in range(PLACES // 32)]  # two bits per place, 32 places in each number
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -83,19 +82,25 @@ def weigh(found: tuple[np.ndarray, np.ndarray], rarity: np.ndarray) -> np.ndarra
     return found[1] * rarity[found[0] & np.uint64(RARITY_BUCKETS - 1)]
 
 
-_recent_shingles = lru_cache(maxsize=512)(shingles)  # a pivot meets many texts in a row
+def weighted(text: str | None, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's distinct shingles, in order, and their weights."""
+    found = shingles(text)
+    return found[0], weigh(found, rarity)
 
 
-def similarity(a: str, b: str, rarity: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts; 0 if either has no words."""
-    x, y = (_recent_shingles(t) if len(t) < SHORT else shingles(t) for t in (a, b))
-    u, v = weigh(x, rarity), weigh(y, rarity)
+def shared_weight(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two texts' shingles; 0 if either has none."""
+    (x, u), (y, v) = a, b
     if not len(u) or not len(v):
         return 0.0
-    at = np.minimum(np.searchsorted(y[0], x[0]), len(v) - 1)
-    common = np.minimum(u, v[at])[y[0][at] == x[0]].sum()
-    total = u.sum() + v.sum() - common
-    return float(common / total) if total else 0.0
+    at = np.minimum(np.searchsorted(y, x), len(v) - 1)
+    common = np.minimum(u, v[at])[y[at] == x].sum()
+    return float(common / (u.sum() + v.sum() - common))
+
+
+def similarity(a: str | None, b: str | None, rarity: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two texts; 0 if either has no words."""
+    return shared_weight(weighted(a, rarity), weighted(b, rarity))
 
 
 def signatures(texts: list[str | None], rarity: np.ndarray) -> list[tuple[list[int], list[int]]]:
@@ -139,7 +144,7 @@ def signatures(texts: list[str | None], rarity: np.ndarray) -> list[tuple[list[i
         bands = _mix(bands * _ODD[3] + rows[:, :, k])
     bits = drawn & np.uint64(3)
     shifts = np.arange(0, 64, 2, dtype=np.uint64)
-    sketches = np.bitwise_or.reduce(bits.reshape(len(full), len(SKETCH), 32) << shifts, axis=2)
+    sketches = np.bitwise_or.reduce(bits.reshape(len(full), PLACES // 32, 32) << shifts, axis=2)
     for i, row, sketch in zip(full, bands.view(np.int64).tolist(), sketches.view(np.int64).tolist()):
         keys[i] = (row, sketch)
     return keys
@@ -168,16 +173,59 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _agreement() -> Column:
-    """Estimated similarity of the texts sketched in ``SKETCH`` and in ``theirs``."""
+    """Estimated similarity of the texts sketched in the arrays ``sa`` and ``sb``."""
     differ = F.lit(0)
-    for name in SKETCH:
-        x = F.col(name).bitwiseXOR(F.col(f"theirs.{name}"))
+    for i in range(PLACES // 32):
+        x = F.col("sa")[i].bitwiseXOR(F.col("sb")[i])
         either = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
         differ = differ + F.bit_count(either)
     # places that differ in truth look alike in one of four cases
     return 1 - differ / PLACES / 0.75
 
 
+def agreements(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The same estimate for one text's sketch and each row of ``others``."""
+    x = sketch ^ others
+    return 1 - np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1) / PLACES / 0.75
+
+
+def joining_links(block: pa.Table, rarity: np.ndarray, threshold: float) -> pa.Table:
+    """Links (a, b) between classes that two blocks of a bucket, or one with itself, bring together.
+
+    Texts of one class are not compared any more, whether they were of one
+    before or became so here, so there are fewer links than texts.
+    """
+    bucket, x, y = (block.column(c)[0].as_py() for c in ("bucket", "x", "y"))
+    classes, part = block.column("class").to_numpy(), block.column("part").to_numpy()
+    names, current = np.unique(classes, return_inverse=True)
+    bands, sketches = (np.array(block.column(c).combine_chunks().flatten()).view(np.uint64).reshape(len(part), -1)
+                       for c in ("bands", "sketch"))
+    texts, known = block.column("text"), {}
+
+    def content(i: int) -> tuple[np.ndarray, np.ndarray]:
+        if i not in known:
+            known[i] = weighted(texts[i].as_py(), rarity)
+        return known[i]
+
+    links = []
+    right = np.flatnonzero(part == y)
+    for i in np.flatnonzero(part == x):
+        others = right[current[right] != current[i]]
+        if x == y:
+            others = others[others > i]
+        estimate = agreements(sketches[i], sketches[others])
+        near = estimate >= threshold - MARGIN
+        others = others[near][np.argsort(-estimate[near])]
+        first = (bands[others] == bands[i]).argmax(axis=1)
+        for j in others[bands[i][first].view(np.int64) == bucket]:
+            if current[i] != current[j] and shared_weight(content(i), content(j)) >= threshold:
+                links.append((names[current[i]], names[current[j]]))
+                current[current == current[j]] = current[i]
+    a, b = zip(*links) if links else ((), ())
+    kind = block.column("class").type
+    return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough; ``docs`` has (id, text)."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("i")).distinct()
@@ -215,50 +263,47 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, key: str = "
     signed = body.select("id", F.unhex(F.md5("text")).alias("digest"), sign("text").alias("s"))
     signed = signed.select("id", "digest", "s.*").checkpoint()
     first = signed.groupBy("id").agg(F.min("digest").alias("digest"))
-    equal = first.groupBy("digest").agg(F.min("id").alias("rep"))
-    members = first.join(equal, "digest").select("id", "rep").checkpoint()
+    equal = first.groupBy("digest").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n"))
+    copied = equal.where("n > 1").select("digest", "rep", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    members = (first.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+                    .join(copied, ["digest", "salt"], "left")
+                    .select("id", "digest", F.coalesce("rep", "id").alias("rep")).checkpoint())
     # only one text per class is looked at further
-    single = signed.join(equal, (F.col("id") == F.col("rep")) & (signed["digest"] == equal["digest"]), "left_semi")
+    single = signed.join(members.where("id = rep").select("id", "digest"), ["id", "digest"], "left_semi")
     single = single.where(F.size("bands") > 0).dropDuplicates(["id", "digest"]).checkpoint()
     rows = single.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = rows.join(shared, "bucket").checkpoint()
-    weight = rows.groupBy("id").agg(F.sum("n").alias("degree"))
-    sketches = single.select("id", *[F.col("sketch")[i].alias(name) for i, name in enumerate(SKETCH)])
-    left = rows.drop("n").join(weight.join(sketches, "id"), "id").checkpoint()
-    left = left.withColumns({"class": F.col("id"), "alike": F.lit(1).cast("long")})
-    edges, classes, met, pivots = None, None, None, 1
-    while not left.isEmpty():
-        # the most central text of the smallest class in each part of a bucket is its pivot
-        part = F.pmod(F.xxhash64("id"), F.lit(pivots))
-        chosen = (left.groupBy("bucket", part.alias("part"))
-                      .agg(F.min(F.struct("alike", -F.col("degree"), "id", "class", *SKETCH)).alias("theirs"))
-                      .select("bucket", F.col("theirs.id").alias("pivot"), "theirs"))
-        # texts known to be of one class need no further link
-        pairs = (left.join(chosen, "bucket").where(F.col("class") != F.col("theirs.class"))
-                     .where(_agreement() >= threshold - MARGIN)
-                     .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        if met is not None:
-            pairs = pairs.join(met, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        met = pairs if met is None else met.unionByName(pairs)
-        found = _verified(pairs, body, rarity, threshold).checkpoint()
-        left = left.join(chosen.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
-        if not found.isEmpty():
-            edges = found if edges is None else edges.unionByName(found)
-            classes = connected_components(edges, "a", "b")
-            left = (left.drop("class").join(classes, left["id"] == classes["node"], "left")
-                        .withColumn("class", F.coalesce("component", "id")).drop("node", "component"))
-        left = left.checkpoint()
-        sizes = left.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("alike"))
-        mixed = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        sizes = sizes.join(mixed, "bucket", "left_semi")
-        left = left.drop("alike").join(sizes, ["bucket", "class"]).checkpoint()
-        pivots *= MORE_PIVOTS
-    if classes is None:
-        return members.select(F.col("id").alias(key), F.col("rep").alias("class_id"))
-    return (members.join(classes, members["rep"] == classes["node"], "left")
-                   .select(F.col("id").alias(key), F.coalesce("component", "rep").alias("class_id")))
+    rows = rows.join(rows.groupBy("id").agg(F.sum("n").alias("degree")), "id")
+    # the most central text of a bucket meets all others of it
+    chosen = rows.groupBy("bucket").agg(F.min(F.struct(-F.col("degree"), "id"))["id"].alias("pivot"))
+    rows = rows.select("bucket", "id").join(chosen, "bucket").where("id <> pivot").checkpoint()
+    sketches = single.select("id", "sketch")
+    pairs = (rows.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+                 .join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
+                 .where(_agreement() >= threshold - MARGIN).select("a", "b").checkpoint())
+    classes = connected_components(_verified(pairs, body, rarity, threshold), "a", "b").toDF("id", "class")
+    # then all others of the bucket meet, unless they are of one class by now
+    left = rows.select("bucket", "id").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    mixed = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    left = left.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
+    involved = bloom_filter(left.select("id").distinct(), "id")
+    texts = body.where(may_be_listed(F.col("id"), involved)).withColumn("digest", F.unhex(F.md5("text")))
+    texts = texts.join(single, ["id", "digest"]).dropDuplicates(["id"])
+    sizes = (left.join(texts.select("id", F.length("text").alias("chars")), "id").groupBy("bucket")
+                 .agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("chars") / BLOCK_CHARS)).alias("blocks")))
+    part = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    blocks = (left.join(sizes, "bucket").withColumn("part", part)
+                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                  .select("bucket", "id", "class", "part", F.least("part", "other").alias("x"),
+                          F.greatest("part", "other").alias("y"))
+                  .join(texts.select("id", "text", "bands", "sketch"), "id"))
+    kind = T.StructType([T.StructField(c, body.schema["id"].dataType) for c in ("a", "b")])
+    links = blocks.groupBy("bucket", "x", "y").applyInArrow(lambda block: joining_links(block, rarity, threshold), kind)
+    joined = connected_components(links.checkpoint(), "a", "b").toDF("class", "joined")
+    return (members.join(classes, members["rep"] == classes["id"], "left")
+                   .select(members["id"].alias(key), F.coalesce("class", "rep").alias("class"))
+                   .join(joined, "class", "left").select(key, F.coalesce("joined", "class").alias("class_id")))
 
 
 def one_per_class(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
