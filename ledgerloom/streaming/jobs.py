@@ -10,15 +10,12 @@ resulting table. With ``available_now=False`` it keeps running and returns the
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.operators.dedup import pick_per_key
 from ledgerloom.plans.common import TRANSFER_COLUMNS
@@ -155,28 +152,23 @@ def transfer_stream_ingest(spark: SparkSession, tables_dir: str,
     return ledger.select(*TRANSFER_COLUMNS)
 
 
-#: A copy of a transfer in the order that decides which copy counts; timestamps as text sort alike.
-COPY = ("received_at string, sent_at string, kind string, sender_id long, receiver_id long, "
-        "purpose string, amount long")
+def changed_firsts(transfers: DataFrame) -> DataFrame:
+    """What each batch changes in the earliest copies of a stream of transfers.
 
-
-def earliest_copy(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember a transfer's earliest copy. When it changes, take the old one back (sign -1) and
-    count the new one (sign 1)."""
-
-    def order(copy: tuple) -> tuple:
-        return tuple(("" if v is None else v, v is not None)[::-1] for v in copy)  # null first
-
-    old = best = tuple(state.get) if state.exists else None
-    for part in parts:
-        rows = part.drop(columns="transfer_id").astype(object)
-        for copy in rows.where(rows.notna(), None).itertuples(index=False, name=None):
-            if best is None or order(copy) < order(best):
-                best = copy
-    if best != old:
-        state.update(best)
-        changes = [(sign, copy[1], copy[3], copy[4], copy[6]) for sign, copy in ((-1, old), (1, best)) if copy]
-        yield pd.DataFrame(changes, columns=["sign", "sent_at", "sender_id", "receiver_id", "amount"])
+    A transfer whose earliest copy changes gives a row for the new one (sign 1) and, if there was
+    one before, a row that takes it back (sign -1). State holds the copies of every transfer with the
+    time of the batch that brought them, which tells new copies from old ones.
+    """
+    now = F.current_timestamp()  # the same in the whole batch, also when it is replayed
+    copy = F.struct("received_at", "sent_at", "kind", "sender_id", "receiver_id", "purpose", "amount", "read_at")
+    seen = (transfers.withColumn("read_at", now).groupBy("transfer_id").agg(F.collect_set(copy).alias("copies"))
+                     .withColumn("now", now))
+    firsts = seen.select("now", F.array_min("copies").alias("new"),
+                         F.array_min(F.filter("copies", lambda c: c["read_at"] != F.col("now"))).alias("old"))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("copy")),
+                     F.struct(F.lit(-1).alias("sign"), F.col("old").alias("copy")))
+    return (firsts.where(F.col("new.read_at") == F.col("now")).select(F.inline(signed)).where("copy is not null")
+                  .select("sign", "copy.sent_at", "copy.sender_id", "copy.receiver_id", "copy.amount"))
 
 
 def transfer_daily_stream_totals(spark: SparkSession, tables_dir: str,
@@ -187,33 +179,27 @@ def transfer_daily_stream_totals(spark: SparkSession, tables_dir: str,
     """Per-person daily counts and totals of transfers sent and received, by the day of sending.
 
     Of a transfer's copies the one received first counts, even if it is read last: what a later
-    copy had added is then taken back. The earliest copy of every transfer is kept in state; each batch appends
-    its changes per person and day to a log, whose sum is the totals table.
+    copy had added is then taken back. Each batch appends its changes per person and day to a log,
+    whose sum is the totals table.
     """
     run = StreamRun(spark, "transfer_daily_stream_totals", output_dir)
-    copies = stream_table(spark, tables_dir, "transfers", max_files_per_trigger).select(
-        "transfer_id", F.col("received_at").cast("string"), F.col("sent_at").cast("string"), "kind", "sender_id",
-        "receiver_id", "purpose", (F.col("amount") * 100).cast("long").alias("amount"))
-    changes = copies.groupBy("transfer_id").applyInPandasWithState(
-        earliest_copy, "sign long, sent_at string, sender_id long, receiver_id long, amount long", COPY,
-        "update", GroupStateTimeout.NoTimeout)
+    changes = changed_firsts(stream_table(spark, tables_dir, "transfers", max_files_per_trigger))
     log = SumLog(run.table("daily_totals"), ["person_id", "day"],
                  "person_id long, day date, sent_count long, sent_total decimal(38,2), "
                  "received_count long, received_total decimal(38,2)")
 
     def add(batch: DataFrame, epoch_id: int) -> None:
-        money = F.col("sign") * F.col("amount").cast("decimal(20,0)")
-        none, nothing = F.lit(0).cast("long"), F.lit(0).cast("decimal(31,0)")
-        one, paid = F.col("sign"), money.cast("decimal(31,0)")
+        none, nothing = F.lit(0), F.lit(0).cast("decimal(18,2)")
+        one, paid = F.col("sign"), F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))
         sides = F.array(
             F.struct(F.col("sender_id").alias("person_id"), one.alias("sent"), paid.alias("out"),
                      none.alias("received"), nothing.alias("in")),
             F.struct(F.col("receiver_id").alias("person_id"), none.alias("sent"), nothing.alias("out"),
                      one.alias("received"), paid.alias("in")))
-        day = F.to_date(F.col("sent_at").cast("timestamp_ntz"))
-        sums = (batch.select(day.alias("day"), F.explode(sides).alias("s")).groupBy("s.person_id", "day").agg(
-            F.sum("s.sent").alias("sent_count"), (F.sum("s.out") / 100).cast("decimal(38,2)").alias("sent_total"),
-            F.sum("s.received").alias("received_count"), (F.sum("s.in") / 100).cast("decimal(38,2)").alias("received_total")))
+        sums = (batch.select(F.to_date("sent_at").alias("day"), F.explode(sides).alias("s"))
+                     .groupBy("s.person_id", "day").agg(
+            F.sum("s.sent").alias("sent_count"), F.sum("s.out").cast("decimal(38,2)").alias("sent_total"),
+            F.sum("s.received").alias("received_count"), F.sum("s.in").cast("decimal(38,2)").alias("received_total")))
         log.write_batch(sums, epoch_id)
 
     query = run_available(changes.writeStream.outputMode("update").foreachBatch(add), run.checkpoint(), available_now)

@@ -126,6 +126,15 @@ def test_earlier_copy_read_last_takes_the_later_one_back(spark):
         assert got == {(3, 2, 1, 1, Decimal("2.50"), Decimal("2.50"))}
 
 
+def test_daily_transfer_totals_need_no_python_worker(spark, sf_dir, monkeypatch):
+    """A call into Python per transfer would take hours for some million transfers."""
+    queries, start = [], jobs.run_available
+    monkeypatch.setattr(jobs, "run_available", lambda *args: queries.append(start(*args)) or queries[-1])
+    jobs.transfer_daily_stream_totals(spark, sf_dir)
+    plan = queries[0]._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_booking_totals(spark, arriving):
     root, con = arriving
     df = _twice(jobs.trip_booking_totals_stream, spark, root, "bookings", compact_after=2)
