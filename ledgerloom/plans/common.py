@@ -107,6 +107,22 @@ def stock_detail_rows(t: Tables, warehouses: DataFrame | None = None,
 
 # ---------------------------------------------------------------- orders
 
+#: Order lines that one task compares with each other at most, on average.
+LINES_PER_TASK = 500_000
+
+
+def spread_lines(t: Tables, lines: DataFrame, *keys: str) -> DataFrame:
+    """``lines`` dealt out by ``keys`` into parts that stay the same size as the table grows.
+
+    Grouping by a key that hardly repeats keeps nearly all rows of a task in memory,
+    before the shuffle those of a whole file split. Few lines stay where they are.
+    """
+    parts = t.order_lines.count() // LINES_PER_TASK  # the files' footers tell
+    if parts < 2:
+        return lines
+    return lines.repartition(max(parts, int(t.spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def distinct_lines(t: Tables, *columns: str, orders: DataFrame | None = None,
                    products: DataFrame | None = None) -> DataFrame:
     """Order lines with exact repeats counted once.
@@ -124,7 +140,7 @@ def distinct_lines(t: Tables, *columns: str, orders: DataFrame | None = None,
         lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
     if products is not None:
         lines = lines.join(products.select("product_id"), "product_id", "left_semi")
-    return lines.dropDuplicates(["order_id", "line_no"])
+    return spread_lines(t, lines, "order_id", "line_no").dropDuplicates(["order_id", "line_no"])
 
 
 def staff_ids(t: Tables, senior_only: bool = False) -> DataFrame:
@@ -150,8 +166,8 @@ def purchase_lines(t: Tables, start: dt.date | None = None,
     lines = (t.order_lines.select("order_id", "line_no", "product_id", "quantity")
              .where(F.col("quantity").isNotNull())
              .join(t.products.select("product_id"), "product_id", "left_semi")
-             .join(orders, "order_id")
-             .dropDuplicates(["order_id", "line_no"]))
+             .join(orders, "order_id"))
+    lines = spread_lines(t, lines, "order_id", "line_no").dropDuplicates(["order_id", "line_no"])
     return lines.select("order_id", "line_no", F.col("employee_id").alias("buyer_id"), "product_id",
                         F.to_date("ordered_at").alias("day"), "quantity")
 
@@ -159,8 +175,9 @@ def purchase_lines(t: Tables, start: dt.date | None = None,
 def purchases(t: Tables, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Produce purchases per (buyer, product, day): crates is the summed line
     quantity and quantity is 8 per crate. ``start``/``end`` limit the days."""
-    return (purchase_lines(t, start, end)
-            .groupBy("buyer_id", "product_id", "day")
+    key = ["buyer_id", "product_id", "day"]
+    return (spread_lines(t, purchase_lines(t, start, end), *key)
+            .groupBy(*key)
             .agg(F.sum("quantity").cast("bigint").alias("crates"))
             .select("buyer_id", "product_id", "day",
                     (F.col("crates") * 8).alias("quantity"), "crates"))

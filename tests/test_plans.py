@@ -7,6 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from conftest import assert_same_rows
+from ledgerloom.plans import common, purchases
 from test_against_sql import PAIRS, run
 
 FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|BroadcastNestedLoopJoin|CartesianProduct")
@@ -79,3 +81,15 @@ def test_prefix_lookup_reaches_the_scan(spark, sf_dir):
     from ledgerloom.plans import catalog
     plan = _plan(catalog.product_name_lookup(spark, sf_dir, prefix="Red"))
     assert "StringStartsWith(name_key,red)" in plan
+
+
+@pytest.mark.parametrize("job,sql", [
+    (purchases.buyer_product_totals, purchases.BUYER_PRODUCT_TOTALS_SQL),
+    (purchases.repeated_purchase_keys, purchases.REPEATED_PURCHASE_KEYS_SQL)])
+def test_many_lines_are_dealt_out_before_they_are_compared(spark, sf_dir, duck, monkeypatch, job, sql):
+    """What a task groups does not grow with the files' splits or the table."""
+    monkeypatch.setattr(common, "LINES_PER_TASK", 2000)
+    df = job(spark, sf_dir)
+    plan = _plan(df)
+    assert "REPARTITION_BY_NUM" in plan[plan.rindex("partial_first"):]  # the first grouping reads dealt rows
+    assert_same_rows(df, duck, sql)
