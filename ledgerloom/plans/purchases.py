@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import currency_text, full_name, like_ci, sex_code
 from ledgerloom.operators.changes import append_new
-from ledgerloom.plans.common import PURCHASE_LINES_CTE, purchase_lines, purchases
+from ledgerloom.plans.common import PURCHASE_LINES_CTE, purchase_lines, purchases, spread_lines
 from ledgerloom.sources import StoredTables, Tables, TableSink
 
 PURCHASE_KEY = ["buyer_id", "product_id", "day"]
@@ -66,7 +66,8 @@ def purchase_batch_limited(spark: SparkSession, tables_dir: str, limit: int = 10
 def repeated_purchase_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase source lines whose (buyer, product, day) key occurs on more
     than one line."""
-    lines = purchase_lines(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    lines = spread_lines(t, purchase_lines(t), *PURCHASE_KEY)
     repeated = (lines.groupBy(*PURCHASE_KEY).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(*PURCHASE_KEY))
     return (lines.join(repeated, PURCHASE_KEY, "left_semi")
