@@ -42,6 +42,7 @@ PLACES = 480  # the bands take the first of them, the estimate of similarity all
 RARITY_BUCKETS = 1 << 16
 #: Texts and characters in one of the two blocks that a task compares.
 BLOCK_ROWS, BLOCK_CHARS = 1024, 1 << 22
+TEXTS_AT_ONCE = 128  # signed together
 SALTS = 16  # parts into which the copies of one text are dealt
 #: How far below the threshold the signatures' agreement may lie before a pair is
 #: ruled out unread: four standard errors of the estimate.
@@ -172,6 +173,27 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
     return 1 + np.log(n / (counts[:-1] + 1)) / np.log(n)
 
 
+def signed_texts(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(id, digest, bands, sketch) of every (id, text).
+
+    Texts are taken up and their signatures handed on a few at a time, so a worker
+    never holds those of a whole batch.
+    """
+    schema = T.StructType([docs.schema["id"], *struct_type(digest="binary", bands="longs", sketch="longs")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, digests, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+                bands, sketches = zip(*signatures(texts.to_pylist(), rarity))
+                longs = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [ids, digests, pa.array(bands, longs), pa.array(sketches, longs)], names=schema.names)
+
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
+    return docs.select("id", digest, "text").mapInArrow(run, schema)
+
+
 def _agreement() -> Column:
     """Estimated similarity of the texts sketched in the arrays ``sa`` and ``sb``."""
     differ = F.lit(0)
@@ -254,14 +276,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, key: str = "
     body = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
     rarity = shingle_rarity(body, "text")
 
-    @F.pandas_udf(struct_type(bands="longs", sketch="longs"))
-    def sign(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([k for i in range(0, len(texts), 128)
-                             for k in signatures(texts.iloc[i:i + 128].tolist(), rarity)],
-                            columns=["bands", "sketch"])
-
-    signed = body.select("id", F.unhex(F.md5("text")).alias("digest"), sign("text").alias("s"))
-    signed = signed.select("id", "digest", "s.*").checkpoint()
+    signed = signed_texts(body, rarity).checkpoint()
     first = signed.groupBy("id").agg(F.min("digest").alias("digest"))
     equal = first.groupBy("digest").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("n"))
     copied = equal.where("n > 1").select("digest", "rep", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
